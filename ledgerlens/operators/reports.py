@@ -47,3 +47,448 @@ def risk_segment_summary(dim_account: DataFrame) -> DataFrame:
         C.pct("n_accounts", F.sum("n_accounts").over(everything)).alias("pct_accounts"),
         C.pct("balance", F.sum("balance").over(everything)).alias("pct_balance"),
     )
+
+
+def _tiers(spark) -> DataFrame:
+    rows = [(i + 1, code, label) for i, (code, label) in enumerate(codes.BALANCE_TIERS)]
+    return spark.createDataFrame(rows, "tier_rank int, balance_tier_code string, balance_tier string")
+
+
+def risk_by_tier(dim_account: DataFrame) -> DataFrame:
+    """Per balance tier: all accounts, at-risk accounts and their balance, with shares.
+
+    All four tiers appear, also when empty; the tier list is four fixed rows.
+    """
+    at_risk = C.is_at_risk("risk_segment_code")
+    per_tier = dim_account.groupBy("balance_tier_code").agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.count_if(at_risk).alias("n_at_risk"),
+        _balance_sum(at_risk).alias("at_risk_balance"))
+    tiers = _tiers(dim_account.sparkSession)
+    joined = F.broadcast(tiers).join(per_tier, "balance_tier_code", "left")
+    everything = Window.partitionBy()
+    n_risk = F.coalesce("n_at_risk", F.lit(0))
+    bal = F.coalesce("at_risk_balance", F.lit(0)).cast(MONEY_SUM)
+    return joined.select(
+        "balance_tier", "balance_tier_code",
+        F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"),
+        n_risk.alias("n_at_risk"),
+        bal.alias("at_risk_balance"),
+        C.pct(n_risk, F.sum(n_risk).over(everything)).alias("pct_of_at_risk_accounts"),
+        C.pct(bal, F.sum(bal).over(everything)).alias("pct_of_at_risk_balance"))
+
+
+def risk_reason_split(dim_account: DataFrame) -> DataFrame:
+    """At-risk accounts by reason: stopped transacting, or still transacting with a falling balance."""
+    per_reason = (dim_account.where(C.is_at_risk("risk_segment_code"))
+                  .groupBy("risk_reason", "risk_reason_code")
+                  .agg(F.count(F.lit(1)).alias("n_accounts"), _balance_sum().alias("balance")))
+    return per_reason.select(
+        "risk_reason", "risk_reason_code", "n_accounts", "balance",
+        C.pct("n_accounts", F.sum("n_accounts").over(Window.partitionBy())).alias("pct_accounts"))
+
+
+def deposit_concentration(dim_account: DataFrame) -> DataFrame:
+    """Share of accounts against share of deposits per tier, and cumulatively from the top."""
+    per_tier = dim_account.groupBy("balance_tier_code").agg(
+        F.count(F.lit(1)).alias("n_accounts"), _balance_sum().alias("balance"))
+    tiers = F.broadcast(_tiers(dim_account.sparkSession).drop("balance_tier"))
+    t = tiers.join(per_tier, "balance_tier_code", "left").select(
+        "tier_rank", "balance_tier_code",
+        F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"),
+        F.coalesce("balance", F.lit(0)).cast(MONEY_SUM).alias("balance"))
+    everything = Window.partitionBy()
+    running = Window.orderBy("tier_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (t.withColumn("cum_accounts", F.sum("n_accounts").over(running))
+            .withColumn("cum_balance", F.sum("balance").over(running).cast(MONEY_SUM))
+            .select("tier_rank", "balance_tier_code", "n_accounts", "balance",
+                    C.pct("n_accounts", F.sum("n_accounts").over(everything)).alias("pct_accounts"),
+                    C.pct("balance", F.sum("balance").over(everything)).alias("pct_balance"),
+                    "cum_accounts", "cum_balance",
+                    C.pct("cum_accounts", F.sum("n_accounts").over(everything)).alias("cum_pct_accounts"),
+                    C.pct("cum_balance", F.sum("balance").over(everything)).alias("cum_pct_balance"))
+            .orderBy("tier_rank"))
+
+
+def posting_flows(silver_trans: DataFrame, *period: str) -> DataFrame:
+    """Per account and period: postings (n), money in, money out and net flow.
+
+    Periods are any of 'year', 'month' (1-12) and 'month_start'. The aggregation combines
+    map-side, so even an account holding a third of the ledger leaves each task as one
+    row per period.
+    """
+    d = F.col("trans_date")
+    parts = {"year": F.year(d), "month": F.month(d), "month_start": F.trunc(d, "month")}
+    signed = C.signed_amount("direction", "amount")
+    return (silver_trans
+            .groupBy("account_id", *[parts[p].alias(p) for p in period])
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.when(F.col("direction") == codes.CREDIT, F.col("amount")).otherwise(0)).alias("money_in"),
+                 F.sum(F.when(F.col("direction") == codes.DEBIT, F.col("amount")).otherwise(0)).alias("money_out"),
+                 F.sum(signed).alias("net_flow")))
+
+
+def fact_flows(silver_trans: DataFrame, links: DataFrame, *period: str) -> DataFrame:
+    """Fact-table flows per account and period without joining the ledger to owners.
+
+    Postings are aggregated per (account, period) first; the aggregate is then scaled by
+    the account's number of fact rows per posting (``links``). Gives count, money in,
+    money out and net flow exactly as summing the fact table would.
+    """
+    k = F.col("links")
+    return posting_flows(silver_trans, *period).join(links, "account_id").select(
+        "account_id", *period,
+        (F.col("n") * k).alias("n_transactions"),
+        (F.col("money_in") * k).cast(MONEY_SUM).alias("money_in"),
+        (F.col("money_out") * k).cast(MONEY_SUM).alias("money_out"),
+        (F.col("net_flow") * k).cast(MONEY_SUM).alias("net_flow"))
+
+
+def yearly_flows(flows: DataFrame) -> DataFrame:
+    """Per year: postings, money in and out, net flow, and volume against the first year."""
+    per_year = flows.groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.sum("n_transactions").alias("n_transactions"),
+        F.sum("money_in").cast(MONEY_SUM).alias("money_in"),
+        F.sum("money_out").cast(MONEY_SUM).alias("money_out"),
+        F.sum("net_flow").cast(MONEY_SUM).alias("net_flow"))
+    first = F.min_by("n_transactions", "year").over(Window.partitionBy())
+    return per_year.select("year", "n_transactions", "money_in", "money_out", "net_flow",
+                           F.try_divide(F.col("n_transactions").cast("double"), first.cast("double")).alias("volume_multiple"))
+
+
+def portfolio_balance(monthly: DataFrame, grain: str = "year") -> DataFrame:
+    """Total balance at the end of each period and growth on the period a year earlier.
+
+    Balances add across accounts within a month, never across months: the period's
+    closing balance is the total of its last month with snapshot rows.
+    """
+    if grain not in ("year", "quarter", "month"):
+        raise ValueError("grain must be 'year', 'quarter' or 'month'")
+    per_month = monthly.groupBy("month_start").agg(F.sum("end_balance").alias("total"))
+    per_period = per_month.groupBy(F.trunc("month_start", grain).alias("period_start")).agg(
+        F.max("month_start").alias("last_month"),
+        F.max_by("total", "month_start").cast(MONEY_SUM).alias("closing_balance"))
+    prior = per_period.select(F.add_months("period_start", 12).alias("period_start"),
+                              F.col("closing_balance").alias("prior_closing_balance"))
+    return per_period.join(prior, "period_start", "left").select(
+        "period_start", "last_month", "closing_balance", "prior_closing_balance",
+        F.try_divide((F.col("closing_balance") - F.col("prior_closing_balance")).cast("double") * 100.0,
+                     F.col("prior_closing_balance").cast("double")).alias("growth_pct"))
+
+
+def monthly_seasonality(flows: DataFrame) -> DataFrame:
+    """Per calendar month: yearly means of flows and postings, and each month against the others."""
+    per_year_month = flows.groupBy("year", "month").agg(
+        F.sum("money_in").alias("money_in"), F.sum("money_out").alias("money_out"),
+        F.sum("net_flow").alias("net_flow"), F.sum("n_transactions").alias("n_transactions"))
+    per_month = per_year_month.groupBy(F.col("month").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_years"),
+        F.avg(F.col("money_in").cast("double")).alias("avg_money_in"),
+        F.avg(F.col("money_out").cast("double")).alias("avg_money_out"),
+        F.avg(F.col("net_flow").cast("double")).alias("avg_net_flow"),
+        F.avg(F.col("n_transactions").cast("double")).alias("avg_transactions"))
+    everything = Window.partitionBy()
+    n_months = F.count(F.lit(1)).over(everything)
+
+    def vs_others(c):
+        others = F.try_divide(F.sum(c).over(everything) - F.col(c), (n_months - 1).cast("double"))
+        return F.when(n_months > 1, F.try_divide((F.col(c) - others) * 100.0, others))
+
+    return per_month.select("month", "n_years", "avg_money_in", "avg_money_out", "avg_net_flow",
+                            "avg_transactions",
+                            vs_others("avg_money_out").alias("money_out_vs_others_pct"),
+                            vs_others("avg_transactions").alias("transactions_vs_others_pct"))
+
+
+def penalty_vs_tenure(dim_account: DataFrame) -> DataFrame:
+    """At-risk against active accounts: share ever penalised, mean tenure, ratio of the shares."""
+    cohort = F.when(C.is_at_risk("risk_segment_code"), "at_risk").when(
+        F.col("risk_segment_code") == "ACTIVE", "active")
+    per = dim_account.where(cohort.isNotNull()).groupBy(cohort.alias("cohort")).agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.avg(F.when(F.col("penalty_count") > 0, 100.0).otherwise(0.0)).alias("pct_ever_penalised"),
+        F.avg(F.col("tenure_months").cast("double")).alias("avg_tenure_months"))
+    both = dim_account.sparkSession.createDataFrame([("at_risk",), ("active",)], "cohort string")
+    t = F.broadcast(both).join(per, "cohort", "left").select(
+        "cohort", F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"),
+        "pct_ever_penalised", "avg_tenure_months")
+    everything = Window.partitionBy()
+    risk_pct = F.max(F.when(F.col("cohort") == "at_risk", F.col("pct_ever_penalised"))).over(everything)
+    active_pct = F.max(F.when(F.col("cohort") == "active", F.col("pct_ever_penalised"))).over(everything)
+    return t.select("cohort", "n_accounts", "pct_ever_penalised", "avg_tenure_months",
+                    F.try_divide(risk_pct, active_pct).alias("penalty_ratio"))
+
+
+# Retention scenarios: which balance tiers an outreach campaign covers.
+RETENTION_SCENARIOS = {
+    "all": ["VERY_HIGH", "HIGH", "MEDIUM", "LOW"],
+    "high": ["HIGH"],
+    "high_medium": ["HIGH", "MEDIUM"],
+    "low": ["LOW"],
+}
+
+
+def retention_scenarios(dim_account: DataFrame, scenarios: dict | None = None) -> DataFrame:
+    """Workload and money protected when a campaign covers the at-risk accounts of some tiers."""
+    scenarios = scenarios or RETENTION_SCENARIOS
+    spark = dim_account.sparkSession
+    pairs = spark.createDataFrame([(s, t) for s, tiers in scenarios.items() for t in tiers],
+                                  "scenario string, balance_tier_code string")
+    names = spark.createDataFrame([(s,) for s in scenarios], "scenario string")
+    per_tier = (dim_account.where(C.is_at_risk("risk_segment_code"))
+                .groupBy("balance_tier_code")
+                .agg(F.count(F.lit(1)).alias("n"), _balance_sum().alias("b")))
+    totals = per_tier.agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+    per_scenario = (F.broadcast(pairs).join(per_tier, "balance_tier_code", "inner")
+                    .groupBy("scenario").agg(F.sum("n").alias("n_accounts"), F.sum("b").alias("balance")))
+    t = (F.broadcast(names).join(per_scenario, "scenario", "left")
+         .crossJoin(F.broadcast(totals)))
+    n = F.coalesce("n_accounts", F.lit(0))
+    b = F.coalesce("balance", F.lit(0)).cast(MONEY_SUM)
+    return t.select("scenario", n.alias("n_accounts"), b.alias("balance"),
+                    F.try_divide(b.cast("double"), n.cast("double")).alias("balance_per_account"),
+                    C.pct(n, "all_n").alias("pct_workload"),
+                    C.pct(b, "all_b").alias("pct_money"))
+
+
+def at_risk_watchlist(dim_account: DataFrame, n: int = 100) -> DataFrame:
+    """The n at-risk accounts to call first: still-transacting ones, then by balance.
+
+    A top-n per partition followed by one merge of n rows per partition; the window that
+    numbers the rows runs over those n rows only.
+    """
+    order = [F.when(F.col("risk_reason_code") == "DECLINING", 0).otherwise(1),
+             F.col("current_balance").desc_nulls_last(), F.col("account_id").asc_nulls_last()]
+    top = (dim_account.where(C.is_at_risk("risk_segment_code"))
+           .select("account_id", "risk_segment_code", "risk_reason_code", "current_balance",
+                   "months_inactive", "last_transaction_month", "district_id")
+           .orderBy(*order).limit(n))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "account_id", "risk_segment_code", "risk_reason_code", "current_balance",
+                         "months_inactive", "last_transaction_month", "district_id")
+
+
+# District indicators correlated with mean account balance.
+CORRELATION_INDICATORS = ["unemployment_96", "entrepreneurs_per_1000", "population", "avg_salary"]
+
+
+def district_correlation(dim_account: DataFrame, dim_district: DataFrame,
+                         indicators=CORRELATION_INDICATORS) -> DataFrame:
+    """Pearson correlation across districts of mean balance with district indicators.
+
+    Uses only districts where both values are present; NULL when fewer than two such
+    districts or when either side is constant. t = r·sqrt((n−2)/(1−r²)).
+    """
+    means = (dim_account.where(F.col("current_balance").isNotNull())
+             .groupBy("district_id").agg(F.avg(F.col("current_balance").cast("double")).alias("mean_balance")))
+    joined = means.join(dim_district, "district_id")
+    stacked = joined.select("mean_balance", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("indicator"), F.col(i).cast("double").alias("value")) for i in indicators
+    ])).alias("kv")).select("kv.indicator", "kv.value", "mean_balance")
+    per = stacked.groupBy("indicator").agg(
+        F.regr_count("mean_balance", "value").alias("n_districts"),
+        F.regr_sxy("mean_balance", "value").alias("sxy"),
+        F.regr_sxx("mean_balance", "value").alias("sxx"),
+        F.regr_syy("mean_balance", "value").alias("syy"))
+    r = F.when(F.col("n_districts") >= 2,
+               F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    names = dim_account.sparkSession.createDataFrame([(i,) for i in indicators], "indicator string")
+    out = F.broadcast(names).join(per.withColumn("r", r), "indicator", "left")
+    n = F.coalesce("n_districts", F.lit(0))
+    t = F.when((F.col("r").isNotNull()) & (n >= 3) & (F.abs("r") < 1),
+               F.col("r") * F.sqrt((n - 2) / (1 - F.col("r") * F.col("r"))))
+    return out.select("indicator", n.cast("bigint").alias("n_districts"), "r", t.alias("t_stat"))
+
+
+def last_posting(postings: DataFrame) -> DataFrame:
+    """Per account, its last posting with a balance in (date, id) order."""
+    key = F.when(F.col("balance").isNotNull(), F.struct("trans_date", "trans_id"))
+    last = F.max_by(F.struct("trans_id", "trans_date", "balance"), key)
+    return (postings.where(F.col("balance").isNotNull())
+            .groupBy("account_id").agg(last.alias("p"))
+            .select("account_id", F.col("p.trans_id").alias("last_trans_id"),
+                    F.col("p.trans_date").alias("last_date"), F.col("p.balance").alias("closing_balance")))
+
+
+def first_posting(postings: DataFrame) -> DataFrame:
+    """Per account, its first posting in (date, id) order."""
+    first = F.min_by(F.struct("trans_id", "trans_date", "balance", "signed_amount"),
+                     F.struct("trans_date", "trans_id"))
+    return postings.groupBy("account_id").agg(first.alias("p")).select(
+        "account_id", F.col("p.trans_id").alias("first_trans_id"), F.col("p.trans_date").alias("first_date"),
+        F.col("p.balance").alias("first_balance"), F.col("p.signed_amount").alias("first_signed_amount"))
+
+
+def balance_reconciliation(fact_postings: DataFrame, monthly: DataFrame,
+                           config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Closing balances against summed signed flows and against the last snapshot month.
+
+    ``fact_postings`` are fact postings counted once per trans_id. Gaps are reported,
+    never assumed to be zero (unposted opening balances, same-day order).
+    """
+    closing = last_posting(fact_postings).agg(F.sum("closing_balance").cast(MONEY_SUM).alias("closing_total"))
+    flows = fact_postings.agg(F.sum("signed_amount").cast(MONEY_SUM).alias("flow_total"))
+    snap = monthly.where(F.col("month_start") == F.lit(config.last_month)).agg(
+        F.sum("end_balance").cast(MONEY_SUM).alias("snapshot_total"))
+    t = closing.crossJoin(flows).crossJoin(snap)
+    gap = (F.col("closing_total") - F.col("flow_total")).cast(MONEY_SUM)
+    return t.select("closing_total", "flow_total", gap.alias("gap_flows"),
+                    F.try_divide(gap.cast("double") * 100.0, F.col("closing_total").cast("double")).alias("gap_flows_pct"),
+                    "snapshot_total",
+                    (F.col("closing_total") - F.col("snapshot_total")).cast(MONEY_SUM).alias("gap_snapshot"))
+
+
+def opening_balance_gaps(fact_postings: DataFrame) -> DataFrame:
+    """Accounts whose first balance is not their first signed amount: an unposted opening balance."""
+    first = first_posting(fact_postings)
+    return first.where(F.col("first_balance") != F.col("first_signed_amount")).select(
+        "account_id", "first_trans_id", "first_date", "first_balance", "first_signed_amount",
+        (F.col("first_balance") - F.col("first_signed_amount")).cast("decimal(19,2)").alias("unposted_amount"))
+
+
+def accounts_opened_by_year(silver_account: DataFrame) -> DataFrame:
+    """New accounts per opening year."""
+    return silver_account.groupBy(F.year("opened_date").cast("int").alias("opened_year")).agg(
+        F.count(F.lit(1)).alias("n_accounts"))
+
+
+def activity_rate(monthly: DataFrame) -> DataFrame:
+    """Postings per account per month, over calendar months and over open months."""
+    t = monthly.agg(F.sum("n_transactions").alias("n_transactions"),
+                    F.count_distinct("account_id").alias("n_accounts"),
+                    F.count_distinct("month_start").alias("n_calendar_months"),
+                    F.count(F.lit(1)).alias("n_open_months"))
+    n = F.coalesce(F.col("n_transactions"), F.lit(0)).cast("bigint")
+    return t.select(n.alias("n_transactions"), "n_accounts", "n_calendar_months", "n_open_months",
+                    F.try_divide(n.cast("double"), (F.col("n_accounts") * F.col("n_calendar_months")).cast("double"))
+                    .alias("per_account_calendar_month"),
+                    F.try_divide(n.cast("double"), F.col("n_open_months").cast("double")).alias("per_open_month"))
+
+
+def accounts_with_card(disp: DataFrame, card: DataFrame) -> DataFrame:
+    """Distinct accounts that have a card on any of their client links."""
+    return disp.join(card.select("disp_id").distinct(), "disp_id", "left_semi").select("account_id").distinct()
+
+
+def product_penetration(account: DataFrame, disp: DataFrame, card: DataFrame, loan: DataFrame) -> DataFrame:
+    """Number and share of accounts holding a card and holding a loan."""
+    with_card = accounts_with_card(disp, card).withColumn("has_card", F.lit(True))
+    with_loan = loan.select("account_id").distinct().withColumn("has_loan", F.lit(True))
+    t = (account.select("account_id")
+         .join(with_card, "account_id", "left").join(with_loan, "account_id", "left")
+         .agg(F.count(F.lit(1)).alias("n_accounts"),
+              F.count_if(F.col("has_card").isNotNull()).alias("n_with_card"),
+              F.count_if(F.col("has_loan").isNotNull()).alias("n_with_loan")))
+    return t.select("n_accounts", "n_with_card", C.pct("n_with_card", "n_accounts").alias("pct_with_card"),
+                    "n_with_loan", C.pct("n_with_loan", "n_accounts").alias("pct_with_loan"))
+
+
+def counterparty_coverage(postings: DataFrame) -> DataFrame:
+    """How often postings name a counterparty bank and account, and how many banks appear."""
+    bank = F.nullif(C.trim_spaces("bank"), F.lit(""))
+    t = postings.agg(F.count(F.lit(1)).alias("n_rows"),
+                     F.count_if(F.col("bank").isNull()).alias("n_bank_null"),
+                     F.count_if(F.col("account").isNull()).alias("n_account_null"),
+                     F.count(bank).alias("n_with_bank"),
+                     F.count_distinct(bank).alias("n_banks"))
+    return t.select("n_rows", C.pct("n_bank_null", "n_rows").alias("pct_bank_null"),
+                    C.pct("n_account_null", "n_rows").alias("pct_account_null"), "n_with_bank", "n_banks")
+
+
+def cross_sell_targets(dim_account: DataFrame, disp: DataFrame, card: DataFrame, loan: DataFrame) -> DataFrame:
+    """Active, well-funded accounts without any card: candidates for a card offer."""
+    targets = dim_account.where((F.col("risk_segment_code") == "ACTIVE")
+                                & F.col("balance_tier_code").isin("VERY_HIGH", "HIGH"))
+    no_card = targets.join(accounts_with_card(disp, card), "account_id", "left_anti")
+    loans = loan.select("account_id").distinct().withColumn("has_loan", F.lit(True))
+    owners = (disp.where(F.col("type") == "OWNER").groupBy("account_id")
+              .agg(F.min("client_id").alias("owner_client_id")))
+    return (no_card.join(loans, "account_id", "left").join(owners, "account_id", "left")
+            .select("account_id", "balance_tier_code", "current_balance",
+                    F.coalesce("has_loan", F.lit(False)).alias("has_loan"), "owner_client_id"))
+
+
+def outflow_by_counterparty_bank(dim_account: DataFrame, postings: DataFrame,
+                                 config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Transfers out of accounts with a declining balance in the last four months, per receiving bank.
+
+    ``postings`` are distinct raw postings with a decoded ``trans_date``.
+    """
+    start = F.add_months(F.lit(config.as_of_month), -config.declining_months)
+    declining = dim_account.where(F.col("risk_reason_code") == "DECLINING").select("account_id")
+    out = (postings.where((F.col("operation") == "PREVOD NA UCET")
+                          & (F.col("trans_date") >= start) & (F.col("trans_date") <= F.lit(config.as_of)))
+           .join(declining, "account_id", "left_semi"))
+    per_bank = out.groupBy(F.nullif(C.trim_spaces("bank"), F.lit("")).alias("bank")).agg(
+        F.count_distinct("account_id").alias("n_accounts"),
+        F.count(F.lit(1)).alias("n_transfers"),
+        F.sum("amount").cast(MONEY_SUM).alias("amount_out"))
+    return per_bank.select("bank", "n_accounts", "n_transfers", "amount_out",
+                           C.pct("amount_out", F.sum("amount_out").over(Window.partitionBy())).alias("pct_amount"))
+
+
+def opening_cohort_retention(dim_account: DataFrame, monthly: DataFrame,
+                             config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Share of each opening-year cohort still posting in each later year."""
+    last_year = config.as_of.year
+    cohorts = (dim_account.where(F.col("opened_year") <= last_year)
+               .groupBy(F.col("opened_year").alias("cohort_year")).agg(F.count(F.lit(1)).alias("n_accounts")))
+    years = cohorts.select("cohort_year", "n_accounts",
+                           F.explode(F.sequence("cohort_year", F.lit(last_year))).alias("year"))
+    active = (monthly.where(F.col("n_transactions") > 0)
+              .select("account_id", F.year("month_start").alias("year")).distinct()
+              .join(dim_account.select("account_id", F.col("opened_year").alias("cohort_year")), "account_id")
+              .groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("n_active")))
+    n_active = F.coalesce("n_active", F.lit(0))
+    return years.join(active, ["cohort_year", "year"], "left").select(
+        F.col("cohort_year").cast("int"), F.col("year").cast("int"), "n_accounts",
+        n_active.alias("n_active"), C.pct(n_active, "n_accounts").alias("retention_pct"))
+
+
+def risk_segment_trend(monthly: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Risk segments recomputed at each month-end of the as-of year.
+
+    A window over each account's snapshot (one row per month) carries the last active
+    month and the three previous balances, so every row is the account's state as of
+    its own month; the as-of year's rows are then counted per segment.
+    """
+    by_month = Window.partitionBy("account_id").orderBy("month_start")
+    upto = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    m = F.col("month_start")
+    state = monthly.select(
+        "account_id", "month_start", F.col("end_balance").alias("t0"),
+        *[F.lag("end_balance", i).over(by_month).alias(f"t{i}") for i in range(1, config.declining_months + 1)],
+        F.max(F.when(F.col("n_transactions") > 0, m)).over(upto).alias("last_active"))
+    year_start = F.lit(config.as_of_month.replace(month=1))
+    state = state.where((m >= year_start) & (m <= F.lit(config.as_of_month)))
+    declining = None
+    for i in range(config.declining_months):
+        step = F.col(f"t{i}") < F.col(f"t{i + 1}")
+        declining = step if declining is None else declining & step
+    inactive = C.months_between_calendar("last_active", "month_start")
+    seg = C.risk_segment_code(inactive, declining, config)
+    return state.groupBy(m.alias("as_of_month"), seg.alias("risk_segment_code")).agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.coalesce(F.sum("t0"), F.lit(0)).cast(MONEY_SUM).alias("balance"))
+
+
+def star_slice(flows: DataFrame, owner_links: DataFrame, dim_client: DataFrame, dim_account: DataFrame,
+               dim_district: DataFrame, gender: str = "Female") -> DataFrame:
+    """Flows and distinct clients of one gender's accounts by year, region and risk segment.
+
+    ``flows`` are per-account, per-year posting aggregates (one row per posting, not per
+    owner); ``owner_links`` has one row per fact row a posting becomes (account_id,
+    client_id, district_id). The star's joins run on these account-level rows.
+    """
+    clients = dim_client.where(F.col("gender") == gender).select("client_id")
+    district = F.broadcast(dim_district.select("district_id", "region"))
+    rows = (flows.join(owner_links, "account_id")
+            .join(clients, "client_id", "left_semi")
+            .join(dim_account.select("account_id", "risk_segment_code"), "account_id")
+            .join(district, "district_id"))
+    return rows.groupBy(F.col("year").cast("int").alias("year"), "region", "risk_segment_code").agg(
+        F.sum("n").alias("n_transactions"),
+        F.sum("money_in").cast(MONEY_SUM).alias("money_in"),
+        F.sum("money_out").cast(MONEY_SUM).alias("money_out"),
+        F.sum("net_flow").cast(MONEY_SUM).alias("net_flow"),
+        F.count_distinct("client_id").alias("n_clients"))

@@ -16,4 +16,25 @@ QUERIES = {
     "account_risk_features": star.account_risk_features,
     "dim_account": star.dim_account,
     "risk_segment_summary": star.risk_segment_summary,
+    "risk_by_tier": star.risk_by_tier,
+    "risk_reason_split": star.risk_reason_split,
+    "deposit_concentration": star.deposit_concentration,
+    "yearly_flows": star.yearly_flows,
+    "portfolio_balance": star.portfolio_balance,
+    "monthly_seasonality": star.monthly_seasonality,
+    "penalty_vs_tenure": star.penalty_vs_tenure,
+    "retention_scenarios": star.retention_scenarios,
+    "at_risk_watchlist": star.at_risk_watchlist,
+    "district_correlation": star.district_correlation,
+    "balance_reconciliation": star.balance_reconciliation,
+    "opening_balance_gaps": star.opening_balance_gaps,
+    "accounts_opened_by_year": star.accounts_opened_by_year,
+    "activity_rate": star.activity_rate,
+    "product_penetration": star.product_penetration,
+    "counterparty_coverage": star.counterparty_coverage,
+    "cross_sell_targets": star.cross_sell_targets,
+    "outflow_by_counterparty_bank": star.outflow_by_counterparty_bank,
+    "opening_cohort_retention": star.opening_cohort_retention,
+    "risk_segment_trend": star.risk_segment_trend,
+    "star_slice": star.star_slice,
 }

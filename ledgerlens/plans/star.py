@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
-from ledgerlens.operators import reports
+from ledgerlens.functions import columns as C
+from ledgerlens.operators import gold, reports, silver
 from ledgerlens.plans.model import LedgerModel
 
 
@@ -82,3 +83,132 @@ def dim_district(spark: SparkSession, raw_dir: str) -> DataFrame:
 def risk_segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Accounts and balance per churn-risk segment: how many may leave, holding how much."""
     return reports.risk_segment_summary(_model(spark, raw_dir).dim_account)
+
+
+def _fact_once(m: LedgerModel) -> DataFrame:
+    """Fact postings counted once per trans_id: ledger rows of accounts with an owner."""
+    linked = gold.owner_accounts(m.silver_disp, m.silver_account).select("account_id")
+    return (m.silver_trans.join(linked, "account_id", "left_semi")
+            .withColumn("signed_amount", C.signed_amount("direction", "amount")))
+
+
+def _links(m: LedgerModel) -> DataFrame:
+    return gold.link_multiplicity(m.silver_disp, m.silver_account)
+
+
+def risk_by_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per balance tier: accounts, at-risk accounts and their balance."""
+    return reports.risk_by_tier(_model(spark, raw_dir).dim_account)
+
+
+def risk_reason_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """At-risk accounts split into stopped and still transacting."""
+    return reports.risk_reason_split(_model(spark, raw_dir).dim_account)
+
+
+def deposit_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of accounts against share of deposits per tier, cumulatively from the top."""
+    return reports.deposit_concentration(_model(spark, raw_dir).dim_account)
+
+
+def yearly_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per year: postings, money in and out, net flow, volume multiple."""
+    m = _model(spark, raw_dir)
+    return reports.yearly_flows(reports.fact_flows(m.silver_trans, _links(m), "year"))
+
+
+def portfolio_balance(spark: SparkSession, raw_dir: str, grain: str = "year") -> DataFrame:
+    """Closing balance per year (or quarter or month) and growth on a year earlier."""
+    return reports.portfolio_balance(_model(spark, raw_dir).fact_account_monthly, grain)
+
+
+def monthly_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per calendar month: mean yearly flows and postings against the other months."""
+    m = _model(spark, raw_dir)
+    return reports.monthly_seasonality(reports.fact_flows(m.silver_trans, _links(m), "year", "month"))
+
+
+def penalty_vs_tenure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """At-risk against active accounts on penalties and tenure."""
+    return reports.penalty_vs_tenure(_model(spark, raw_dir).dim_account)
+
+
+def retention_scenarios(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Workload and money protected by four retention scenarios."""
+    return reports.retention_scenarios(_model(spark, raw_dir).dim_account)
+
+
+def at_risk_watchlist(spark: SparkSession, raw_dir: str, n: int = 100) -> DataFrame:
+    """The top n at-risk accounts, still-transacting ones first."""
+    return reports.at_risk_watchlist(_model(spark, raw_dir).dim_account, n)
+
+
+def district_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Correlation across districts of mean balance with four district indicators."""
+    m = _model(spark, raw_dir)
+    return reports.district_correlation(m.dim_account, m.dim_district)
+
+
+def balance_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Closing balances against signed flows and the last snapshot month."""
+    m = _model(spark, raw_dir)
+    return reports.balance_reconciliation(_fact_once(m), m.fact_account_monthly, m.config)
+
+
+def opening_balance_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accounts whose opening balance was never posted."""
+    return reports.opening_balance_gaps(_fact_once(_model(spark, raw_dir)))
+
+
+def accounts_opened_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """New accounts per opening year."""
+    return reports.accounts_opened_by_year(_model(spark, raw_dir).silver_account)
+
+
+def activity_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Postings per account per month, over calendar and open months."""
+    return reports.activity_rate(_model(spark, raw_dir).fact_account_monthly)
+
+
+def product_penetration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of accounts with a card and with a loan."""
+    m = _model(spark, raw_dir)
+    return reports.product_penetration(m.raw["bank_account"], m.raw["disp"], m.raw["card"], m.raw["loan"])
+
+
+def counterparty_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often postings name a counterparty bank and account."""
+    return reports.counterparty_coverage(silver.distinct_postings(_model(spark, raw_dir).raw["trans"]))
+
+
+def cross_sell_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active high-balance accounts without a card."""
+    m = _model(spark, raw_dir)
+    return reports.cross_sell_targets(m.dim_account, m.raw["disp"], m.raw["card"], m.raw["loan"])
+
+
+def outflow_by_counterparty_bank(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where declining accounts send their money in the last four months, per bank."""
+    m = _model(spark, raw_dir)
+    postings = silver.distinct_postings(m.raw["trans"]).withColumn("trans_date", C.parse_yymmdd("date", m.config))
+    return reports.outflow_by_counterparty_bank(m.dim_account, postings, m.config)
+
+
+def opening_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each opening-year cohort still posting in each later year."""
+    m = _model(spark, raw_dir)
+    return reports.opening_cohort_retention(m.dim_account, m.fact_account_monthly, m.config)
+
+
+def risk_segment_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Risk segments recomputed at each month-end of the as-of year."""
+    m = _model(spark, raw_dir)
+    return reports.risk_segment_trend(m.fact_account_monthly, m.config)
+
+
+def star_slice(spark: SparkSession, raw_dir: str, gender: str = "Female") -> DataFrame:
+    """Flows and clients of female owners by year, region and risk segment."""
+    m = _model(spark, raw_dir)
+    flows = reports.posting_flows(m.silver_trans, "year")
+    links = gold.owner_accounts(m.silver_disp, m.silver_account)
+    return reports.star_slice(flows, links, m.dim_client, m.dim_account, m.dim_district, gender)

@@ -6,7 +6,7 @@ from ledgerlens.operators.sql import available, reference_sql
 from ledgerlens.plans import registry
 from tests.conftest import duck, same_rows, scale_dir, spark_rows
 
-SCALES = ["sf0.01"]
+SCALES = ["sf0.01", "odd"]
 CASES = [name for name in available() if name in registry.QUERIES]
 
 
