@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import star
+from ledgerlens.plans import profile, star
 
 QUERIES = {
     "silver_district": star.silver_district,
@@ -37,4 +37,38 @@ QUERIES = {
     "opening_cohort_retention": star.opening_cohort_retention,
     "risk_segment_trend": star.risk_segment_trend,
     "star_slice": star.star_slice,
+    "column_catalog": profile.column_catalog,
+    "table_profile": profile.table_profile,
+    "approx_table_profile": profile.approx_table_profile,
+    "ledger_span": profile.ledger_span,
+    "loan_status_mix": profile.loan_status_mix,
+    "value_counts": profile.value_counts,
+    "key_multiplicity": profile.key_multiplicity,
+    "duplicate_key_counts": profile.duplicate_key_counts,
+    "non_numeric_counts": profile.non_numeric_counts,
+    "non_numeric_rows": profile.non_numeric_rows,
+    "date_column_scan": profile.date_column_scan,
+    "yymmdd_part_ranges": profile.yymmdd_part_ranges,
+    "decoded_date_span": profile.decoded_date_span,
+    "blank_kinds": profile.blank_kinds,
+    "low_cardinality_scan": profile.low_cardinality_scan,
+    "type_operation_crosstab": profile.type_operation_crosstab,
+    "share_of_total": profile.share_of_total,
+    "numeric_describe": profile.numeric_describe,
+    "grouped_describe": profile.grouped_describe,
+    "structural_null_profile": profile.structural_null_profile,
+    "null_subset_describe": profile.null_subset_describe,
+    "overdraft_summary": profile.overdraft_summary,
+    "overdraft_by_purpose": profile.overdraft_by_purpose,
+    "birth_month_histogram": profile.birth_month_histogram,
+    "birth_month_clusters": profile.birth_month_clusters,
+    "infer_direction": profile.infer_direction,
+    "balance_chain_breaks": profile.balance_chain_breaks,
+    "late_arrival_report": profile.late_arrival_report,
+    "closing_balance": profile.closing_balance,
+    "join_fanout_audit": profile.join_fanout_audit,
+    "join_measure_inflation": profile.join_measure_inflation,
+    "bad_dimension_impact": profile.bad_dimension_impact,
+    "ledger_preview": profile.ledger_preview,
+    "duplicate_key_example": profile.duplicate_key_example,
 }

@@ -21,6 +21,7 @@ def scale_dir(sf: str = "sf0.01") -> str:
 def spark(tmp_path_factory):
     session = (SparkSession.builder.master("local[8]")
                .appName("ledgerlens-tests")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
