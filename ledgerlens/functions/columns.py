@@ -79,6 +79,10 @@ def trim_spaces(c) -> Column:
     return F.regexp_replace(F.regexp_replace(_col(c), _LEADING_SPACES, ""), _TRAILING_SPACES, "")
 
 
+def blank_to_null(c) -> Column:
+    return F.nullif(_col(c), F.lit(""))
+
+
 def decode_purpose(c) -> Column:
     """Purpose label: blank becomes NULL, known codes get labels, others come back trimmed."""
     trimmed = F.nullif(trim_spaces(c), F.lit(""))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
+from ledgerlens.functions import codes
 from ledgerlens.functions import columns as C
 
 
@@ -56,18 +57,30 @@ def silver_client(client: DataFrame) -> DataFrame:
     )
 
 
-def distinct_postings(trans: DataFrame) -> DataFrame:
-    """One row per trans_id of the raw ledger.
+def first_deliveries(trans: DataFrame) -> DataFrame:
+    """One row per trans_id: its earliest-ingested copy, with ``first_ingested_at``.
 
-    Copies of a trans_id agree in every column but ingested_at, so any copy will do;
-    the aggregation combines map-side before it shuffles on the (uniform) trans_id.
+    Copies of a posting normally agree in every column but ingested_at; when they do
+    not, the earliest delivery wins (ties broken by the row's values), so the result
+    never depends on file or partition order. The aggregation shuffles on trans_id,
+    which is spread evenly whatever the account.
     """
-    return trans.drop("ingested_at").dropDuplicates(["trans_id"])
+    cols = [c for c in trans.columns if c not in ("trans_id", "ingested_at")]
+    first = F.min(F.struct(F.col("ingested_at").alias("first_ingested_at"), *cols)).alias("r")
+    return trans.groupBy("trans_id").agg(first).select("trans_id", "r.*")
+
+
+def distinct_postings(trans: DataFrame) -> DataFrame:
+    """One row per trans_id of the raw ledger, without the ingestion time."""
+    return first_deliveries(trans).drop("first_ingested_at")
+
 
+def clean_postings(trans: DataFrame, config: LedgerConfig = DEFAULT_CONFIG, keep=()) -> DataFrame:
+    """Decode raw postings row by row (no deduplication); ``keep`` names extra columns.
 
-def clean_postings(trans: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Decode raw postings row by row (no deduplication)."""
-    return trans.select(
+    The trimmed purpose code is computed once, in its own projection, and then decoded.
+    """
+    return trans.withColumn("_purpose_code", C.blank_to_null(C.trim_spaces("k_symbol"))).select(
         "trans_id",
         "account_id",
         C.parse_yymmdd("date", config).alias("trans_date"),
@@ -75,7 +88,8 @@ def clean_postings(trans: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> D
         C.decode_operation("operation").alias("operation"),
         "amount",
         "balance",
-        C.decode_purpose("k_symbol").alias("purpose"),
+        C.decode(F.col("_purpose_code"), codes.PURPOSE_LABELS).alias("purpose"),
+        *keep,
     )
 
 

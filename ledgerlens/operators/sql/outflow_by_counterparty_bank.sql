@@ -1,5 +1,5 @@
 -- needs: silver_trans silver_disp silver_account fact_transaction fact_account_monthly account_risk_features dim_account
-WITH t AS (SELECT DISTINCT ON (trans_id) * FROM trans),
+WITH t AS (SELECT DISTINCT ON (trans_id) * FROM trans ORDER BY trans_id, ingested_at NULLS FIRST, account_id NULLS FIRST, date NULLS FIRST, type NULLS FIRST, operation NULLS FIRST, amount NULLS FIRST, balance NULLS FIRST, k_symbol NULLS FIRST, bank NULLS FIRST, account NULLS FIRST),
 o AS (SELECT account_id, amount, NULLIF(regexp_replace(bank, '^\p{Zs}+|\p{Zs}+$', '', 'g'), '') AS bank
       FROM t WHERE operation = 'PREVOD NA UCET'
         AND make_date(CAST(CASE WHEN date // 10000 >= 69 THEN 1900 ELSE 2000 END + date // 10000 AS BIGINT),

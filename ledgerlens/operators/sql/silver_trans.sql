@@ -12,4 +12,4 @@ SELECT trans_id, account_id,
               WHEN 'SLUZBY' THEN 'Service fee' WHEN 'SIPO' THEN 'Household payment' WHEN 'DUCHOD' THEN 'Pension'
               WHEN 'POJISTNE' THEN 'Insurance payment' WHEN 'UVER' THEN 'Loan payment' ELSE p END AS purpose
 FROM (SELECT *, NULLIF(regexp_replace(k_symbol, '^\p{Zs}+|\p{Zs}+$', '', 'g'), '') AS p
-      FROM (SELECT DISTINCT ON (trans_id) * EXCLUDE (ingested_at) FROM trans))
+      FROM (SELECT DISTINCT ON (trans_id) * EXCLUDE (ingested_at) FROM trans ORDER BY trans_id, ingested_at NULLS FIRST, account_id NULLS FIRST, date NULLS FIRST, type NULLS FIRST, operation NULLS FIRST, amount NULLS FIRST, balance NULLS FIRST, k_symbol NULLS FIRST, bank NULLS FIRST, account NULLS FIRST))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import profile, star
+from ledgerlens.plans import adhoc, build, profile, star
+from ledgerlens.streaming import jobs as streams
 
 QUERIES = {
     "silver_district": star.silver_district,
@@ -71,4 +72,13 @@ QUERIES = {
     "bad_dimension_impact": profile.bad_dimension_impact,
     "ledger_preview": profile.ledger_preview,
     "duplicate_key_example": profile.duplicate_key_example,
+    "build_silver": build.build_silver,
+    "build_gold": build.build_gold,
+    "ledger_refresh": build.ledger_refresh,
+    "raw_load_check": build.raw_load_check,
+    "sql_over_raw": adhoc.sql_over_raw,
+    "trans_stream_ingest": streams.trans_stream_ingest,
+    "overdraft_alert_stream": streams.overdraft_alert_stream,
+    "monthly_activity_stream": streams.monthly_activity_stream,
+    "closing_balance_stream": streams.closing_balance_stream,
 }
