@@ -451,3 +451,21 @@ def duplicate_key_example(df: DataFrame, key: str) -> DataFrame:
     top = (df.groupBy(key).agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
            .orderBy(F.col("k").desc(), F.col(key).asc_nulls_last()).limit(1).select(key))
     return df.join(F.broadcast(top), key, "left_semi").select(*df.columns)
+
+
+# Percentiles reported by the approximate amount profile.
+AMOUNT_PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+
+
+def approx_quantiles(df: DataFrame, by: str, column: str, percentiles=AMOUNT_PERCENTILES,
+                     accuracy: int = 10_000) -> DataFrame:
+    """One-pass approximate percentiles of ``column`` per ``by`` value.
+
+    Greenwald-Khanna summaries merge map-side; each result is a value of the group whose
+    rank is within n / ``accuracy`` of the exact rank, and memory per group is bounded by
+    ``accuracy``, whatever the group's size.
+    """
+    q = F.percentile_approx(column, list(percentiles), accuracy)
+    names = [f"p{int(round(p * 100)):02d}" for p in percentiles]
+    per = df.groupBy(by).agg(F.count(column).alias("n"), q.alias("_q"))
+    return per.select(by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])

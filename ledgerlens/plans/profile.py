@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG
 from ledgerlens.functions import columns as C
+from ledgerlens.operators import graph as G
 from ledgerlens.operators import profiling as P
 from ledgerlens.operators import reports, silver
 from ledgerlens.schemas import RAW_TABLES
@@ -212,3 +213,13 @@ def ledger_preview(spark: SparkSession, raw_dir: str, n: int = 3) -> DataFrame:
 def duplicate_key_example(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All client links of the account with the most links."""
     return P.duplicate_key_example(read_raw(spark, raw_dir, "disp"), "account_id")
+
+
+def approx_amount_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate percentiles of the raw amount per raw type, in one pass."""
+    return P.approx_quantiles(read_raw(spark, raw_dir, "trans"), "type", "amount")
+
+
+def shared_account_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clients grouped through shared accounts, directly or through chains of links."""
+    return G.shared_account_groups(read_raw(spark, raw_dir, "disp"))

@@ -81,4 +81,6 @@ QUERIES = {
     "overdraft_alert_stream": streams.overdraft_alert_stream,
     "monthly_activity_stream": streams.monthly_activity_stream,
     "closing_balance_stream": streams.closing_balance_stream,
+    "approx_amount_quantiles": profile.approx_amount_quantiles,
+    "shared_account_groups": profile.shared_account_groups,
 }
