@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.functions import codes
 from ledgerlens.functions import columns as C
+from ledgerlens.operators import gold
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -492,3 +493,44 @@ def star_slice(flows: DataFrame, owner_links: DataFrame, dim_client: DataFrame,
         F.sum("money_out").cast(MONEY_SUM).alias("money_out"),
         F.sum("net_flow").cast(MONEY_SUM).alias("net_flow"),
         F.count_distinct("client_id").alias("n_clients"))
+
+
+def star_integrity_checks(silver_trans: DataFrame, silver_disp: DataFrame, silver_account: DataFrame,
+                          dim_account: DataFrame, monthly: DataFrame) -> DataFrame:
+    """One pass/fail row per invariant of the star schema, with the size of any violation.
+
+    Fact rows are counted as postings per account times the account's fact rows per
+    posting, so the ledger is never joined to owners just to be counted.
+    """
+    per_account = silver_trans.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+    links = gold.link_multiplicity(silver_disp, silver_account)
+    fact_rows = per_account.join(links, "account_id").agg(F.sum(F.col("n") * F.col("links")).alias("v"))
+    trans_rows = silver_trans.agg(F.count(F.lit(1)).alias("v"))
+    owners = silver_disp.groupBy("account_id").agg(F.count(F.lit(1)).alias("k"))
+    one_owner = (silver_account.select("account_id").join(owners, "account_id", "left")
+                 .agg(F.count_if(F.coalesce("k", F.lit(0)) != 1).alias("v")))
+    clients = (silver_disp.groupBy("client_id").agg(F.count(F.lit(1)).alias("k"))
+               .agg(F.count_if(F.col("k") > 1).alias("v")))
+    dim_ids = dim_account.groupBy("account_id").agg(F.count(F.lit(1)).alias("k"))
+    risk_rows = dim_ids.agg(F.sum("k").alias("rows"), F.count_if(F.col("k") > 1).alias("twice"))
+    acc_ids = silver_account.agg(F.count_distinct("account_id").alias("ids"))
+    span = monthly.groupBy("account_id").agg(
+        F.min("month_start").alias("lo"), F.max("month_start").alias("hi"),
+        F.count_distinct("month_start").alias("k"))
+    gaps = span.agg(F.sum(C.months_between_calendar("lo", "hi") + 1 - F.col("k")).alias("v"))
+    t = (fact_rows.select(F.coalesce("v", F.lit(0)).alias("fact_rows"))
+         .crossJoin(trans_rows.select(F.col("v").alias("trans_rows")))
+         .crossJoin(one_owner.select(F.col("v").alias("one_owner")))
+         .crossJoin(clients.select(F.col("v").alias("clients")))
+         .crossJoin(risk_rows).crossJoin(acc_ids)
+         .crossJoin(gaps.select(F.coalesce("v", F.lit(0)).alias("gaps"))))
+    risk_v = F.abs(F.coalesce("rows", F.lit(0)) - F.col("ids")) + F.col("twice")
+    checks = [("fact_rows_preserved", F.abs(F.col("fact_rows") - F.col("trans_rows"))),
+              ("one_owner_per_account", F.col("one_owner")),
+              ("owners_own_one_account", F.col("clients")),
+              ("one_risk_row_per_account", risk_v),
+              ("snapshot_gap_free", F.col("gaps"))]
+    rows = t.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check_name"), v.cast("bigint").alias("violations")) for n, v in checks
+    ])).alias("c")).select("c.*")
+    return rows.select("check_name", (F.col("violations") == 0).alias("passed"), "violations")

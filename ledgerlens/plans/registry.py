@@ -83,4 +83,7 @@ QUERIES = {
     "closing_balance_stream": streams.closing_balance_stream,
     "approx_amount_quantiles": profile.approx_amount_quantiles,
     "shared_account_groups": profile.shared_account_groups,
+    "star_integrity_checks": star.star_integrity_checks,
+    "dim_date": star.dim_date,
+    "dim_district": star.dim_district,
 }

@@ -212,3 +212,10 @@ def star_slice(spark: SparkSession, raw_dir: str, gender: str = "Female") -> Dat
     flows = reports.posting_flows(m.silver_trans, "year")
     links = gold.owner_accounts(m.silver_disp, m.silver_account)
     return reports.star_slice(flows, links, m.dim_client, m.dim_account, m.dim_district, gender)
+
+
+def star_integrity_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One pass/fail row per invariant of the star schema."""
+    m = _model(spark, raw_dir)
+    return reports.star_integrity_checks(m.silver_trans, m.silver_disp, m.silver_account,
+                                         m.dim_account, m.fact_account_monthly)
