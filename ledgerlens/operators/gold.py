@@ -92,27 +92,61 @@ def fact_transaction(silver_trans: DataFrame, silver_disp: DataFrame,
         "balance")
 
 
-def _last_balance(balance: str = "balance", date: str = "trans_date", tid: str = "trans_id"):
-    """Balance of the last posting in (date, id) order among those with a balance."""
-    b = F.col(balance)
-    return F.max_by(b, F.when(b.isNotNull(), F.struct(F.col(date), F.col(tid))))
+def daily_activity(postings: DataFrame) -> DataFrame:
+    """Per account and posting day: the measures of ``monthly_activity`` and the day's last balance.
+
+    Every aggregate has a fixed-width buffer (the last balance is ``max_by`` over the
+    posting id, ignoring postings without a balance), so the aggregation hashes and
+    combines map-side; no sort is needed.
+    """
+    b, d = F.col("balance"), F.col("direction")
+    return (postings
+            .groupBy("account_id", "trans_date")
+            .agg(F.count(F.lit(1)).alias("n_transactions"),
+                 F.sum(F.when(d == codes.CREDIT, F.col("amount")).otherwise(0)).alias("money_in"),
+                 F.sum(F.when(d == codes.DEBIT, F.col("amount")).otherwise(0)).alias("money_out"),
+                 F.sum(C.signed_amount("direction", "amount")).alias("net_flow"),
+                 F.count_if(F.col("purpose") == codes.PENALTY_PURPOSE).alias("n_penalty"),
+                 F.max(F.when(b < 0, 1).otherwise(0)).alias("had_negative_balance"),
+                 F.max_by(b, F.when(b.isNotNull(), F.col("trans_id"))).alias("day_balance")))
 
 
 def monthly_activity(postings: DataFrame) -> DataFrame:
     """Per account and month: counts, flows, penalties, overdraft flag and month-end balance.
 
     ``postings`` needs trans_id, account_id, trans_date, direction, amount, balance, purpose.
+    The month-end balance is that of the last posting in (date, id) order with a balance:
+    the last balance of each day, then of the month's last day that has one.
     """
-    signed = C.signed_amount("direction", "amount")
+    days = daily_activity(postings)
+    day_b = F.col("day_balance")
+    return (days
+            .groupBy("account_id", F.trunc("trans_date", "month").alias("month_start"))
+            .agg(F.sum("n_transactions").alias("n_transactions"),
+                 F.sum("money_in").cast(MONEY_SUM).alias("money_in"),
+                 F.sum("money_out").cast(MONEY_SUM).alias("money_out"),
+                 F.sum("net_flow").cast(MONEY_SUM).alias("net_flow"),
+                 F.sum("n_penalty").alias("n_penalty"),
+                 F.max("had_negative_balance").cast("int").alias("had_negative_balance"),
+                 F.max_by(day_b, F.when(day_b.isNotNull(), F.col("trans_date"))).alias("end_balance")))
+
+
+def monthly_activity_single_pass(postings: DataFrame) -> DataFrame:
+    """``monthly_activity`` as one aggregation, for streaming queries (which allow one).
+
+    The month-end balance takes ``max_by`` over (date, id), whose struct buffer makes
+    the batch planner sort; streams keep it in the state store instead.
+    """
+    b, d = F.col("balance"), F.col("direction")
     return (postings
             .groupBy("account_id", F.trunc("trans_date", "month").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("n_transactions"),
-                 F.sum(F.when(F.col("direction") == codes.CREDIT, F.col("amount")).otherwise(0)).cast(MONEY_SUM).alias("money_in"),
-                 F.sum(F.when(F.col("direction") == codes.DEBIT, F.col("amount")).otherwise(0)).cast(MONEY_SUM).alias("money_out"),
-                 F.sum(signed).cast(MONEY_SUM).alias("net_flow"),
+                 F.sum(F.when(d == codes.CREDIT, F.col("amount")).otherwise(0)).cast(MONEY_SUM).alias("money_in"),
+                 F.sum(F.when(d == codes.DEBIT, F.col("amount")).otherwise(0)).cast(MONEY_SUM).alias("money_out"),
+                 F.sum(C.signed_amount("direction", "amount")).cast(MONEY_SUM).alias("net_flow"),
                  F.count_if(F.col("purpose") == codes.PENALTY_PURPOSE).alias("n_penalty"),
-                 F.max(F.when(F.col("balance") < 0, 1).otherwise(0)).cast("int").alias("had_negative_balance"),
-                 _last_balance().alias("end_balance")))
+                 F.max(F.when(b < 0, 1).otherwise(0)).cast("int").alias("had_negative_balance"),
+                 F.max_by(b, F.when(b.isNotNull(), F.struct("trans_date", "trans_id"))).alias("end_balance")))
 
 
 def account_month_grid(silver_account: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -137,41 +171,85 @@ def link_multiplicity(silver_disp: DataFrame, silver_account: DataFrame) -> Data
         "account_id", (F.col("n_owner_rows") * F.col("n_account_rows")).alias("links"))
 
 
+SNAPSHOT_COLUMNS = ["account_id", "month_start", "n_transactions", "money_in", "money_out", "net_flow",
+                    "n_penalty", "had_negative_balance", "end_balance", "is_inactive_month"]
+
+
+def _months(start, end):
+    """Months from start to end inclusive; empty when end is before start."""
+    return F.when(end >= start, F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array().cast("array<date>"))
+
+
 def fact_account_monthly(silver_trans: DataFrame, silver_disp: DataFrame,
                          silver_account: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Gap-free monthly snapshot from each account's opening month to the calendar's end.
 
     Silent months keep the last known month-end balance (0 before the first posting)
     and are flagged inactive; postings outside the grid are ignored.
+
+    Only sparse rows are shuffled: monthly activity (already scaled to fact rows) meets
+    its account on account_id, a window orders each account's active months, and the
+    silent months are generated after the shuffle, between one active month and the
+    next. The account-by-month grid is never joined or shuffled.
     """
+    last = F.lit(config.last_month)
+    accounts = (silver_account
+                .select("account_id", F.greatest(F.trunc("opened_date", "month"),
+                                                 F.lit(config.first_month)).alias("grid_start"))
+                .where(F.col("grid_start") <= last))
     links = link_multiplicity(silver_disp, silver_account)
-    activity = monthly_activity(silver_trans).join(links, "account_id", "inner")
     k = F.col("links")
-    activity = activity.select(
-        "account_id", "month_start",
+    activity = monthly_activity(silver_trans).join(links, "account_id").select(
+        "account_id", F.col("month_start").alias("active_month"),
         (F.col("n_transactions") * k).alias("n_transactions"),
         (F.col("money_in") * k).cast(MONEY_SUM).alias("money_in"),
         (F.col("money_out") * k).cast(MONEY_SUM).alias("money_out"),
         (F.col("net_flow") * k).cast(MONEY_SUM).alias("net_flow"),
         (F.col("n_penalty") * k).alias("n_penalty"),
-        "had_negative_balance",
-        F.col("end_balance").alias("end_balance_raw"),
-        F.lit(True).alias("_active"))
-    grid = account_month_grid(silver_account, config)
-    cells = grid.join(activity, ["account_id", "month_start"], "left")
-    upto_now = (Window.partitionBy("account_id").orderBy("month_start")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return cells.select(
-        "account_id", "month_start",
-        F.coalesce("n_transactions", F.lit(0)).cast("bigint").alias("n_transactions"),
-        F.coalesce("money_in", F.lit(0)).cast(MONEY_SUM).alias("money_in"),
-        F.coalesce("money_out", F.lit(0)).cast(MONEY_SUM).alias("money_out"),
-        F.coalesce("net_flow", F.lit(0)).cast(MONEY_SUM).alias("net_flow"),
-        F.coalesce("n_penalty", F.lit(0)).cast("bigint").alias("n_penalty"),
-        F.coalesce("had_negative_balance", F.lit(0)).cast("int").alias("had_negative_balance"),
-        F.coalesce(F.last("end_balance_raw", ignorenulls=True).over(upto_now),
-                   F.lit(0)).cast("decimal(18,2)").alias("end_balance"),
-        F.col("_active").isNull().alias("is_inactive_month"))
+        "had_negative_balance", F.col("end_balance").alias("end_balance_raw"))
+    cells = accounts.join(activity, "account_id", "left")
+    in_grid = F.col("active_month").between(F.col("grid_start"), last)
+    measures = ["n_transactions", "money_in", "money_out", "net_flow", "n_penalty", "had_negative_balance",
+                "end_balance_raw"]
+    cells = cells.select("account_id", "grid_start",
+                         F.when(in_grid, F.col("active_month")).alias("active_month"),
+                         *[F.when(in_grid, F.col(c)).alias(c) for c in measures])
+    by_month = Window.partitionBy("account_id").orderBy(F.col("active_month").asc_nulls_first())
+    whole = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later = by_month.rowsBetween(1, Window.unboundedFollowing)
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = cells.select(
+        "*",
+        F.row_number().over(by_month).alias("_rn"),
+        F.min("active_month").over(whole).alias("_first_active"),
+        F.min("active_month").over(later).alias("_next_active"),
+        F.last("end_balance_raw", ignorenulls=True).over(so_far).alias("_carried"))
+    before_first = F.when(F.col("_rn") == 1, _months(
+        F.col("grid_start"), F.coalesce(F.add_months("_first_active", -1), last))).otherwise(
+        F.array().cast("array<date>"))
+    from_active = F.when(F.col("active_month").isNotNull(), _months(
+        F.col("active_month"), F.coalesce(F.add_months("_next_active", -1), last))).otherwise(
+        F.array().cast("array<date>"))
+    months = F.concat(F.transform(before_first, lambda m: F.struct(m.alias("m"), F.lit(False).alias("own"))),
+                      F.transform(from_active, lambda m: F.struct(m.alias("m"), F.lit(True).alias("own"))))
+    rows = cells.select("*", F.explode(months).alias("g"))
+    active = F.coalesce(F.col("g.m") == F.col("active_month"), F.lit(False))
+
+    def measure(c, zero=0):
+        return F.when(active, F.col(c)).otherwise(F.lit(zero))
+
+    balance = F.when(F.col("g.own"), F.coalesce("_carried", F.lit(0))).otherwise(F.lit(0))
+    return rows.select(
+        "account_id", F.col("g.m").alias("month_start"),
+        measure("n_transactions").cast("bigint").alias("n_transactions"),
+        measure("money_in").cast(MONEY_SUM).alias("money_in"),
+        measure("money_out").cast(MONEY_SUM).alias("money_out"),
+        measure("net_flow").cast(MONEY_SUM).alias("net_flow"),
+        measure("n_penalty").cast("bigint").alias("n_penalty"),
+        measure("had_negative_balance").cast("int").alias("had_negative_balance"),
+        balance.cast("decimal(18,2)").alias("end_balance"),
+        (~active).alias("is_inactive_month"))
 
 
 RISK_FEATURE_COLUMNS = [

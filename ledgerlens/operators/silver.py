@@ -62,12 +62,16 @@ def first_deliveries(trans: DataFrame) -> DataFrame:
 
     Copies of a posting normally agree in every column but ingested_at; when they do
     not, the earliest delivery wins (ties broken by the row's values), so the result
-    never depends on file or partition order. The aggregation shuffles on trans_id,
-    which is spread evenly whatever the account.
+    never depends on file or partition order.
+
+    Rows are shuffled on trans_id (spread evenly whatever the account) before the
+    aggregation: copies are about one row in a hundred, so combining them map-side
+    would cost a sort of every map partition and save almost nothing. The aggregation
+    then sorts each partition once.
     """
     cols = [c for c in trans.columns if c not in ("trans_id", "ingested_at")]
     first = F.min(F.struct(F.col("ingested_at").alias("first_ingested_at"), *cols)).alias("r")
-    return trans.groupBy("trans_id").agg(first).select("trans_id", "r.*")
+    return trans.repartition("trans_id").groupBy("trans_id").agg(first).select("trans_id", "r.*")
 
 
 def distinct_postings(trans: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def monthly_activity(spark: SparkSession, source_dir: str, table_dir: str, check
                      config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per (account, month) activity of all postings, kept current as deliveries arrive."""
     postings = _deduplicated_postings(spark, source_dir, pattern, max_files_per_trigger, config)
-    activity = gold.monthly_activity(postings)
+    activity = gold.monthly_activity_single_pass(postings)
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
         upsert_by_key(spark, table_dir, changed, ["account_id", "month_start"])
