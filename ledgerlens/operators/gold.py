@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.functions import codes
 from ledgerlens.functions import columns as C
+from ledgerlens.operators import ledger_days
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -181,10 +182,11 @@ def _months(start, end):
         F.array().cast("array<date>"))
 
 
-def fact_account_monthly(silver_trans: DataFrame, silver_disp: DataFrame,
+def fact_account_monthly(days: DataFrame, silver_disp: DataFrame,
                          silver_account: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Gap-free monthly snapshot from each account's opening month to the calendar's end.
 
+    ``days`` is the account-day summary of the clean ledger (:mod:`ledger_days`).
     Silent months keep the last known month-end balance (0 before the first posting)
     and are flagged inactive; postings outside the grid are ignored.
 
@@ -200,7 +202,7 @@ def fact_account_monthly(silver_trans: DataFrame, silver_disp: DataFrame,
                 .where(F.col("grid_start") <= last))
     links = link_multiplicity(silver_disp, silver_account)
     k = F.col("links")
-    activity = monthly_activity(silver_trans).join(links, "account_id").select(
+    activity = ledger_days.monthly_from_days(days).join(links, "account_id").select(
         "account_id", F.col("month_start").alias("active_month"),
         (F.col("n_transactions") * k).alias("n_transactions"),
         (F.col("money_in") * k).cast(MONEY_SUM).alias("money_in"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.functions import codes
 from ledgerlens.functions import columns as C
-from ledgerlens.operators import gold
+from ledgerlens.operators import gold, ledger_days
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -111,33 +111,15 @@ def deposit_concentration(dim_account: DataFrame) -> DataFrame:
             .orderBy("tier_rank"))
 
 
-def posting_flows(silver_trans: DataFrame, *period: str) -> DataFrame:
-    """Per account and period: postings (n), money in, money out and net flow.
-
-    Periods are any of 'year', 'month' (1-12) and 'month_start'. The aggregation combines
-    map-side, so even an account holding a third of the ledger leaves each task as one
-    row per period.
-    """
-    d = F.col("trans_date")
-    parts = {"year": F.year(d), "month": F.month(d), "month_start": F.trunc(d, "month")}
-    signed = C.signed_amount("direction", "amount")
-    return (silver_trans
-            .groupBy("account_id", *[parts[p].alias(p) for p in period])
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.when(F.col("direction") == codes.CREDIT, F.col("amount")).otherwise(0)).alias("money_in"),
-                 F.sum(F.when(F.col("direction") == codes.DEBIT, F.col("amount")).otherwise(0)).alias("money_out"),
-                 F.sum(signed).alias("net_flow")))
-
-
-def fact_flows(silver_trans: DataFrame, links: DataFrame, *period: str) -> DataFrame:
+def fact_flows(days: DataFrame, links: DataFrame, *period: str) -> DataFrame:
     """Fact-table flows per account and period without joining the ledger to owners.
 
-    Postings are aggregated per (account, period) first; the aggregate is then scaled by
-    the account's number of fact rows per posting (``links``). Gives count, money in,
-    money out and net flow exactly as summing the fact table would.
+    The account-day summary is rolled up per (account, period) and scaled by the
+    account's number of fact rows per posting (``links``): the same count, money in,
+    money out and net flow as summing the fact table, from account-level rows only.
     """
     k = F.col("links")
-    return posting_flows(silver_trans, *period).join(links, "account_id").select(
+    return ledger_days.period_flows(days, *period).join(links, "account_id").select(
         "account_id", *period,
         (F.col("n") * k).alias("n_transactions"),
         (F.col("money_in") * k).cast(MONEY_SUM).alias("money_in"),
@@ -311,24 +293,17 @@ def last_posting(postings: DataFrame) -> DataFrame:
                     F.col("p.trans_date").alias("last_date"), F.col("p.balance").alias("closing_balance")))
 
 
-def first_posting(postings: DataFrame) -> DataFrame:
-    """Per account, its first posting in (date, id) order."""
-    first = F.min_by(F.struct("trans_id", "trans_date", "balance", "signed_amount"),
-                     F.struct("trans_date", "trans_id"))
-    return postings.groupBy("account_id").agg(first.alias("p")).select(
-        "account_id", F.col("p.trans_id").alias("first_trans_id"), F.col("p.trans_date").alias("first_date"),
-        F.col("p.balance").alias("first_balance"), F.col("p.signed_amount").alias("first_signed_amount"))
-
-
-def balance_reconciliation(fact_postings: DataFrame, monthly: DataFrame,
+def balance_reconciliation(fact_days: DataFrame, monthly: DataFrame,
                            config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Closing balances against summed signed flows and against the last snapshot month.
 
-    ``fact_postings`` are fact postings counted once per trans_id. Gaps are reported,
-    never assumed to be zero (unposted opening balances, same-day order).
+    ``fact_days`` is the account-day summary of fact postings counted once per trans_id
+    (accounts with an owner). Gaps are reported, never assumed to be zero (unposted
+    opening balances, same-day order).
     """
-    closing = last_posting(fact_postings).agg(F.sum("closing_balance").cast(MONEY_SUM).alias("closing_total"))
-    flows = fact_postings.agg(F.sum("signed_amount").cast(MONEY_SUM).alias("flow_total"))
+    closing = ledger_days.last_postings(fact_days).agg(
+        F.sum("closing_balance").cast(MONEY_SUM).alias("closing_total"))
+    flows = fact_days.agg(F.sum("net_flow").cast(MONEY_SUM).alias("flow_total"))
     snap = monthly.where(F.col("month_start") == F.lit(config.last_month)).agg(
         F.sum("end_balance").cast(MONEY_SUM).alias("snapshot_total"))
     t = closing.crossJoin(flows).crossJoin(snap)
@@ -339,9 +314,9 @@ def balance_reconciliation(fact_postings: DataFrame, monthly: DataFrame,
                     (F.col("closing_total") - F.col("snapshot_total")).cast(MONEY_SUM).alias("gap_snapshot"))
 
 
-def opening_balance_gaps(fact_postings: DataFrame) -> DataFrame:
+def opening_balance_gaps(fact_days: DataFrame) -> DataFrame:
     """Accounts whose first balance is not their first signed amount: an unposted opening balance."""
-    first = first_posting(fact_postings)
+    first = ledger_days.first_postings(fact_days)
     return first.where(F.col("first_balance") != F.col("first_signed_amount")).select(
         "account_id", "first_trans_id", "first_date", "first_balance", "first_signed_amount",
         (F.col("first_balance") - F.col("first_signed_amount")).cast("decimal(19,2)").alias("unposted_amount"))
@@ -477,8 +452,8 @@ def star_slice(flows: DataFrame, owner_links: DataFrame, dim_client: DataFrame,
                dim_district: DataFrame, gender: str = "Female") -> DataFrame:
     """Flows and distinct clients of one gender's accounts by year, region and risk segment.
 
-    ``flows`` are per-account, per-year posting aggregates (one row per posting, not per
-    owner); ``owner_links`` has one row per fact row a posting becomes (account_id,
+    ``flows`` are per-account, per-year posting aggregates (``ledger_days.period_flows``,
+    one count per posting, not per owner); ``owner_links`` has one row per fact row a posting becomes (account_id,
     client_id, district_id). The star's joins run on these account-level rows.
     """
     clients = dim_client.where(F.col("gender") == gender).select("client_id")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
-from ledgerlens.operators import gold, silver
+from ledgerlens.operators import gold, ledger_days, silver
 
 SNAPSHOT_BUCKETS = 64
 
@@ -66,7 +66,8 @@ def refresh_snapshot(spark: SparkSession, snapshot_dir: str, known_postings: Dat
     ledger = (known_postings.join(affected, "account_id", "left_semi")
               .unionByName(fresh.select(*known_postings.columns)))
     accounts = silver_account.join(affected, "account_id", "left_semi")
-    rebuilt = gold.fact_account_monthly(ledger, silver_disp, accounts, config).withColumn(
+    days = ledger_days.account_days(ledger_days.posting_facts_from_silver(ledger))
+    rebuilt = gold.fact_account_monthly(days, silver_disp, accounts, config).withColumn(
         "bucket", _bucket(buckets=buckets))
     touched = affected.select(_bucket(buckets=buckets).alias("bucket")).distinct()
     current = spark.read.parquet(snapshot_dir)

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
-from ledgerlens.operators import gold, silver
+from ledgerlens.operators import gold, ledger_days, silver
 from ledgerlens.sources.raw import load_raw, read_raw
 
 
@@ -59,6 +59,15 @@ class LedgerModel:
     def silver_trans(self) -> DataFrame:
         return self._silver_or("silver_trans", lambda: silver.silver_trans(self.raw["trans"], self.config))
 
+    @cached_property
+    def ledger_days(self) -> DataFrame:
+        """Account-day summary of the clean ledger, from the raw ledger when it is at hand."""
+        if "silver_trans" not in self._silver and (isinstance(self.raw, _LazyRaw) or "trans" in self.raw):
+            facts = ledger_days.posting_facts(self.raw["trans"], self.config)
+        else:
+            facts = ledger_days.posting_facts_from_silver(self.silver_trans)
+        return ledger_days.account_days(facts)
+
     # gold ---------------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -78,7 +87,7 @@ class LedgerModel:
 
     @cached_property
     def fact_account_monthly(self) -> DataFrame:
-        return gold.fact_account_monthly(self.silver_trans, self.silver_disp, self.silver_account, self.config)
+        return gold.fact_account_monthly(self.ledger_days, self.silver_disp, self.silver_account, self.config)
 
     @cached_property
     def account_risk_features(self) -> DataFrame:

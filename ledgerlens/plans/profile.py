@@ -12,7 +12,7 @@ from ledgerlens.config import DEFAULT_CONFIG
 from ledgerlens.functions import columns as C
 from ledgerlens.operators import graph as G
 from ledgerlens.operators import profiling as P
-from ledgerlens.operators import reports, silver
+from ledgerlens.operators import ledger_days, silver
 from ledgerlens.schemas import RAW_TABLES
 from ledgerlens.sources.raw import load_raw, read_raw
 
@@ -183,7 +183,7 @@ def late_arrival_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def closing_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each account's balance after its last posting."""
-    return reports.last_posting(silver.silver_trans(read_raw(spark, raw_dir, "trans")))
+    return ledger_days.last_postings(ledger_days.account_days(ledger_days.posting_facts(read_raw(spark, raw_dir, "trans"))))
 
 
 def join_fanout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def join_fanout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def join_measure_inflation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Closing balance inflated by joining all client links instead of owners."""
-    closing = reports.last_posting(silver.silver_trans(read_raw(spark, raw_dir, "trans")))
+    closing = ledger_days.last_postings(ledger_days.account_days(ledger_days.posting_facts(read_raw(spark, raw_dir, "trans"))))
     return P.join_measure_inflation(closing, read_raw(spark, raw_dir, "disp"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.functions import columns as C
-from ledgerlens.operators import gold, reports, silver
+from ledgerlens.operators import gold, ledger_days, reports, silver
 from ledgerlens.plans.model import LedgerModel
 
 
@@ -85,11 +85,10 @@ def risk_segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.risk_segment_summary(_model(spark, raw_dir).dim_account)
 
 
-def _fact_once(m: LedgerModel) -> DataFrame:
-    """Fact postings counted once per trans_id: ledger rows of accounts with an owner."""
+def _fact_days(m: LedgerModel) -> DataFrame:
+    """Account-day summary of fact postings counted once per trans_id (accounts with an owner)."""
     linked = gold.owner_accounts(m.silver_disp, m.silver_account).select("account_id")
-    return (m.silver_trans.join(linked, "account_id", "left_semi")
-            .withColumn("signed_amount", C.signed_amount("direction", "amount")))
+    return m.ledger_days.join(linked, "account_id", "left_semi")
 
 
 def _links(m: LedgerModel) -> DataFrame:
@@ -114,7 +113,7 @@ def deposit_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
 def yearly_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per year: postings, money in and out, net flow, volume multiple."""
     m = _model(spark, raw_dir)
-    return reports.yearly_flows(reports.fact_flows(m.silver_trans, _links(m), "year"))
+    return reports.yearly_flows(reports.fact_flows(m.ledger_days, _links(m), "year"))
 
 
 def portfolio_balance(spark: SparkSession, raw_dir: str, grain: str = "year") -> DataFrame:
@@ -125,7 +124,7 @@ def portfolio_balance(spark: SparkSession, raw_dir: str, grain: str = "year") ->
 def monthly_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per calendar month: mean yearly flows and postings against the other months."""
     m = _model(spark, raw_dir)
-    return reports.monthly_seasonality(reports.fact_flows(m.silver_trans, _links(m), "year", "month"))
+    return reports.monthly_seasonality(reports.fact_flows(m.ledger_days, _links(m), "year", "month"))
 
 
 def penalty_vs_tenure(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -152,12 +151,12 @@ def district_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
 def balance_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Closing balances against signed flows and the last snapshot month."""
     m = _model(spark, raw_dir)
-    return reports.balance_reconciliation(_fact_once(m), m.fact_account_monthly, m.config)
+    return reports.balance_reconciliation(_fact_days(m), m.fact_account_monthly, m.config)
 
 
 def opening_balance_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Accounts whose opening balance was never posted."""
-    return reports.opening_balance_gaps(_fact_once(_model(spark, raw_dir)))
+    return reports.opening_balance_gaps(_fact_days(_model(spark, raw_dir)))
 
 
 def accounts_opened_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -209,7 +208,7 @@ def risk_segment_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
 def star_slice(spark: SparkSession, raw_dir: str, gender: str = "Female") -> DataFrame:
     """Flows and clients of female owners by year, region and risk segment."""
     m = _model(spark, raw_dir)
-    flows = reports.posting_flows(m.silver_trans, "year")
+    flows = ledger_days.period_flows(m.ledger_days, "year")
     links = gold.owner_accounts(m.silver_disp, m.silver_account)
     return reports.star_slice(flows, links, m.dim_client, m.dim_account, m.dim_district, gender)
 
