@@ -8,6 +8,8 @@ run skips tables whose entry matches its fingerprint and rewrites all others.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,22 +51,28 @@ def write_table(spark: SparkSession, df: DataFrame, layer_dir: str, name: str, f
 
 
 def write_layer(spark: SparkSession, tables: dict, layer_dir: str, fingerprint: str,
-                resume: bool = False) -> list[tuple[str, int]]:
-    """Write tables (name -> DataFrame, or a function giving one) in name order.
+                resume: bool = False, parallel: int = 8) -> list[tuple[str, int]]:
+    """Write tables (name -> DataFrame, or a function giving one); they do not depend on
+    each other, so up to ``parallel`` of them are written as concurrent Spark jobs.
 
     With ``resume``, tables already completed for this fingerprint are kept as they are.
-    Returns (table_name, n_rows) per table.
+    Returns (table_name, n_rows) per table, in name order.
     """
     if not tables:
         raise ValueError("no tables to write")
-    report = []
-    for name in sorted(tables):
+
+    def one(name: str) -> tuple[str, int]:
         n_rows = completed(spark, layer_dir, name, fingerprint) if resume else None
         if n_rows is None:
             df = tables[name]() if callable(tables[name]) else tables[name]
             n_rows = write_table(spark, df, layer_dir, name, fingerprint)
-        report.append((name, n_rows))
-    return report
+        return name, n_rows
+
+    names = sorted(tables)
+    if parallel <= 1 or len(names) == 1:
+        return [one(n) for n in names]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(names))) as pool:
+        return list(pool.map(one, names))
 
 
 def scan_layer(spark: SparkSession, layer_dir: str, names, required=True) -> dict[str, DataFrame]:
