@@ -7,9 +7,10 @@ left off and a replayed micro-batch writes exactly what it wrote before.
 Two patterns are used:
 
 * ``ingest`` and ``overdraft_alerts`` write each micro-batch into its own
-  ``batch=<id>`` partition with overwrite, after removing postings already written by
-  other batches. A replayed batch rewrites the same partition, so output is exactly once
-  and every trans_id appears once with its earliest delivery time.
+  ``id_range=<r>/batch=<id>`` partitions with overwrite, after removing postings already
+  written by other batches (reading only the trans_id ranges the batch touches). A
+  replayed batch rewrites the same partitions, so output is exactly once and every
+  trans_id appears once with its earliest delivery time.
 * ``monthly_activity`` and ``closing_balance`` deduplicate trans_id in the stream's
   state store and keep the aggregates there (no watermark: a posting of any age still
   counts). Each micro-batch's changed rows are upserted into a table partitioned by a
@@ -54,14 +55,36 @@ def _run(query_writer, checkpoint_dir: str) -> None:
 
 
 # exactly-once append of new postings ----------------------------------------
-def new_postings(spark: SparkSession, batch: DataFrame, sink_dir: str, batch_id: int) -> DataFrame:
-    """First deliveries of the batch's trans_ids that no other batch has written yet."""
-    first = silver.first_deliveries(batch)
+ID_RANGE = 1_000_000
+MAX_PRUNED_RANGES = 10_000
+
+
+def _id_range():
+    return F.floor(F.col("trans_id") / ID_RANGE).cast("long")
+
+
+def new_postings(spark: SparkSession, first: DataFrame, sink_dir: str, batch_id: int) -> DataFrame:
+    """Rows of ``first`` (one per trans_id) whose trans_id no other batch has written.
+
+    The sink is partitioned by trans_id range; posting ids rise with time, so a batch
+    touches few ranges and only those are read. Their list (one value per range) is
+    the only thing brought to the driver; beyond MAX_PRUNED_RANGES the whole sink is read.
+    """
     written = _read_or_none(spark, sink_dir)
     if written is None:
         return first
-    seen = written.where(F.col("batch") != batch_id).select("trans_id")
-    return first.join(seen, "trans_id", "left_anti")
+    ranges = [r[0] for r in first.select(_id_range().alias("r")).distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
+    seen = written.where(F.col("batch") != batch_id)
+    if len(ranges) <= MAX_PRUNED_RANGES:
+        seen = seen.where(F.col("id_range").isin(ranges))
+    return first.join(seen.select("trans_id"), "trans_id", "left_anti")
+
+
+def _write_ranges(df: DataFrame, sink_dir: str, batch_id: int) -> None:
+    """Write one batch's rows under (id_range, batch) partitions; a replay overwrites them."""
+    (df.withColumn("id_range", _id_range()).withColumn("batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("id_range", "batch").parquet(sink_dir))
 
 
 def _write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> None:
@@ -78,8 +101,12 @@ def ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir:
     """Append each posting once to the clean ledger at ``sink_dir``; returns the ledger."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_postings(spark, batch, sink_dir, batch_id)
-        _write_batch(silver.clean_postings(fresh, config, keep=["first_ingested_at"]), sink_dir, batch_id)
+        first = silver.first_deliveries(batch).persist()
+        try:
+            fresh = new_postings(spark, first, sink_dir, batch_id)
+            _write_ranges(silver.clean_postings(fresh, config, keep=["first_ingested_at"]), sink_dir, batch_id)
+        finally:
+            first.unpersist()
 
     stream = delivery_stream(spark, source_dir, pattern, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint_dir)
@@ -108,10 +135,13 @@ def overdraft_alerts(spark: SparkSession, source_dir: str, sink_dir: str, checkp
     ledger_dir, alert_dir = f"{sink_dir}/ledger", f"{sink_dir}/alerts"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_postings(spark, batch, ledger_dir, batch_id).select(
-            "trans_id", "account_id", "date", "amount", "balance", "first_ingested_at")
-        _write_batch(fresh, ledger_dir, batch_id)
-        written = spark.read.parquet(f"{ledger_dir}/batch={batch_id}")
+        first = silver.first_deliveries(batch).select(
+            "trans_id", "account_id", "date", "amount", "balance", "first_ingested_at").persist()
+        try:
+            _write_ranges(new_postings(spark, first, ledger_dir, batch_id), ledger_dir, batch_id)
+        finally:
+            first.unpersist()
+        written = spark.read.parquet(ledger_dir).where(F.col("batch") == batch_id)
         alerts = written.where(F.col("balance") < 0).select(
             "trans_id", "account_id", C.parse_yymmdd("date", config).alias("trans_date"),
             "amount", "balance", "first_ingested_at")
