@@ -17,7 +17,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
@@ -254,6 +254,44 @@ def fact_account_monthly(days: DataFrame, silver_disp: DataFrame,
         (~active).alias("is_inactive_month"))
 
 
+def forward_fill(df: DataFrame, key: str, order: str, column: str, default=0) -> DataFrame:
+    """Replace NULLs of ``column`` by the latest non-NULL value so far within ``key``
+    (``default`` before the first one). The window spans one key's rows."""
+    so_far = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(column, F.coalesce(F.last(column, ignorenulls=True).over(so_far), F.lit(default)))
+
+
+def last_active_month(monthly: DataFrame) -> DataFrame:
+    """Latest month with a posting, per account that has one."""
+    return (monthly.where(F.col("n_transactions") > 0).groupBy("account_id")
+            .agg(F.max("month_start").alias("last_transaction_month")))
+
+
+def penalty_totals(monthly: DataFrame) -> DataFrame:
+    """Lifetime penalty-interest postings per account."""
+    return monthly.groupBy("account_id").agg(F.sum("n_penalty").alias("penalty_count"))
+
+
+def recent_balances(monthly: DataFrame, n: int = 4) -> DataFrame:
+    """Each account's latest ``n`` month-end balances as columns t0 (newest) to t{n-1};
+    NULL where the history is shorter. A per-account top-n (Spark plans it as a
+    window group limit), then one conditional aggregation."""
+    ranked = monthly.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("account_id").orderBy(F.col("month_start").desc())))
+    return (ranked.where(F.col("_rn") <= n).groupBy("account_id")
+            .agg(*[F.max(F.when(F.col("_rn") == i + 1, F.col("end_balance"))).alias(f"t{i}") for i in range(n)]))
+
+
+def declining_streak(months: int = 3) -> Column:
+    """t0 < t1 < ... < t{months}: strict drops over the latest balances, under SQL
+    three-valued logic (NULL or false with a short history)."""
+    cond = None
+    for i in range(months):
+        step = F.col(f"t{i}") < F.col(f"t{i + 1}")
+        cond = step if cond is None else cond & step
+    return cond
+
+
 RISK_FEATURE_COLUMNS = [
     "account_id", "last_transaction_month", "months_inactive", "current_balance",
     "balance_declining_3m", "tenure_months", "penalty_count"]
@@ -277,10 +315,7 @@ def accounts_with_features(silver_account: DataFrame, monthly: DataFrame,
         F.max_by("end_balance", m).alias("current_balance"),
         F.sum("n_penalty").alias("penalty_count"),
         *recent)
-    declining = None
-    for i in range(config.declining_months):
-        step = F.col(f"t{i}") < F.col(f"t{i + 1}")
-        declining = step if declining is None else declining & step
+    declining = declining_streak(config.declining_months)
     as_of = F.lit(config.as_of)
     return (silver_account.join(feats, "account_id", "left")
             .select(*silver_account.columns,

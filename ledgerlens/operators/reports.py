@@ -437,10 +437,7 @@ def risk_segment_trend(monthly: DataFrame, config: LedgerConfig = DEFAULT_CONFIG
         F.max(F.when(F.col("n_transactions") > 0, m)).over(upto).alias("last_active"))
     year_start = F.lit(config.as_of_month.replace(month=1))
     state = state.where((m >= year_start) & (m <= F.lit(config.as_of_month)))
-    declining = None
-    for i in range(config.declining_months):
-        step = F.col(f"t{i}") < F.col(f"t{i + 1}")
-        declining = step if declining is None else declining & step
+    declining = gold.declining_streak(config.declining_months)
     inactive = C.months_between_calendar("last_active", "month_start")
     seg = C.risk_segment_code(inactive, declining, config)
     return state.groupBy(m.alias("as_of_month"), seg.alias("risk_segment_code")).agg(

@@ -1,7 +1,8 @@
 """Locate and load the bank's raw tables with their declared schemas.
 
 A raw table ``name`` lives in ``<raw_dir>/<name>.parquet`` (a file or a folder of files).
-Delimited deliveries are read by :mod:`ledgerlens.sources.delimited` instead.
+When there is none, a delimited delivery is used instead, the first found of
+``<name>.asc``, ``.csv``, ``.tsv`` (also in upper case), read with the same declared schema.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 from ledgerlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from ledgerlens.sources.delimited import scan_delimited
 
 
 class MissingTablesError(FileNotFoundError):
@@ -26,9 +28,27 @@ def raw_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
+DELIMITED_EXTENSIONS = (".asc", ".csv", ".tsv", ".ASC", ".CSV", ".TSV")
+
+
+def _missing(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw table with its declared schema; a stored type that differs fails the scan."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(raw_dir, name))
+    try:
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(raw_dir, name))
+    except AnalysisException as exc:
+        if not _missing(exc):
+            raise
+        for ext in DELIMITED_EXTENSIONS:
+            try:
+                return scan_delimited(spark, f"{raw_dir.rstrip('/')}/{name}{ext}", RAW_SCHEMAS[name])
+            except AnalysisException as other:
+                if not _missing(other):
+                    raise
+        raise
 
 
 def load_raw(spark: SparkSession, raw_dir: str,
@@ -39,7 +59,7 @@ def load_raw(spark: SparkSession, raw_dir: str,
         try:
             frames[name] = read_raw(spark, raw_dir, name)
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if _missing(exc):
                 missing.append(name)
             else:
                 raise

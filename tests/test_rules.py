@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import gold, silver
 from ledgerlens.plans.model import LedgerModel
 from ledgerlens.schemas import RAW_SCHEMAS
+from tests.conftest import scale_dir
 
 D = dt.date
 
@@ -158,3 +159,34 @@ def test_calendar(spark):
     assert cal.count() == 2191
     d = cal.where(F.col("date") == D(1993, 1, 2)).first()
     assert d.day_name == "Saturday" and d.is_weekend and d.month_name == "January" and d.year_month == 199301
+
+
+def test_building_blocks_agree_with_risk_features(spark):
+    m = LedgerModel.from_raw_dir(spark, scale_dir("odd"))
+    monthly = m.fact_account_monthly
+    recent = gold.recent_balances(monthly).select("account_id", gold.declining_streak().alias("d"))
+    blocks = (gold.last_active_month(monthly).withColumnRenamed("last_transaction_month", "l")
+              .join(gold.penalty_totals(monthly), "account_id", "full")
+              .withColumnRenamed("penalty_count", "p").join(recent, "account_id", "full"))
+    feats = m.account_risk_features.join(blocks, "account_id", "left")
+    mismatched = feats.where(
+        ~F.col("last_transaction_month").eqNullSafe(F.col("l"))
+        | (F.col("penalty_count") != F.coalesce(F.col("p"), F.lit(0)))
+        | ~F.col("balance_declining_3m").eqNullSafe(F.col("d")))
+    assert mismatched.count() == 0
+
+
+def test_forward_fill(spark):
+    df = spark.createDataFrame([(1, 1, None), (1, 2, 5), (1, 3, None), (2, 1, 7)], "k int, o int, v int")
+    got = sorted(tuple(r) for r in gold.forward_fill(df, "k", "o", "v").collect())
+    assert got == [(1, 1, 0), (1, 2, 5), (1, 3, 5), (2, 1, 7)]
+
+
+def test_delimited_raw_fallback(spark, tmp_path):
+    # A made-up district delivery as ';' text with no Parquet beside it.
+    (tmp_path / "district.csv").write_text(
+        "A1;A2;A3;A4;A5;A6;A7;A8;A9;A10;A11;A12;A13;A14;A15;A16\n"
+        "1;Alpha;North;1000;1;1;1;1;1;50.5;9000;?;1.5;100;?;900\n")
+    from ledgerlens.sources.raw import read_raw
+    rows = read_raw(spark, str(tmp_path), "district").collect()
+    assert len(rows) == 1 and rows[0].A12 == "?" and rows[0].A10 == 50.5
