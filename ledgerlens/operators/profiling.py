@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.functions import columns as C
+from ledgerlens.sources.workspace import shared_dir
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType, T.DoubleType, T.FloatType)
 
@@ -227,17 +228,68 @@ def share_of_total(trans: DataFrame, keys=("type", "operation")) -> DataFrame:
     return per.select(*keys, "n_rows", C.round_half_away(C.exact_pct("n_rows", total), 2).alias("pct"))
 
 
-def describe_aggs(value: str = "value"):
-    """Count, mean, sample standard deviation, min, interpolated quartiles and max."""
-    v = F.col(value).cast("double")
-    q = F.percentile(v, [0.25, 0.5, 0.75])
-    return [F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max")]
+QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _describe_cols(*keys):
-    return [*keys, "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
-            F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max"]
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
+                    partitions: int | None = None) -> DataFrame:
+    """Exact percentiles of ``value`` per group of ``keys``, interpolated linearly at rank
+    p * (n - 1) of the sorted non-NULL values; one ``_q`` array per group, in ``probs`` order.
+
+    No task ever holds a whole group. Distinct values are counted (combining map-side),
+    range-partitioned over (group, value) and checkpointed, so the partition boundaries
+    are fixed; each range partition's share of its group gives it a rank offset, and the
+    values at the wanted ranks are picked from running counts within each partition.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    gkey = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("{}")
+    v = F.col(value).cast("double")
+    counts = (df.where(v.isNotNull())
+              .groupBy(gkey.alias("_g"), *keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (counts.repartitionByRange(n_parts, "_g", "_v")
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    parts = tagged.groupBy("_g", "_pid").agg(F.sum("_c").alias("_pc"))
+    in_group = Window.partitionBy("_g").orderBy("_pid")
+    parts = (parts.withColumn("_offset", F.sum("_pc").over(in_group) - F.col("_pc"))
+             .withColumn("_n", F.sum("_pc").over(Window.partitionBy("_g"))))
+    rank = [F.struct(F.lit(i).alias("i"), F.lit(False).alias("hi"),
+                     F.floor(F.lit(p) * (F.col("_n") - 1)).alias("r"),
+                     (F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))).alias("frac"))
+            for i, p in enumerate(probs)]
+    rank += [F.struct(F.lit(i).alias("i"), F.lit(True).alias("hi"),
+                      F.ceil(F.lit(p) * (F.col("_n") - 1)).alias("r"), F.lit(0.0).alias("frac"))
+             for i, p in enumerate(probs)]
+    targets = (parts.select("_g", "_n").distinct()
+               .select("_g", F.explode(F.array(*rank)).alias("t")).select("_g", "t.*")
+               .join(parts.select("_g", "_pid", "_offset", "_pc"), "_g")
+               .where((F.col("r") >= F.col("_offset")) & (F.col("r") < F.col("_offset") + F.col("_pc"))))
+    running = Window.partitionBy("_g", "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = tagged.withColumn("_cum", F.sum("_c").over(running))
+    picked = (ranked.join(targets, ["_g", "_pid"])
+              .where((F.col("r") >= F.col("_offset") + F.col("_cum") - F.col("_c"))
+                     & (F.col("r") < F.col("_offset") + F.col("_cum"))))
+    per_p = picked.groupBy("_g", *keys, "i").agg(
+        F.max(F.when(~F.col("hi"), F.col("_v"))).alias("lo"), F.max(F.when(F.col("hi"), F.col("_v"))).alias("up"),
+        F.max(F.when(~F.col("hi"), F.col("frac"))).alias("frac"))
+    q = F.col("lo") + F.col("frac") * (F.col("up") - F.col("lo"))
+    return (per_p.groupBy("_g", *keys)
+            .agg(F.sort_array(F.collect_list(F.struct("i", q.alias("q")))).alias("_qs"))
+            .select("_g", *keys, F.transform("_qs", lambda x: x["q"]).alias("_q")))
+
+
+def _describe(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min, interpolated quartiles and max per group."""
+    v = F.col(value).cast("double")
+    gkey = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("{}")
+    stats = df.groupBy(gkey.alias("_g"), *keys).agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    quants = exact_quantiles(df, keys, value).drop(*keys)
+    return stats.join(quants, "_g", "left").select(
+        *keys, "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
+        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max")
 
 
 def numeric_describe(tables: dict[str, DataFrame]) -> DataFrame:
@@ -254,18 +306,20 @@ def numeric_describe(tables: dict[str, DataFrame]) -> DataFrame:
     cells = frames[0]
     for f in frames[1:]:
         cells = cells.unionByName(f)
-    return cells.groupBy("table_name", "column_name").agg(*describe_aggs()).select(
-        *_describe_cols("table_name", "column_name"))
+    return _describe(cells, ["table_name", "column_name"], "value")
 
 
 def grouped_describe(df: DataFrame, by: str, column: str) -> DataFrame:
     """The eight statistics of ``column`` per value of ``by`` (NULL its own group)."""
-    return df.groupBy(by).agg(*describe_aggs(column)).select(*_describe_cols(by))
+    return _describe(df, [by], column)
 
 
 def null_subset_describe(df: DataFrame, null_col: str, column: str) -> DataFrame:
     """The eight statistics of ``column`` over rows where ``null_col`` is NULL."""
-    return df.where(F.col(null_col).isNull()).agg(*describe_aggs(column)).select(*_describe_cols())
+    subset = df.where(F.col(null_col).isNull())
+    one = subset.agg(F.count(F.col(column)).alias("_n0"))
+    return one.join(_describe(subset, [], column), how="left").select(
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "std", "min", "q25", "median", "q75", "max")
 
 
 def structural_null_profile(df: DataFrame, null_col: str, by_columns) -> DataFrame:
@@ -323,29 +377,36 @@ def birth_month_clusters(client: DataFrame) -> DataFrame:
 
 
 # previous posting in ledger order ------------------------------------------
-def with_previous_balance(postings: DataFrame) -> DataFrame:
+# Postings per window partition: (account, day, trans_id // CHUNK_IDS).
+CHUNK_IDS = 1 << 20
+
+
+def with_previous_balance(postings: DataFrame, chunk_ids: int = CHUNK_IDS) -> DataFrame:
     """Add ``prev_balance`` and ``has_prev``: the previous posting of the account in
-    (trans_date, trans_id) order, without a window over a whole account.
+    (trans_date, trans_id) order, without a window over a whole account or day.
 
-    Windows run per (account, day); the first posting of a day takes the last balance
-    of the account's previous posting day, found by a window over one row per day.
-    A hot account is thus split into one window partition per day.
+    Postings are cut into chunks (account, day, trans_id // chunk_ids); since posting ids
+    rise through the day, chunks follow ledger order. Windows run within a chunk; the
+    first posting of a chunk takes the last balance of the account's previous chunk,
+    found by a window over one summary row per chunk. A hot account is thus spread over
+    many small window partitions.
     """
-    day = Window.partitionBy("account_id", "trans_date").orderBy("trans_id")
-    rows = postings.withColumn("_rn", F.row_number().over(day)).withColumn(
-        "_lag", F.lag("balance").over(day))
-    days = postings.groupBy("account_id", "trans_date").agg(
-        F.max_by("balance", "trans_id").alias("_day_last"))
-    by_day = Window.partitionBy("account_id").orderBy("trans_date")
-    days = days.select("account_id", "trans_date",
-                       F.lag("_day_last").over(by_day).alias("_prev_day_last"),
-                       F.lag("trans_date").over(by_day).isNotNull().alias("_has_prev_day"))
-    joined = rows.join(days, ["account_id", "trans_date"], "left")
-    first_of_day = F.col("_rn") == 1
+    chunk = F.floor(F.col("trans_id") / chunk_ids).alias("_chunk")
+    keyed = postings.withColumn("_chunk", chunk)
+    in_chunk = Window.partitionBy("account_id", "trans_date", "_chunk").orderBy("trans_id")
+    rows = keyed.withColumn("_rn", F.row_number().over(in_chunk)).withColumn("_lag", F.lag("balance").over(in_chunk))
+    chunks = keyed.groupBy("account_id", "trans_date", "_chunk").agg(
+        F.max_by("balance", "trans_id").alias("_chunk_last"))
+    by_chunk = Window.partitionBy("account_id").orderBy("trans_date", "_chunk")
+    chunks = chunks.select("account_id", "trans_date", "_chunk",
+                           F.lag("_chunk_last").over(by_chunk).alias("_prev_chunk_last"),
+                           F.lag("trans_date").over(by_chunk).isNotNull().alias("_has_prev_chunk"))
+    joined = rows.join(chunks, ["account_id", "trans_date", "_chunk"], "left")
+    first_of_chunk = F.col("_rn") == 1
     return joined.select(
         *postings.columns,
-        F.when(first_of_day, F.col("_prev_day_last")).otherwise(F.col("_lag")).alias("prev_balance"),
-        F.when(first_of_day, F.col("_has_prev_day")).otherwise(F.lit(True)).alias("has_prev"))
+        F.when(first_of_chunk, F.col("_prev_chunk_last")).otherwise(F.col("_lag")).alias("prev_balance"),
+        F.when(first_of_chunk, F.col("_has_prev_chunk")).otherwise(F.lit(True)).alias("has_prev"))
 
 
 def infer_direction(postings: DataFrame, tol: float = 0.01) -> DataFrame:

@@ -67,3 +67,34 @@ def test_approx_profile_within_five_percent(spark):
         e = exact[(r.table_name, r.column_name)]
         assert (r.n_rows, r.n_null, r.position, r.data_type) == (e.n_rows, e.n_null, e.position, e.data_type)
         assert abs(r.n_distinct_approx - e.n_distinct) <= 0.05 * e.n_distinct
+
+
+def test_exact_quantiles_against_numpy(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    # Invented values: one group dominated by a single repeated value, one small group, one NULL group.
+    values = [("hot", 5.0)] * 3000 + [("hot", float(x)) for x in rng.integers(0, 1000, 500)]
+    values += [("small", 1.0), ("small", 2.0), ("small", 3.0), ("small", 10.0), (None, 4.0), ("one", 2.5)]
+    df = spark.createDataFrame(values, "g string, v double")
+    for parts in (1, 3, 16):
+        got = {r.g: r._q for r in profiling.exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75), parts).collect()}
+        for g in {"hot", "small", None, "one"}:
+            vals = np.array([v for k, v in values if k == g])
+            assert np.allclose(got[g], np.quantile(vals, [0.25, 0.5, 0.75])), (g, parts)
+
+
+def test_numeric_describe_against_pandas(spark):
+    got = {(r.table_name, r.column_name): r for r in profile.numeric_describe(spark, scale_dir("odd")).collect()}
+    for table in ["trans", "loan", "district"]:
+        pdf = pd.read_parquet(f"{scale_dir('odd')}/{table}.parquet")
+        for col in pdf.columns:
+            s = pd.to_numeric(pdf[col], errors="coerce") if pdf[col].dtype == object else pdf[col]
+            if (table, col) not in got:
+                continue
+            s = s.dropna().astype(float)
+            r = got[(table, col)]
+            assert r.n == len(s)
+            assert math.isclose(r.median, s.quantile(0.5), rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r.q25, s.quantile(0.25), rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r.q75, s.quantile(0.75), rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r.mean, s.mean(), rel_tol=1e-9)

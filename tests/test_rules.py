@@ -190,3 +190,14 @@ def test_delimited_raw_fallback(spark, tmp_path):
     from ledgerlens.sources.raw import read_raw
     rows = read_raw(spark, str(tmp_path), "district").collect()
     assert len(rows) == 1 and rows[0].A12 == "?" and rows[0].A10 == 50.5
+
+
+def test_previous_balance_across_chunks(spark):
+    from ledgerlens.operators import profiling
+    rows = [(1, 10, D(1998, 1, 1), 5), (2, 10, D(1998, 1, 1), 6), (7, 10, D(1998, 1, 1), 7),
+            (3, 10, D(1998, 1, 2), None), (9, 10, D(1998, 1, 2), 9), (4, 11, D(1998, 1, 1), 1)]
+    df = spark.createDataFrame(rows, "trans_id long, account_id long, trans_date date, balance int")
+    for chunk in (1, 2, 1 << 20):
+        got = {r.trans_id: (r.has_prev, r.prev_balance)
+               for r in profiling.with_previous_balance(df, chunk_ids=chunk).collect()}
+        assert got == {1: (False, None), 2: (True, 5), 7: (True, 6), 3: (True, 7), 9: (True, None), 4: (False, None)}
