@@ -39,8 +39,24 @@ PUBLISHED_ROW_COUNTS = {
 }
 
 
-def fingerprint(raw_dir: str, config: LedgerConfig = DEFAULT_CONFIG) -> str:
-    return hashlib.sha1(f"{raw_dir}|{config}".encode()).hexdigest()
+def input_signature(frames: dict[str, DataFrame]) -> str:
+    """A digest of every input file's path, size and modification time.
+
+    Read from the scan's ``_metadata`` column, so no data column is decoded; changed,
+    added or removed files change the digest. One job for all tables.
+    """
+    sigs = None
+    for name, df in sorted(frames.items()):
+        files = df.select(F.lit(name).alias("t"), "_metadata.file_path", "_metadata.file_size",
+                          "_metadata.file_modification_time").distinct()
+        sigs = files if sigs is None else sigs.unionByName(files)
+    h = F.xxhash64("t", "file_path", "file_size", "file_modification_time")
+    row = sigs.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
+    return f"{row['n']}:{row['s']}"
+
+
+def fingerprint(raw_dir: str, config: LedgerConfig = DEFAULT_CONFIG, signature: str = "") -> str:
+    return hashlib.sha1(f"{raw_dir}|{config}|{signature}".encode()).hexdigest()
 
 
 def output_dir(spark: SparkSession, raw_dir: str) -> str:
@@ -48,11 +64,15 @@ def output_dir(spark: SparkSession, raw_dir: str) -> str:
 
 
 def write_silver(spark: SparkSession, raw_dir: str, out_dir: str, resume: bool = False,
-                 config: LedgerConfig = DEFAULT_CONFIG) -> list[tuple[str, int]]:
-    """Clean the five model tables and write them; every missing input is named before writing."""
+                 config: LedgerConfig = DEFAULT_CONFIG) -> tuple[list[tuple[str, int]], str]:
+    """Clean the five model tables and write them; every missing input is named before writing.
+
+    Returns the (table_name, n_rows) report and the fingerprint of the inputs, which
+    marks every table written from them."""
     raw = load_raw(spark, raw_dir, MODEL_TABLES)
     model = LedgerModel(spark, raw, config)
-    return layers.write_layer(spark, model.silver_tables(), f"{out_dir}/silver", fingerprint(raw_dir, config), resume)
+    fp = fingerprint(raw_dir, config, input_signature(raw))
+    return layers.write_layer(spark, model.silver_tables(), f"{out_dir}/silver", fp, resume), fp
 
 
 def write_gold(spark: SparkSession, out_dir: str, fp: str, resume: bool = False,
@@ -80,7 +100,8 @@ def write_gold(spark: SparkSession, out_dir: str, fp: str, resume: bool = False,
 
 def build_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw tables to the five silver tables on storage; one (table_name, n_rows) row each."""
-    return layers.report_frame(spark, write_silver(spark, raw_dir, output_dir(spark, raw_dir)))
+    report, _ = write_silver(spark, raw_dir, output_dir(spark, raw_dir))
+    return layers.report_frame(spark, report)
 
 
 def build_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -90,8 +111,8 @@ def build_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
     are built first.
     """
     out = output_dir(spark, raw_dir)
-    write_silver(spark, raw_dir, out, resume=True)
-    return layers.report_frame(spark, write_gold(spark, out, fingerprint(raw_dir)))
+    _, fp = write_silver(spark, raw_dir, out, resume=True)
+    return layers.report_frame(spark, write_gold(spark, out, fp))
 
 
 def ledger_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -101,8 +122,8 @@ def ledger_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     are rewritten whole, so the result equals that of an uninterrupted run.
     """
     out = output_dir(spark, raw_dir)
-    write_silver(spark, raw_dir, out, resume=True)
-    write_gold(spark, out, fingerprint(raw_dir), resume=True)
+    _, fp = write_silver(spark, raw_dir, out, resume=True)
+    write_gold(spark, out, fp, resume=True)
     return reports.risk_segment_summary(layers.read_table(spark, f"{out}/gold", "dim_account"))
 
 

@@ -50,9 +50,10 @@ def test_build_gold_counts(spark):
 def test_refresh_resumes_after_stop(spark, tmp_path):
     folder = _copy_raw(tmp_path, ["district", "bank_account", "disp", "client", "trans"])
     out = build.output_dir(spark, folder)
-    fp = build.fingerprint(folder)
+    raw = load_raw(spark, folder, build.MODEL_TABLES)
+    fp = build.fingerprint(folder, signature=build.input_signature(raw))
     # A run that stopped after two silver tables.
-    model_tables = build.LedgerModel(spark, load_raw(spark, folder, build.MODEL_TABLES)).silver_tables()
+    model_tables = build.LedgerModel(spark, raw).silver_tables()
     layers.write_layer(spark, {k: model_tables[k] for k in ["silver_account", "silver_disp"]}, f"{out}/silver", fp)
     resumed = sorted(spark_rows(build.ledger_refresh(spark, folder)))
     uninterrupted = sorted(spark_rows(star.risk_segment_summary(spark, folder)))
@@ -91,3 +92,15 @@ def test_delimited_bad_value_fails(spark, tmp_path):
     path.write_text("account_id;district_id;frequency;date\n1;2;POPLATEK MESICNE;930101\nx;2;POPLATEK TYDNE;930101\n")
     with pytest.raises(Exception):
         scan_delimited(spark, str(path), RAW_SCHEMAS["bank_account"]).collect()
+
+
+def test_changed_input_is_rebuilt(spark, tmp_path):
+    folder = _copy_raw(tmp_path, ["district", "bank_account", "disp", "client", "trans"])
+    first = dict(spark_rows(build.build_gold(spark, folder)))
+    # A new delivery lands in the same place: the ledger file now holds its first 100 rows.
+    small = tmp_path / "trans_small"
+    read_raw(spark, folder, "trans").orderBy("trans_id").limit(100).coalesce(1).write.parquet(str(small))
+    shutil.copyfile(next(small.glob("*.parquet")), os.path.join(folder, "trans.parquet"))
+    build.ledger_refresh(spark, folder).collect()
+    gold_dir = f"{build.output_dir(spark, folder)}/gold"
+    assert layers.read_table(spark, gold_dir, "fact_transaction").count() < first["fact_transaction"]
