@@ -7,6 +7,8 @@ one-row result into a row per column.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -231,36 +233,41 @@ def share_of_total(trans: DataFrame, keys=("type", "operation")) -> DataFrame:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
-                    partitions: int | None = None) -> DataFrame:
-    """Exact percentiles of ``value`` per group of ``keys``, interpolated linearly at rank
-    p * (n - 1) of the sorted non-NULL values; one ``_q`` array per group, in ``probs`` order.
+def ranged_value_counts(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Distinct non-NULL values of ``value`` per group with their counts (``_g``, ``_v``,
+    ``_c``), range-partitioned over (group, value) and tagged with the partition (``_pid``).
 
-    No task ever holds a whole group. Distinct values are counted (combining map-side),
-    range-partitioned over (group, value) and checkpointed, so the partition boundaries
-    are fixed; each range partition's share of its group gives it a rank offset, and the
-    values at the wanted ranks are picked from running counts within each partition.
+    Counting combines map-side; the result is written to the shared folder once, so every
+    later use sees the same range partitions.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    gkey = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("{}")
     v = F.col(value).cast("double")
     counts = (df.where(v.isNotNull())
-              .groupBy(gkey.alias("_g"), *keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+              .groupBy(_group_key(keys), v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (counts.repartitionByRange(n_parts, "_g", "_v")
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    fixed = f"{shared_dir(spark)}/quantile_ranges/{uuid.uuid4().hex}"
+    (counts.repartitionByRange(n_parts, "_g", "_v").withColumn("_pid", F.spark_partition_id())
+     .write.parquet(fixed))
+    return spark.read.parquet(fixed)
+
+
+def quantiles_from_counts(tagged: DataFrame, probs=QUARTILES) -> DataFrame:
+    """Exact percentiles per group (``_g``) from ``ranged_value_counts``: one ``_q`` array in
+    ``probs`` order, interpolated linearly at rank p * (n - 1).
+
+    Each range partition's share of its group gives it a rank offset; the values at the
+    wanted ranks are then picked from running counts within each partition, so no task
+    ever holds a whole group.
+    """
     parts = tagged.groupBy("_g", "_pid").agg(F.sum("_c").alias("_pc"))
     in_group = Window.partitionBy("_g").orderBy("_pid")
     parts = (parts.withColumn("_offset", F.sum("_pc").over(in_group) - F.col("_pc"))
              .withColumn("_n", F.sum("_pc").over(Window.partitionBy("_g"))))
-    rank = [F.struct(F.lit(i).alias("i"), F.lit(False).alias("hi"),
-                     F.floor(F.lit(p) * (F.col("_n") - 1)).alias("r"),
-                     (F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))).alias("frac"))
-            for i, p in enumerate(probs)]
-    rank += [F.struct(F.lit(i).alias("i"), F.lit(True).alias("hi"),
-                      F.ceil(F.lit(p) * (F.col("_n") - 1)).alias("r"), F.lit(0.0).alias("frac"))
-             for i, p in enumerate(probs)]
+    pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+    rank = [F.struct(F.lit(i).alias("i"), F.lit(False).alias("hi"), F.floor(x).alias("r"),
+                     (x - F.floor(x)).alias("frac")) for i, x in enumerate(pos)]
+    rank += [F.struct(F.lit(i).alias("i"), F.lit(True).alias("hi"), F.ceil(x).alias("r"),
+                      F.lit(0.0).alias("frac")) for i, x in enumerate(pos)]
     targets = (parts.select("_g", "_n").distinct()
                .select("_g", F.explode(F.array(*rank)).alias("t")).select("_g", "t.*")
                .join(parts.select("_g", "_pid", "_offset", "_pc"), "_g")
@@ -270,25 +277,45 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
     picked = (ranked.join(targets, ["_g", "_pid"])
               .where((F.col("r") >= F.col("_offset") + F.col("_cum") - F.col("_c"))
                      & (F.col("r") < F.col("_offset") + F.col("_cum"))))
-    per_p = picked.groupBy("_g", *keys, "i").agg(
+    per_p = picked.groupBy("_g", "i").agg(
         F.max(F.when(~F.col("hi"), F.col("_v"))).alias("lo"), F.max(F.when(F.col("hi"), F.col("_v"))).alias("up"),
         F.max(F.when(~F.col("hi"), F.col("frac"))).alias("frac"))
     q = F.col("lo") + F.col("frac") * (F.col("up") - F.col("lo"))
-    return (per_p.groupBy("_g", *keys)
+    return (per_p.groupBy("_g")
             .agg(F.sort_array(F.collect_list(F.struct("i", q.alias("q")))).alias("_qs"))
-            .select("_g", *keys, F.transform("_qs", lambda x: x["q"]).alias("_q")))
+            .select("_g", F.transform("_qs", lambda x: x["q"]).alias("_q")))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
+                    partitions: int | None = None) -> DataFrame:
+    """Exact percentiles of ``value`` per group of ``keys`` (``_g``, the struct of the keys)."""
+    return quantiles_from_counts(ranged_value_counts(df, keys, value, partitions), probs)
+
+
+def _group_key(keys: list[str]):
+    """The grouping columns as one struct: structs compare equal field by field with
+    NULL equal to NULL, so a NULL group joins to itself."""
+    return F.struct(*[F.col(k) for k in keys] or [F.lit(0).alias("_")]).alias("_g")
 
 
 def _describe(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Count, mean, sample standard deviation, min, interpolated quartiles and max per group."""
-    v = F.col(value).cast("double")
-    gkey = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("{}")
-    stats = df.groupBy(gkey.alias("_g"), *keys).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    quants = exact_quantiles(df, keys, value).drop(*keys)
-    return stats.join(quants, "_g", "left").select(
-        *keys, "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
+    """Count, mean, sample standard deviation, min, interpolated quartiles and max per group.
+
+    The input is read once, into distinct values with counts; every statistic comes from
+    that table (the variance in two passes over it: the mean, then squared deviations).
+    """
+    tagged = ranged_value_counts(df, keys, value)
+    first = tagged.groupBy("_g").agg(
+        F.sum("_c").alias("n"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"))
+    spread = tagged.join(first.select("_g", "mean"), "_g").groupBy("_g").agg(
+        F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) * (F.col("_v") - F.col("mean"))).alias("ss"))
+    stats = first.join(spread, "_g").join(quantiles_from_counts(tagged), "_g", "left")
+    groups = df.select(_group_key(keys)).distinct()
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return groups.join(stats, "_g", "left").select(
+        *[F.col("_g")[k].alias(k) for k in keys], n.alias("n"), "mean",
+        F.when(n >= 2, F.sqrt(F.col("ss") / (n - 1))).alias("std"), "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max")
 
 
@@ -315,10 +342,12 @@ def grouped_describe(df: DataFrame, by: str, column: str) -> DataFrame:
 
 
 def null_subset_describe(df: DataFrame, null_col: str, column: str) -> DataFrame:
-    """The eight statistics of ``column`` over rows where ``null_col`` is NULL."""
-    subset = df.where(F.col(null_col).isNull())
-    one = subset.agg(F.count(F.col(column)).alias("_n0"))
-    return one.join(_describe(subset, [], column), how="left").select(
+    """The eight statistics of ``column`` over rows where ``null_col`` is NULL; one row,
+    with n = 0 and NULL statistics when there are none."""
+    one = df.sparkSession.range(1).select(F.struct(F.lit(0).alias("_")).alias("_g"))
+    stats = _describe(df.where(F.col(null_col).isNull()), [], column).withColumn(
+        "_g", F.struct(F.lit(0).alias("_")))
+    return one.join(stats, "_g", "left").select(
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "std", "min", "q25", "median", "q75", "max")
 
 

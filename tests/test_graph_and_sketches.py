@@ -77,7 +77,7 @@ def test_exact_quantiles_against_numpy(spark):
     values += [("small", 1.0), ("small", 2.0), ("small", 3.0), ("small", 10.0), (None, 4.0), ("one", 2.5)]
     df = spark.createDataFrame(values, "g string, v double")
     for parts in (1, 3, 16):
-        got = {r.g: r._q for r in profiling.exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75), parts).collect()}
+        got = {r._g.g: r._q for r in profiling.exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75), parts).collect()}
         for g in {"hot", "small", None, "one"}:
             vals = np.array([v for k, v in values if k == g])
             assert np.allclose(got[g], np.quantile(vals, [0.25, 0.5, 0.75])), (g, parts)
