@@ -7,7 +7,10 @@ from ledgerlens.plans import registry
 from tests.conftest import duck, same_rows, scale_dir, spark_rows
 
 SCALES = ["sf0.01", "odd"]
-CASES = [name for name in available() if name in registry.QUERIES]
+# Queries that return what another statement states.
+SAME_AS = {"ledger_refresh": "risk_segment_summary", "dim_district": "silver_district",
+           "closing_balance_stream": "closing_balance"}
+CASES = [name for name in available() if name in registry.QUERIES] + sorted(SAME_AS)
 
 
 @pytest.mark.parametrize("sf", SCALES)
@@ -15,6 +18,6 @@ CASES = [name for name in available() if name in registry.QUERIES]
 def test_matches_reference_sql(spark, name, sf):
     raw = scale_dir(sf)
     df = registry.QUERIES[name](spark, raw)
-    expected = duck(raw).execute(reference_sql(name)).fetchall()
+    expected = duck(raw).execute(reference_sql(SAME_AS.get(name, name))).fetchall()
     ok, msg = same_rows(spark_rows(df), expected)
     assert ok, f"{name}: {msg}"
