@@ -101,6 +101,11 @@ def birth_date(c) -> Column:
     return F.make_date((yy + 1900).cast("int"), month.cast("int"), dd.cast("int"))
 
 
+def decode_birth_number(c) -> Column:
+    """struct(gender, birth_date) from the birth number."""
+    return F.struct(birth_gender(c).alias("gender"), birth_date(c).alias("birth_date"))
+
+
 def signed_amount(direction, amount) -> Column:
     """Negative for debits; any other direction, unknown ones included, keeps its sign."""
     amount = _col(amount)
@@ -118,6 +123,15 @@ def months_between_calendar(start, end) -> Column:
     return (12 * (F.year(e) - F.year(s)) + F.month(e) - F.month(s)).cast("int")
 
 
+def calendar_diff(unit: str, start, end) -> Column:
+    """Calendar ``year`` or ``month`` boundaries crossed from start to end, ignoring days."""
+    if unit == "year":
+        return years_between(start, end)
+    if unit == "month":
+        return months_between_calendar(start, end)
+    raise ValueError("unit must be 'year' or 'month'")
+
+
 def age_band_code(age) -> Column:
     a = _col(age)
     return (F.when(a < 30, "UNDER_30").when(a < 45, "30_44").when(a < 60, "45_59")

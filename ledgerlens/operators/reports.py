@@ -445,21 +445,52 @@ def risk_segment_trend(monthly: DataFrame, config: LedgerConfig = DEFAULT_CONFIG
         F.coalesce(F.sum("t0"), F.lit(0)).cast(MONEY_SUM).alias("balance"))
 
 
-def star_slice(flows: DataFrame, owner_links: DataFrame, dim_client: DataFrame, dim_account: DataFrame,
-               dim_district: DataFrame, gender: str = "Female") -> DataFrame:
-    """Flows and distinct clients of one gender's accounts by year, region and risk segment.
+# Attributes a star slice can filter or group on, by the dimension that carries them.
+SLICE_ATTRIBUTES = {
+    "time": ("year", "month"),
+    "client": ("gender", "age_band_code", "age_1998"),
+    "account": ("risk_segment_code", "balance_tier_code", "risk_reason_code", "statement_frequency", "opened_year"),
+    "district": ("region", "district_name"),
+}
+
+
+def star_slice(days: DataFrame, owner_links: DataFrame, dim_client: DataFrame, dim_account: DataFrame,
+               dim_district: DataFrame, by=("year", "region", "risk_segment_code"),
+               client_filter=None, account_filter=None, district_filter=None) -> DataFrame:
+    """Postings, flows and distinct clients of the fact table, filtered on dimension
+    attributes and grouped by any of ``SLICE_ATTRIBUTES``.
 
-    ``flows`` are per-account, per-year posting aggregates (``ledger_days.period_flows``,
-    one count per posting, not per owner); ``owner_links`` has one row per fact row a posting becomes (account_id,
-    client_id, district_id). The star's joins run on these account-level rows.
+    ``days`` is the account-day summary; ``owner_links`` has one row per fact row a
+    posting becomes (account_id, client_id, district_id). Postings are rolled up per
+    account and time period first, so the star's joins run on account-level rows; only
+    the dimensions a slice filters or groups on are joined. The 77-row district table is
+    broadcast; it does not grow with the data.
     """
-    clients = dim_client.where(F.col("gender") == gender).select("client_id")
-    district = F.broadcast(dim_district.select("district_id", "region"))
-    rows = (flows.join(owner_links, "account_id")
-            .join(clients, "client_id", "left_semi")
-            .join(dim_account.select("account_id", "risk_segment_code"), "account_id")
-            .join(district, "district_id"))
-    return rows.groupBy(F.col("year").cast("int").alias("year"), "region", "risk_segment_code").agg(
+    by = list(by)
+    known = {a for attrs in SLICE_ATTRIBUTES.values() for a in attrs}
+    unknown = [b for b in by if b not in known]
+    if unknown:
+        raise ValueError(f"cannot group a star slice by {unknown}")
+    period = [p for p in SLICE_ATTRIBUTES["time"] if p in by]
+    rows = ledger_days.period_flows(days, *period).join(owner_links, "account_id")
+
+    def needs(dim, filt):
+        return filt is not None or any(b in SLICE_ATTRIBUTES[dim] for b in by)
+
+    if needs("client", client_filter):
+        clients = dim_client.where(client_filter) if client_filter is not None else dim_client
+        keep = [c for c in SLICE_ATTRIBUTES["client"] if c in by]
+        rows = rows.join(clients.select("client_id", *keep), "client_id")
+    if needs("account", account_filter):
+        accounts = dim_account.where(account_filter) if account_filter is not None else dim_account
+        keep = [c for c in SLICE_ATTRIBUTES["account"] if c in by]
+        rows = rows.join(accounts.select("account_id", *keep), "account_id")
+    if needs("district", district_filter):
+        districts = dim_district.where(district_filter) if district_filter is not None else dim_district
+        keep = [c for c in SLICE_ATTRIBUTES["district"] if c in by]
+        rows = rows.join(F.broadcast(districts.select("district_id", *keep)), "district_id")
+    keys = [F.col(b).cast("int").alias(b) if b in ("year", "month") else F.col(b) for b in by]
+    return rows.groupBy(*keys).agg(
         F.sum("n").alias("n_transactions"),
         F.sum("money_in").cast(MONEY_SUM).alias("money_in"),
         F.sum("money_out").cast(MONEY_SUM).alias("money_out"),

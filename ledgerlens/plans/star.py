@@ -6,6 +6,7 @@ Each job takes ``(spark, raw_dir)`` and returns a lazy DataFrame over the whole
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.functions import columns as C
@@ -205,12 +206,14 @@ def risk_segment_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.risk_segment_trend(m.fact_account_monthly, m.config)
 
 
-def star_slice(spark: SparkSession, raw_dir: str, gender: str = "Female") -> DataFrame:
-    """Flows and clients of female owners by year, region and risk segment."""
+def star_slice(spark: SparkSession, raw_dir: str, by=("year", "region", "risk_segment_code"),
+               gender: str = "Female") -> DataFrame:
+    """Flows and clients of one gender's accounts, by year, region and risk segment
+    (or any other slice attributes)."""
     m = _model(spark, raw_dir)
-    flows = ledger_days.period_flows(m.ledger_days, "year")
     links = gold.owner_accounts(m.silver_disp, m.silver_account)
-    return reports.star_slice(flows, links, m.dim_client, m.dim_account, m.dim_district, gender)
+    return reports.star_slice(m.ledger_days, links, m.dim_client, m.dim_account, m.dim_district, by,
+                              client_filter=F.col("gender") == gender)
 
 
 def star_integrity_checks(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -201,3 +201,22 @@ def test_previous_balance_across_chunks(spark):
         got = {r.trans_id: (r.has_prev, r.prev_balance)
                for r in profiling.with_previous_balance(df, chunk_ids=chunk).collect()}
         assert got == {1: (False, None), 2: (True, 5), 7: (True, 6), 3: (True, 7), 9: (True, None), 4: (False, None)}
+
+
+def test_snapshot_covers_exactly_the_grid(spark):
+    m = LedgerModel.from_raw_dir(spark, scale_dir("odd"))
+    cells = m.fact_account_monthly.select("account_id", "month_start")
+    grid = gold.account_month_grid(m.silver_account)
+    assert cells.exceptAll(grid).count() == 0 and grid.exceptAll(cells).count() == 0
+
+
+def test_star_slice_by_other_attributes(spark):
+    from ledgerlens.operators import reports
+    m = LedgerModel.from_raw_dir(spark, scale_dir("sf0.01"))
+    links = gold.owner_accounts(m.silver_disp, m.silver_account)
+    by_band = reports.star_slice(m.ledger_days, links, m.dim_client, m.dim_account, m.dim_district,
+                                 by=["age_band_code", "month"])
+    totals = by_band.agg(F.sum("n_transactions")).first()[0]
+    assert totals == m.fact_transaction.count()
+    with pytest.raises(ValueError):
+        reports.star_slice(m.ledger_days, links, m.dim_client, m.dim_account, m.dim_district, by=["nope"])
