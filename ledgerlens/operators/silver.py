@@ -57,9 +57,13 @@ def silver_client(client: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(trans: DataFrame) -> DataFrame:
+def first_deliveries(trans: DataFrame, columns=None) -> DataFrame:
     """One row per trans_id: its earliest-ingested copy, with ``first_ingested_at``.
 
+    ``columns`` limits the copy to the columns a job needs, so the others are never read
+    or shuffled; the earliest delivery decides, and copies with the same trans_id and
+    ingested_at are identical, so the choice does not depend on the columns kept.
+
     Copies of a posting normally agree in every column but ingested_at; when they do
     not, the earliest delivery wins (ties broken by the row's values), so the result
     never depends on file or partition order.
@@ -69,14 +73,18 @@ def first_deliveries(trans: DataFrame) -> DataFrame:
     would cost a sort of every map partition and save almost nothing. The aggregation
     then sorts each partition once.
     """
-    cols = [c for c in trans.columns if c not in ("trans_id", "ingested_at")]
+    cols = [c for c in (columns or trans.columns) if c not in ("trans_id", "ingested_at")]
     first = F.min(F.struct(F.col("ingested_at").alias("first_ingested_at"), *cols)).alias("r")
     return trans.repartition("trans_id").groupBy("trans_id").agg(first).select("trans_id", "r.*")
 
 
-def distinct_postings(trans: DataFrame) -> DataFrame:
+# Raw ledger columns the clean ledger is made of (the counterparty bank and account are not).
+SILVER_SOURCE_COLUMNS = ["account_id", "date", "type", "operation", "amount", "balance", "k_symbol"]
+
+
+def distinct_postings(trans: DataFrame, columns=None) -> DataFrame:
     """One row per trans_id of the raw ledger, without the ingestion time."""
-    return first_deliveries(trans).drop("first_ingested_at")
+    return first_deliveries(trans, columns).drop("first_ingested_at")
 
 
 def clean_postings(trans: DataFrame, config: LedgerConfig = DEFAULT_CONFIG, keep=()) -> DataFrame:
@@ -99,4 +107,4 @@ def clean_postings(trans: DataFrame, config: LedgerConfig = DEFAULT_CONFIG, keep
 
 def silver_trans(trans: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clean ledger: one row per posting, decoded, counterparty columns dropped."""
-    return clean_postings(distinct_postings(trans), config)
+    return clean_postings(distinct_postings(trans, SILVER_SOURCE_COLUMNS), config)

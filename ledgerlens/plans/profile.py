@@ -162,7 +162,8 @@ def birth_month_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _decoded_postings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return silver.distinct_postings(read_raw(spark, raw_dir, "trans")).withColumn(
+    columns = ["account_id", "date", "type", "amount", "balance"]
+    return silver.distinct_postings(read_raw(spark, raw_dir, "trans"), columns).withColumn(
         "trans_date", C.parse_yymmdd("date", DEFAULT_CONFIG))
 
 

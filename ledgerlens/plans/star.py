@@ -178,7 +178,8 @@ def product_penetration(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def counterparty_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How often postings name a counterparty bank and account."""
-    return reports.counterparty_coverage(silver.distinct_postings(_model(spark, raw_dir).raw["trans"]))
+    trans = _model(spark, raw_dir).raw["trans"]
+    return reports.counterparty_coverage(silver.distinct_postings(trans, ["bank", "account"]))
 
 
 def cross_sell_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -190,7 +191,8 @@ def cross_sell_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
 def outflow_by_counterparty_bank(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Where declining accounts send their money in the last four months, per bank."""
     m = _model(spark, raw_dir)
-    postings = silver.distinct_postings(m.raw["trans"]).withColumn("trans_date", C.parse_yymmdd("date", m.config))
+    postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "amount", "bank"])
+                .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
     return reports.outflow_by_counterparty_bank(m.dim_account, postings, m.config)
 
 

@@ -101,7 +101,7 @@ def ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir:
     """Append each posting once to the clean ledger at ``sink_dir``; returns the ledger."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        first = silver.first_deliveries(batch).persist()
+        first = silver.first_deliveries(batch, silver.SILVER_SOURCE_COLUMNS).persist()
         try:
             fresh = new_postings(spark, first, sink_dir, batch_id)
             _write_ranges(silver.clean_postings(fresh, config, keep=["first_ingested_at"]), sink_dir, batch_id)
@@ -135,8 +135,7 @@ def overdraft_alerts(spark: SparkSession, source_dir: str, sink_dir: str, checkp
     ledger_dir, alert_dir = f"{sink_dir}/ledger", f"{sink_dir}/alerts"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        first = silver.first_deliveries(batch).select(
-            "trans_id", "account_id", "date", "amount", "balance", "first_ingested_at").persist()
+        first = silver.first_deliveries(batch, ["account_id", "date", "amount", "balance"]).persist()
         try:
             _write_ranges(new_postings(spark, first, ledger_dir, batch_id), ledger_dir, batch_id)
         finally:
