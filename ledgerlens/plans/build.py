@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.operators import gold, reports
-from ledgerlens.plans.model import LedgerModel
+from ledgerlens.plans.model import GOLD_TABLES, SILVER_TABLES, LedgerModel
 from ledgerlens.schemas import MODEL_TABLES, RAW_TABLES
 from ledgerlens.sources import layers
 from ledgerlens.sources.raw import load_raw
 from ledgerlens.sources.workspace import job_dir
 
-SILVER_TABLES = ("silver_district", "silver_account", "silver_disp", "silver_client", "silver_trans")
-GOLD_TABLES = ("dim_date", "dim_district", "dim_client", "dim_account", "fact_transaction", "fact_account_monthly")
 
 # Row counts of the bank's full 1993-1998 delivery, as published with the dataset;
 # the load check compares each raw table with them.

@@ -13,18 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.operators import gold, ledger_days, silver
+from ledgerlens.sources import layers
 from ledgerlens.sources.raw import load_raw, read_raw
 
 
+SILVER_TABLES = ("silver_district", "silver_account", "silver_disp", "silver_client", "silver_trans")
+GOLD_TABLES = ("dim_date", "dim_district", "dim_client", "dim_account", "fact_transaction", "fact_account_monthly")
+
+
 class LedgerModel:
     """Silver and gold tables over one set of raw tables (or over given silver tables)."""
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame] | None = None,
-                 config: LedgerConfig = DEFAULT_CONFIG, silver_tables: dict[str, DataFrame] | None = None):
+                 config: LedgerConfig = DEFAULT_CONFIG, silver_tables: dict[str, DataFrame] | None = None,
+                 gold_tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw = raw if raw is not None else {}
         self.config = config
         self._silver = dict(silver_tables or {})
+        for name, df in (gold_tables or {}).items():
+            self.__dict__[name] = df  # a stored table takes the place of its definition
+
+    @classmethod
+    def from_storage(cls, spark: SparkSession, out_dir: str, config: LedgerConfig = DEFAULT_CONFIG) -> "LedgerModel":
+        """The model over tables a build wrote under ``out_dir`` (``silver/`` and ``gold/``):
+        reports then read the stored facts and dimensions instead of recomputing them."""
+        silver_tables = layers.scan_layer(spark, f"{out_dir}/silver", SILVER_TABLES)
+        gold_tables = layers.scan_layer(spark, f"{out_dir}/gold", GOLD_TABLES, required=False)
+        return cls(spark, config=config, silver_tables=silver_tables, gold_tables=gold_tables)
 
     @classmethod
     def from_raw_dir(cls, spark: SparkSession, raw_dir: str, tables=None,

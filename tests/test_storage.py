@@ -104,3 +104,12 @@ def test_changed_input_is_rebuilt(spark, tmp_path):
     build.ledger_refresh(spark, folder).collect()
     gold_dir = f"{build.output_dir(spark, folder)}/gold"
     assert layers.read_table(spark, gold_dir, "fact_transaction").count() < first["fact_transaction"]
+
+
+def test_reports_over_the_stored_star(spark):
+    build.build_gold(spark, scale_dir(SF))
+    stored = build.LedgerModel.from_storage(spark, build.output_dir(spark, scale_dir(SF)))
+    from ledgerlens.operators import reports
+    got = sorted(spark_rows(reports.risk_by_tier(stored.dim_account)))
+    assert got == sorted(spark_rows(star.risk_by_tier(spark, scale_dir(SF))))
+    assert stored.fact_account_monthly.count() == star.fact_account_monthly(spark, scale_dir(SF)).count()
