@@ -2,17 +2,22 @@
 
 Scale notes
 -----------
-* The ledger is the only large input. It is shuffled once, on trans_id, to remove
-  re-deliveries; everything after that works on pre-aggregated account-month rows.
-* ``fact_account_monthly`` aggregates postings per (account, month) *before* joining the
+* The ledger is the only large input. The snapshot and the risk model read it through
+  the account-day summary (:mod:`ledgerlens.operators.ledger_days`): one hash
+  aggregation on trans_id drops re-deliveries, one per (account, day) sums postings.
+* ``fact_account_monthly`` rolls the summary up per (account, month) *before* meeting the
   owner links, and multiplies the additive measures by the account's number of owner
   rows. This equals aggregating the fact table row by row (an account with two owners
   counts twice) without ever materialising the owner fan-out of the ledger.
 * A hot account (a clearing account may hold a third of all postings) only ever meets a
-  partial aggregate: its rows are combined map-side into at most one row per month and
+  partial aggregate: its rows are combined map-side into at most one row per day and
   task before any shuffle keyed on the account.
-* Windows partition by account over at most one row per month (72 for the calendar),
-  never over raw postings.
+* Windows partition by account over at most one row per active month, and the silent
+  months of the snapshot are generated after that shuffle; no window runs over raw
+  postings.
+* ``fact_transaction`` is the one place the ledger is joined row by row (it must list
+  each posting with its owner); a hot account there is split by adaptive execution's
+  skew-join handling, or the owner table is broadcast when its run-time size allows.
 """
 
 from __future__ import annotations
