@@ -84,14 +84,43 @@ def owner_accounts(silver_disp: DataFrame, silver_account: DataFrame) -> DataFra
         silver_account.select("account_id", "district_id"), "account_id", "inner")
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.001, fraction: float = 0.01, seed: int = 17) -> list:
+    """Keys holding more than ``share`` of the rows, estimated from a ``fraction`` sample of
+    the key column. At most 1 / ``share`` keys come back, so the list has a fixed bound.
+    The sample only decides how work is split; no result is computed from it."""
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    n = sample.count()
+    if n == 0:
+        return []
+    rows = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("k"))
+            .where(F.col("k") > share * n).orderBy(F.col("k").desc()).limit(int(1 / share)).collect())
+    return [r[key] for r in rows]
+
+
 def fact_transaction(silver_trans: DataFrame, silver_disp: DataFrame,
-                     silver_account: DataFrame) -> DataFrame:
+                     silver_account: DataFrame, hot_accounts=(), salts: int = 32) -> DataFrame:
     """Postings with their owner, the account's district and a signed amount.
 
     The two small sides are joined first, so the ledger takes part in one join only.
     Postings of accounts without an owner, or unknown accounts, drop out.
+
+    ``hot_accounts`` (see :func:`hot_keys`) are split across ``salts`` join keys: their
+    postings take a salt from their trans_id and their few owner rows are repeated once
+    per salt, so no join task receives a whole hot account.
     """
-    return silver_trans.join(owner_accounts(silver_disp, silver_account), "account_id", "inner").select(
+    owners = owner_accounts(silver_disp, silver_account)
+    if hot_accounts:
+        hot = F.broadcast(silver_trans.sparkSession.createDataFrame(
+            [(k, True) for k in hot_accounts], "account_id long, _hot boolean"))
+        silver_trans = silver_trans.join(hot, "account_id", "left").withColumn(
+            "_salt", F.when(F.col("_hot"), F.pmod(F.col("trans_id"), F.lit(salts))).otherwise(F.lit(0)).cast("bigint"))
+        owners = owners.join(hot, "account_id", "left").withColumn(
+            "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+                               .otherwise(F.array(F.lit(0).cast("bigint"))))).drop("_hot")
+        joined = silver_trans.drop("_hot").join(owners, ["account_id", "_salt"], "inner")
+    else:
+        joined = silver_trans.join(owners, "account_id", "inner")
+    return joined.select(
         "trans_id", "trans_date", "account_id", "client_id", "district_id", "direction",
         "operation", "purpose", "amount",
         C.signed_amount("direction", "amount").alias("signed_amount"),

@@ -99,7 +99,9 @@ class LedgerModel:
 
     @cached_property
     def fact_transaction(self) -> DataFrame:
-        return gold.fact_transaction(self.silver_trans, self.silver_disp, self.silver_account)
+        source = self.raw["trans"] if "silver_trans" not in self._silver else self.silver_trans
+        hot = gold.hot_keys(source, "account_id")
+        return gold.fact_transaction(self.silver_trans, self.silver_disp, self.silver_account, hot)
 
     @cached_property
     def fact_account_monthly(self) -> DataFrame:

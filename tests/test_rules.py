@@ -220,3 +220,12 @@ def test_star_slice_by_other_attributes(spark):
     assert totals == m.fact_transaction.count()
     with pytest.raises(ValueError):
         reports.star_slice(m.ledger_days, links, m.dim_client, m.dim_account, m.dim_district, by=["nope"])
+
+
+def test_salted_fact_equals_plain_join(spark):
+    m = LedgerModel.from_raw_dir(spark, scale_dir("odd"))
+    hot = gold.hot_keys(m.raw["trans"], "account_id", share=0.01, fraction=0.5)
+    assert hot, "the clearing account should be hot"
+    salted = gold.fact_transaction(m.silver_trans, m.silver_disp, m.silver_account, hot, salts=4)
+    plain = gold.fact_transaction(m.silver_trans, m.silver_disp, m.silver_account)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
