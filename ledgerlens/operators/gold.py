@@ -16,8 +16,7 @@ Scale notes
   months of the snapshot are generated after that shuffle; no window runs over raw
   postings.
 * ``fact_transaction`` is the one place the ledger is joined row by row (it must list
-  each posting with its owner); a hot account there is split by adaptive execution's
-  skew-join handling, or the owner table is broadcast when its run-time size allows.
+  each posting with its owner); hot accounts there are salted across several join keys.
 """
 
 from __future__ import annotations
