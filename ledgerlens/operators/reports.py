@@ -537,3 +537,29 @@ def star_integrity_checks(silver_trans: DataFrame, silver_disp: DataFrame, silve
         F.struct(F.lit(n).alias("check_name"), v.cast("bigint").alias("violations")) for n, v in checks
     ])).alias("c")).select("c.*")
     return rows.select("check_name", (F.col("violations") == 0).alias("passed"), "violations")
+
+
+def standing_order_coverage(postings: DataFrame, standing_order: DataFrame) -> DataFrame:
+    """How much of the money leaving by transfer follows a standing order, per receiving bank.
+
+    ``postings`` are distinct raw postings. A transfer out ('PREVOD NA UCET') is covered when
+    its account has a standing order to the same destination: the same bank (both trimmed
+    of spaces) and counterparty account; amounts of such payments vary from month to month.
+    Orders are reduced to distinct destinations first, so a repeated order never counts a
+    transfer twice.
+    """
+    bank = F.nullif(C.trim_spaces("bank"), F.lit(""))
+    transfers = postings.where(F.col("operation") == "PREVOD NA UCET").select(
+        "account_id", bank.alias("bank"), F.col("account").alias("account_to"), "amount")
+    orders = standing_order.select(
+        "account_id", F.nullif(C.trim_spaces("bank_to"), F.lit("")).alias("bank"), "account_to",
+        F.lit(True).alias("covered")).distinct()
+    flagged = transfers.join(orders, ["account_id", "bank", "account_to"], "left")
+    is_covered = F.col("covered").isNotNull()
+    per_bank = flagged.groupBy("bank").agg(
+        F.count(F.lit(1)).alias("n_transfers"), F.count_if(is_covered).alias("n_covered"),
+        F.sum("amount").cast(MONEY_SUM).alias("amount_out"),
+        F.coalesce(F.sum(F.when(is_covered, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("amount_covered"))
+    return per_bank.select("bank", "n_transfers", "n_covered", C.pct("n_covered", "n_transfers").alias("pct_covered"),
+                           "amount_out", "amount_covered",
+                           C.pct("amount_covered", "amount_out").alias("pct_amount_covered"))

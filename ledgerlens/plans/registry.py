@@ -86,4 +86,5 @@ QUERIES = {
     "star_integrity_checks": star.star_integrity_checks,
     "dim_date": star.dim_date,
     "dim_district": star.dim_district,
+    "standing_order_coverage": star.standing_order_coverage,
 }

@@ -223,3 +223,10 @@ def star_integrity_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _model(spark, raw_dir)
     return reports.star_integrity_checks(m.silver_trans, m.silver_disp, m.silver_account,
                                          m.dim_account, m.fact_account_monthly)
+
+
+def standing_order_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of transfers out, and of their money, that follow a standing order, per bank."""
+    m = _model(spark, raw_dir)
+    postings = silver.distinct_postings(m.raw["trans"], ["account_id", "operation", "amount", "bank", "account"])
+    return reports.standing_order_coverage(postings, m.raw["standing_order"])
