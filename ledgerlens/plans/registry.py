@@ -87,4 +87,5 @@ QUERIES = {
     "dim_date": star.dim_date,
     "dim_district": star.dim_district,
     "standing_order_coverage": star.standing_order_coverage,
+    "age_band_flows": star.age_band_flows,
 }

@@ -230,3 +230,11 @@ def standing_order_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _model(spark, raw_dir)
     postings = silver.distinct_postings(m.raw["trans"], ["account_id", "operation", "amount", "bank", "account"])
     return reports.standing_order_coverage(postings, m.raw["standing_order"])
+
+
+def age_band_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Postings, flows and distinct owners by owner age band and region, all owners."""
+    m = _model(spark, raw_dir)
+    links = gold.owner_accounts(m.silver_disp, m.silver_account)
+    return reports.star_slice(m.ledger_days, links, m.dim_client, m.dim_account, m.dim_district,
+                              by=("age_band_code", "region"))
