@@ -563,3 +563,29 @@ def standing_order_coverage(postings: DataFrame, standing_order: DataFrame) -> D
     return per_bank.select("bank", "n_transfers", "n_covered", C.pct("n_covered", "n_transfers").alias("pct_covered"),
                            "amount_out", "amount_covered",
                            C.pct("amount_covered", "amount_out").alias("pct_amount_covered"))
+
+
+def standing_order_lapse(postings: DataFrame, standing_order: DataFrame,
+                         config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Standing-order destinations an account paid in the year before its last three months
+    but not in those months: payments moved elsewhere, an early sign of leaving.
+
+    ``postings`` are distinct raw postings with a decoded ``trans_date``. Destinations are
+    (bank trimmed of spaces, counterparty account) of the account's orders; transfers out
+    are matched to them by account and destination.
+    """
+    recent_start = F.add_months(F.lit(config.as_of_month), -(config.declining_months - 1))
+    before_start = F.add_months(recent_start, -12)
+    d = F.col("trans_date")
+    transfers = postings.where((F.col("operation") == "PREVOD NA UCET") & (d >= before_start)
+                               & (d <= F.lit(config.as_of))).select(
+        "account_id", F.nullif(C.trim_spaces("bank"), F.lit("")).alias("bank"),
+        F.col("account").alias("account_to"), "trans_date")
+    orders = standing_order.select(
+        "account_id", F.nullif(C.trim_spaces("bank_to"), F.lit("")).alias("bank"), "account_to").distinct()
+    per_destination = transfers.join(orders, ["account_id", "bank", "account_to"]).groupBy(
+        "account_id", "bank", "account_to").agg(
+        F.count_if(d < recent_start).alias("n_before"), F.count_if(d >= recent_start).alias("n_recent"),
+        F.max(d).alias("last_transfer_date"))
+    return per_destination.where((F.col("n_before") > 0) & (F.col("n_recent") == 0)).select(
+        "account_id", "bank", "account_to", "n_before", "last_transfer_date")

@@ -88,4 +88,5 @@ QUERIES = {
     "dim_district": star.dim_district,
     "standing_order_coverage": star.standing_order_coverage,
     "age_band_flows": star.age_band_flows,
+    "standing_order_lapse": star.standing_order_lapse,
 }

@@ -238,3 +238,11 @@ def age_band_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
     links = gold.owner_accounts(m.silver_disp, m.silver_account)
     return reports.star_slice(m.ledger_days, links, m.dim_client, m.dim_account, m.dim_district,
                               by=("age_band_code", "region"))
+
+
+def standing_order_lapse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Standing-order destinations paid in the prior year but not in the last three months."""
+    m = _model(spark, raw_dir)
+    postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "bank", "account"])
+                .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
+    return reports.standing_order_lapse(postings, m.raw["standing_order"], m.config)
