@@ -204,6 +204,22 @@ def low_cardinality_scan(tables: dict[str, DataFrame], max_distinct: int = 12) -
     return out
 
 
+def crosstab(df: DataFrame, row: str, col: str, values: dict, null_label: str = "rong",
+             other_label: str | None = "other") -> DataFrame:
+    """Rows per value of ``row`` (NULL its own row) by value of ``col``, 0 where none.
+
+    ``values`` maps each counted value of ``col`` to its output column; NULLs of ``col``
+    go to ``null_label`` and any other value to ``other_label``. One aggregation with a
+    conditional count per column, so no separate pass collects the column's values.
+    """
+    c = F.col(col)
+    aggs = [F.count_if(c == v).alias(name) for v, name in values.items()]
+    aggs.append(F.count_if(c.isNull()).alias(null_label))
+    if other_label:
+        aggs.append(F.count_if(c.isNotNull() & ~c.isin(*values)).alias(other_label))
+    return df.groupBy(row).agg(*aggs)
+
+
 # Raw operation codes and the crosstab column that counts each.
 CROSSTAB_OPERATIONS = {
     "VKLAD": "vklad",
@@ -216,11 +232,7 @@ CROSSTAB_OPERATIONS = {
 
 def type_operation_crosstab(trans: DataFrame) -> DataFrame:
     """Rows per raw type by operation; NULL operations under 'rong', others under 'other'."""
-    op = F.col("operation")
-    aggs = [F.count_if(op == code).alias(name) for code, name in CROSSTAB_OPERATIONS.items()]
-    aggs.append(F.count_if(op.isNull()).alias("rong"))
-    aggs.append(F.count_if(op.isNotNull() & ~op.isin(*CROSSTAB_OPERATIONS)).alias("other"))
-    return trans.groupBy("type").agg(*aggs)
+    return crosstab(trans, "type", "operation", CROSSTAB_OPERATIONS)
 
 
 def share_of_total(trans: DataFrame, keys=("type", "operation")) -> DataFrame:

@@ -30,10 +30,16 @@ def header_line(spark: SparkSession, path: str) -> str:
     return first[0][0]
 
 
-def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str | None = None) -> DataFrame:
-    """Read delimited text with a header using ``schema``; the header must name its columns."""
+def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   sep: str | None = None) -> DataFrame:
+    """Read delimited text with a header using ``schema`` (the header must name its columns).
+
+    Without a schema the types are inferred, for profiling a delivery whose types are
+    themselves in question; pipelines always pass the declared schema.
+    """
     sep = sep or detect_separator(header_line(spark, path))
-    return (spark.read.schema(schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
+    return (reader
             .option("header", True).option("sep", sep)
             .option("enforceSchema", False).option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -113,3 +113,11 @@ def test_reports_over_the_stored_star(spark):
     got = sorted(spark_rows(reports.risk_by_tier(stored.dim_account)))
     assert got == sorted(spark_rows(star.risk_by_tier(spark, scale_dir(SF))))
     assert stored.fact_account_monthly.count() == star.fact_account_monthly(spark, scale_dir(SF)).count()
+
+
+def test_delimited_types_inferred_without_schema(spark, tmp_path):
+    # A made-up two-row delivery.
+    path = tmp_path / "loans.tsv"
+    path.write_text("loan_id\tamount\tstatus\n1\t10.5\tA\n2\t20\tB\n")
+    df = scan_delimited(spark, str(path))
+    assert dict(df.dtypes) == {"loan_id": "int", "amount": "double", "status": "string"}
