@@ -589,3 +589,26 @@ def standing_order_lapse(postings: DataFrame, standing_order: DataFrame,
         F.max(d).alias("last_transfer_date"))
     return per_destination.where((F.col("n_before") > 0) & (F.col("n_recent") == 0)).select(
         "account_id", "bank", "account_to", "n_before", "last_transfer_date")
+
+
+def counterparty_bank_shift(postings: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Money sent by transfer to each receiving bank in the as-of year and the year before,
+    each bank's share of that year's transfers, and the change in share (percentage points).
+
+    ``postings`` are distinct raw postings with a decoded ``trans_date``; banks are trimmed of
+    spaces, blank as NULL. One aggregation per bank, then a window over the banks.
+    """
+    year = F.year("trans_date")
+    current, prior = config.as_of.year, config.as_of.year - 1
+    out = postings.where((F.col("operation") == "PREVOD NA UCET") & year.isin(prior, current)
+                         & (F.col("trans_date") <= F.lit(config.as_of)))
+    per_bank = out.groupBy(F.nullif(C.trim_spaces("bank"), F.lit("")).alias("bank")).agg(
+        F.coalesce(F.sum(F.when(year == prior, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("amount_prior"),
+        F.coalesce(F.sum(F.when(year == current, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("amount_current"),
+        F.count_distinct(F.when(year == current, F.col("account_id"))).alias("n_accounts_current"))
+    everything = Window.partitionBy()
+    share_prior = C.pct("amount_prior", F.sum("amount_prior").over(everything))
+    share_current = C.pct("amount_current", F.sum("amount_current").over(everything))
+    return per_bank.select("bank", "amount_prior", "amount_current", "n_accounts_current",
+                           share_prior.alias("share_prior_pct"), share_current.alias("share_current_pct"),
+                           (share_current - share_prior).alias("share_change_pp"))

@@ -89,4 +89,5 @@ QUERIES = {
     "standing_order_coverage": star.standing_order_coverage,
     "age_band_flows": star.age_band_flows,
     "standing_order_lapse": star.standing_order_lapse,
+    "counterparty_bank_shift": star.counterparty_bank_shift,
 }

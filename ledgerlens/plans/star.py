@@ -246,3 +246,11 @@ def standing_order_lapse(spark: SparkSession, raw_dir: str) -> DataFrame:
     postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "bank", "account"])
                 .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
     return reports.standing_order_lapse(postings, m.raw["standing_order"], m.config)
+
+
+def counterparty_bank_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Transfers out per receiving bank in the as-of year against the year before."""
+    m = _model(spark, raw_dir)
+    postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "amount", "bank"])
+                .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
+    return reports.counterparty_bank_shift(postings, m.config)
