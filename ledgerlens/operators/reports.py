@@ -612,3 +612,29 @@ def counterparty_bank_shift(postings: DataFrame, config: LedgerConfig = DEFAULT_
     return per_bank.select("bank", "amount_prior", "amount_current", "n_accounts_current",
                            share_prior.alias("share_prior_pct"), share_current.alias("share_current_pct"),
                            (share_current - share_prior).alias("share_change_pp"))
+
+
+def account_bank_shift(postings: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Accounts whose main receiving bank (most money sent by transfer) differs between the
+    year before the as-of year and the as-of year; ties go to the smaller bank code.
+
+    Amounts are summed per (account, bank, year) first, combining map-side, so a hot
+    account reaches the next step as a handful of rows.
+    """
+    year = F.year("trans_date")
+    current, prior = config.as_of.year, config.as_of.year - 1
+    bank = F.nullif(C.trim_spaces("bank"), F.lit(""))
+    out = postings.where((F.col("operation") == "PREVOD NA UCET") & year.isin(prior, current)
+                         & (F.col("trans_date") <= F.lit(config.as_of)) & bank.isNotNull())
+    per_bank = out.groupBy("account_id", year.alias("year"), bank.alias("bank")).agg(
+        F.sum("amount").alias("amount"))
+    per_year = per_bank.groupBy("account_id", "year").agg(
+        F.min_by("bank", F.struct((-F.col("amount")).alias("neg"), F.col("bank"))).alias("main_bank"),
+        F.max("amount").cast(MONEY_SUM).alias("main_amount"))
+    pivot = per_year.groupBy("account_id").agg(
+        F.max(F.when(F.col("year") == prior, F.col("main_bank"))).alias("main_bank_prior"),
+        F.max(F.when(F.col("year") == prior, F.col("main_amount"))).alias("main_amount_prior"),
+        F.max(F.when(F.col("year") == current, F.col("main_bank"))).alias("main_bank_current"),
+        F.max(F.when(F.col("year") == current, F.col("main_amount"))).alias("main_amount_current"))
+    return pivot.where(F.col("main_bank_prior").isNotNull() & F.col("main_bank_current").isNotNull()
+                       & (F.col("main_bank_prior") != F.col("main_bank_current")))

@@ -90,4 +90,5 @@ QUERIES = {
     "age_band_flows": star.age_band_flows,
     "standing_order_lapse": star.standing_order_lapse,
     "counterparty_bank_shift": star.counterparty_bank_shift,
+    "account_bank_shift": star.account_bank_shift,
 }

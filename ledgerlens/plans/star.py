@@ -254,3 +254,11 @@ def counterparty_bank_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
     postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "amount", "bank"])
                 .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
     return reports.counterparty_bank_shift(postings, m.config)
+
+
+def account_bank_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accounts whose main receiving bank changed between the year before and the as-of year."""
+    m = _model(spark, raw_dir)
+    postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "amount", "bank"])
+                .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
+    return reports.account_bank_shift(postings, m.config)
