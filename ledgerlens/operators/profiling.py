@@ -239,7 +239,8 @@ def share_of_total(trans: DataFrame, keys=("type", "operation")) -> DataFrame:
     """Count and percentage (2 places, half away from zero) of rows per key combination."""
     per = trans.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
     total = F.sum("n_rows").over(Window.partitionBy())
-    return per.select(*keys, "n_rows", C.round_half_away(C.exact_pct("n_rows", total), 2).alias("pct"))
+    return (per.select(*keys, "n_rows", C.round_half_away(C.exact_pct("n_rows", total), 2).alias("pct"))
+            .orderBy(F.col("n_rows").desc(), *[F.col(k).asc_nulls_last() for k in keys]))
 
 
 QUARTILES = (0.25, 0.5, 0.75)

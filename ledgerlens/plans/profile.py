@@ -55,9 +55,10 @@ def loan_status_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Value frequencies of owner type, statement frequency and raw purpose code."""
-    return _union([P.value_counts(read_raw(spark, raw_dir, "disp"), "type", "disp"),
-                   P.value_counts(read_raw(spark, raw_dir, "bank_account"), "frequency", "bank_account"),
-                   P.value_counts(read_raw(spark, raw_dir, "trans"), "k_symbol", "trans")])
+    counts = _union([P.value_counts(read_raw(spark, raw_dir, "disp"), "type", "disp"),
+                     P.value_counts(read_raw(spark, raw_dir, "bank_account"), "frequency", "bank_account"),
+                     P.value_counts(read_raw(spark, raw_dir, "trans"), "k_symbol", "trans")])
+    return counts.orderBy("table_name", F.col("n_rows").desc(), F.col("value").asc_nulls_last())
 
 
 def key_multiplicity(spark: SparkSession, raw_dir: str) -> DataFrame:
