@@ -121,3 +121,23 @@ def test_delimited_types_inferred_without_schema(spark, tmp_path):
     path.write_text("loan_id\tamount\tstatus\n1\t10.5\tA\n2\t20\tB\n")
     df = scan_delimited(spark, str(path))
     assert dict(df.dtypes) == {"loan_id": "int", "amount": "double", "status": "string"}
+
+
+def test_sql_over_raw_runs_each_statement(spark):
+    from ledgerlens.plans import adhoc
+    results = adhoc.run_statements(spark, scale_dir(SF), [
+        "SELECT COUNT(*) AS n FROM bronze_trans",
+        "SELECT type, COUNT(*) AS n FROM bronze_disp GROUP BY type"])
+    assert results[0].first().n == read_raw(spark, scale_dir(SF), "trans").count()
+    assert {r.type for r in results[1].collect()} <= {"OWNER", "DISPONENT"}
+    last = adhoc.sql_over_raw(spark, scale_dir(SF), ["SELECT 1 AS one", "SELECT COUNT(*) AS n FROM bronze_loan"])
+    assert last.columns == ["n"]
+
+
+def test_build_silver_fails_before_writing_when_inputs_are_missing(spark, tmp_path):
+    folder = _copy_raw(tmp_path, ["district", "client", "trans"])
+    with pytest.raises(MissingTablesError) as err:
+        build.build_silver(spark, folder)
+    assert err.value.missing == ["bank_account", "disp"]
+    out = f"{build.output_dir(spark, folder)}/silver"
+    assert layers.scan_layer(spark, out, build.SILVER_TABLES, required=False) == {}
