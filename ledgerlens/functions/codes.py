@@ -75,6 +75,3 @@ RISK_REASONS = [
     ("STOPPED", "2. Ngừng giao dịch"),
 ]
 
-
-def label_of(pairs, code):
-    return dict(pairs)[code]

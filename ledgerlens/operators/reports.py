@@ -25,17 +25,6 @@ def _balance_sum(cond=None):
     return F.coalesce(F.sum(b), F.lit(0)).cast(MONEY_SUM)
 
 
-def _codes_frame(spark, pairs, code_col: str, label_col: str | None = None, rank_col: str | None = None):
-    rows = [(i + 1, code, label) for i, (code, label) in enumerate(pairs)]
-    df = spark.createDataFrame(rows, f"rank int, {code_col} string, label string")
-    cols = [F.col(code_col)]
-    if label_col:
-        cols.append(F.col("label").alias(label_col))
-    if rank_col:
-        cols.append(F.col("rank").alias(rank_col))
-    return df.select(*cols)
-
-
 def risk_segment_summary(dim_account: DataFrame) -> DataFrame:
     """Accounts and balance per churn-risk segment, with shares and an at-risk flag."""
     per_segment = dim_account.groupBy("risk_segment", "risk_segment_code").agg(

@@ -229,3 +229,17 @@ def test_salted_fact_equals_plain_join(spark):
     salted = gold.fact_transaction(m.silver_trans, m.silver_disp, m.silver_account, hot, salts=4)
     plain = gold.fact_transaction(m.silver_trans, m.silver_disp, m.silver_account)
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_public_column_functions(spark):
+    from ledgerlens.functions import columns as C
+    nbsp = " "
+    df = spark.createDataFrame([(f"{nbsp}UROK ", 706213, D(1998, 1, 20), D(1998, 3, 1))],
+                               "k string, b long, s date, e date")
+    r = df.select(C.decode_purpose("k").alias("p"), C.decode_birth_number("b").alias("bn"),
+                  C.calendar_diff("month", "s", "e").alias("m"), C.calendar_diff("year", "s", "e").alias("y")).first()
+    assert r.p == "Interest credited"
+    assert (r.bn.gender, r.bn.birth_date) == ("Female", D(1970, 12, 13))
+    assert (r.m, r.y) == (2, 0)
+    with pytest.raises(ValueError):
+        C.calendar_diff("day", "s", "e")
