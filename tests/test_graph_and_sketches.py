@@ -40,6 +40,13 @@ def test_chains_and_repeats(spark):
     assert got == {1: (10, 3, 3), 2: (10, 3, 3), 3: (10, 3, 3), 9: (90, 1, 1)}
 
 
+def test_chain_of_a_thousand_accounts_is_one_group(spark):
+    # Client i shares account i with client i + 1.
+    rows = [(2 * i + j, i + j, i, "OWNER") for i in range(1000) for j in (0, 1)]
+    got = graph.shared_account_groups(spark.createDataFrame(rows, RAW_SCHEMAS["disp"])).collect()
+    assert len(got) == 1001 and {(r.group_id, r.n_accounts, r.n_clients) for r in got} == {(0, 1000, 1001)}
+
+
 def test_groups_match_union_find(spark):
     disp = pd.read_parquet(f"{scale_dir('odd')}/disp.parquet")
     got = {r.client_id: (r.group_id, r.n_accounts, r.n_clients)

@@ -21,7 +21,7 @@ def _copy_raw(tmp_path, names):
     folder.mkdir()
     for n in names:
         src = os.path.join(scale_dir(SF), f"{n}.parquet")
-        shutil.copy(src, folder / f"{n}.parquet")
+        shutil.copyfile(src, folder / f"{n}.parquet")
     return str(folder)
 
 
