@@ -177,7 +177,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
         return pa.table({"part": rows["part"], "keys": pa.array([k[_within(k, again)].tobytes() for k in keys], pa.binary())})
 
     suffixes = parts.numbers().mapInArrow(retain, "shard int, part int, keys binary, n binary")
-    suffixes = stored(suffixes.groupBy("shard").applyInArrow(recurring, "part int, keys binary"), "passage-suffixes")
+    suffixes = stored(suffixes.repartition(shards, "shard").groupBy("shard").applyInArrow(recurring, "part int, keys binary"), "passage-suffixes")
 
     def extend(key: tuple, rows: pa.Table) -> pa.Table:
         part, prefixes = key[0].as_py(), np.sort(np.concatenate(_unpacked(rows, "keys", "<u8")))
@@ -199,8 +199,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
                 out[name].append(v.tobytes())
         return pa.table({"part": rows["part"], **{k: pa.array(v, pa.binary()) for k, v in out.items()}})
 
-    windows = suffixes.groupBy("part").applyInArrow(extend, "shard int, part int, keys binary, ids binary, places binary, n binary")
-    windows = stored(windows.groupBy("shard").applyInArrow(compare, "part int, keys binary, ids binary, places binary"), "passage-windows")
+    windows = parts.spread(suffixes).groupBy("part").applyInArrow(extend, "shard int, part int, keys binary, ids binary, places binary, n binary")
+    windows = stored(windows.repartition(shards, "shard").groupBy("shard").applyInArrow(compare, "part int, keys binary, ids binary, places binary"), "passage-windows")
 
     def join(key: tuple, rows: pa.Table) -> pa.Table:
         keys, ids, places = (np.concatenate(_unpacked(rows, c, k)) for c, k in (("keys", "<u8"), ("ids", "<i8"), ("places", "<i8")))
@@ -224,7 +224,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
         return pa.table({"id": pa.array(out["id"], pa.int64()), "passages": pa.array(out["passages"], kind), "later": pa.array(out["later"], kind)})
 
     ranges = "array<struct<start: long, end: long>>"
-    return (windows.groupBy("part").applyInArrow(join, f"id long, passages {ranges}, later {ranges}")
+    return (parts.spread(windows).groupBy("part").applyInArrow(join, f"id long, passages {ranges}, later {ranges}")
             .withColumnRenamed("id", id_col))
 
 

@@ -116,7 +116,7 @@ def fingerprint_links(nodes: DataFrame, max_bits: int) -> DataFrame:
         a, b = spanning_stars(len(names), place[a], place[b])
         return pd.DataFrame({"left": names[b], "right": names[a]})
 
-    return variants.groupBy("shard").applyInPandas(link, f"left {kind}, right {kind}")
+    return variants.repartition(n_shards, "shard").groupBy("shard").applyInPandas(link, f"left {kind}, right {kind}")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",

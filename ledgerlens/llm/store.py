@@ -48,6 +48,11 @@ class Parts:
         n = len(self.paths)
         return self.spark.range(0, n, 1, max(1, n)).select(F.col("id").cast("int").alias("part"))
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """``rows`` by their ``part``, over as many tasks as there are parts: what a task reads of a
+        part is large even where the rows that ask for it are few."""
+        return rows.repartition(max(1, len(self.paths)), "part")
+
     def located(self, *columns: str) -> DataFrame:
         """These columns of every row, and the part that holds it."""
         names = self.spark.createDataFrame(list(enumerate(self.paths)), "part int, path string")

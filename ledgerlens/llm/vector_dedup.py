@@ -116,7 +116,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     tiles = (placed.withColumn("with", F.explode(F.sequence(at(least), at(last))))
              .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")).drop("with"))
     kind = known.schema["id"].dataType.simpleString()
-    found = stored(tiles.groupBy("low", "high").applyInPandas(
+    found = stored(tiles.repartition(sum(j - i + 1 for i, j in enumerate(last)), "low", "high").groupBy("low", "high").applyInPandas(
         lambda rows: compare_tile(rows, axes, threshold), f"node {kind}, links long, other {kind}"), "vector-links")
     groups = components(found, "node", "other")
     per_node = (nodes.select("k1", "k2", "node", "copies")

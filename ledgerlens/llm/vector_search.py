@@ -121,8 +121,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     spread = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
     own = lambda n, name: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int").alias(name)
     kind = known.schema["id"].dataType.simpleString()
-    found = (known.select("id", "vector", own(blocks, "block"), spread(groups, "group")).groupBy("block", "group")
-             .cogroup(asking.select("id", "vector", spread(blocks, "block"), own(groups, "group")).groupBy("block", "group"))
+    found = (known.select("id", "vector", own(blocks, "block"), spread(groups, "group")).repartition(blocks * groups, "block", "group").groupBy("block", "group")
+             .cogroup(asking.select("id", "vector", spread(blocks, "block"), own(groups, "group")).repartition(blocks * groups, "block", "group").groupBy("block", "group"))
              .applyInPandas(lambda a, b: search_block(a, b, rotation, k, 1 / blocks, recall),
                             f"query_id {kind}, id {kind}, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
