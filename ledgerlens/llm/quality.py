@@ -155,7 +155,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
 
     counted = parts.located("id").join(good.where(~held_out), "id")
     every = parts.numbers().select("part", F.lit(None).cast(kind).alias("id"))
-    asked = stored(counted.select("part", "id").unionByName(every).groupBy("part")
+    asked = stored(parts.spread(counted.select("part", "id").unionByName(every)).groupBy("part")
                    .applyInPandas(count, "part int, gram long, n long"), "quality-grams")
     counts = stored(asked.groupBy("gram").agg(F.sum("n").alias("n")), "quality-counts")
 
@@ -165,7 +165,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
 
     told = asked.select("part", "gram").join(gram_surprise(counts), "gram").select("part", "gram", "surprise")
     none = parts.numbers().select("part", F.lit(None).cast("long").alias("gram"), F.lit(None).cast("float").alias("surprise"))
-    scored = stored(told.unionByName(none).groupBy("part").applyInArrow(
+    scored = stored(parts.spread(told.unionByName(none)).groupBy("part").applyInArrow(
         score, f"id {kind}, lang string, n_bytes long, perplexity double"), "quality-scores")
     high = F.percentile_approx("perplexity", quantile, 10_000)
     sample = scored.join(good.where(held_out), "id").where("perplexity is not null")
