@@ -74,21 +74,33 @@ def subword_counts(text: str | None) -> np.ndarray:
     return counts
 
 
-def train(features: np.ndarray, labels: np.ndarray, n_labels: int, dims: int = 16, epochs: int = 8, rate: float = 1.0,
+class Shares:
+    """Sparse rows of subword shares, made dense a few at a time."""
+
+    def __init__(self, buckets: list[bytes], shares: list[bytes]):
+        self._buckets, self._shares = buckets, shares
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(rows), 1 << BUCKET_BITS), np.float32)
+        for line, i in zip(out, rows):
+            line[np.frombuffer(self._buckets[i], "<u2")] = np.frombuffer(self._shares[i], "<f4")
+        return out
+
+
+def train(features: Shares, rows: np.ndarray, labels: np.ndarray, n_labels: int, dims: int = 16, epochs: int = 8, rate: float = 1.0,
           batch: int = 32, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias of the softmax; rows of ``features`` are subword shares that sum to 1."""
+    """Weights and bias of the softmax, from these rows; ``labels`` has one of every row."""
     rng = np.random.default_rng(seed)
-    embeddings = rng.normal(0, 0.1, (features.shape[1], dims)).astype(np.float32)
+    embeddings = rng.normal(0, 0.1, (1 << BUCKET_BITS, dims)).astype(np.float32)
     layer, bias = rng.normal(0, 0.3, (dims, n_labels)).astype(np.float32), np.zeros(n_labels, np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        order = rng.permutation(len(labels))
-        for rows in np.split(order, range(batch, len(order), batch)):
-            x = features[rows]
+        for chosen in np.split(rng.permutation(rows), range(batch, len(rows), batch)):
+            x = features[chosen]
             hidden = x @ embeddings
             error = _softmax(hidden @ layer + bias)
-            error[np.arange(len(rows)), labels[rows]] -= 1
-            error /= len(rows)
+            error[np.arange(len(chosen)), labels[chosen]] -= 1
+            error /= len(chosen)
             back = error @ layer.T
             layer -= step * hidden.T @ error
             bias -= step * error.sum(axis=0)
@@ -125,14 +137,12 @@ def fit(labelled: DataFrame, per_language: int = 1_000, most: int = 8_000, rejec
     languages = sorted({r.lang for r in sample})
     if not languages:
         return Model([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0, np.float32), 1.0)
-    features = np.zeros((len(sample), 1 << BUCKET_BITS), np.float32)
-    for i, r in enumerate(sample):
-        features[i, np.frombuffer(r.buckets, "<u2")] = np.frombuffer(r.shares, "<f4")
-    labels = np.searchsorted(languages, [r.lang for r in sample])
-    known = np.arange(len(sample)) % 5 != 0 if len(sample) >= 50 else np.ones(len(sample), bool)
-    weights, bias = train(features[known], labels[known], len(languages))
-    held = ~known if not known.all() else known
-    logits, truth = features[held] @ weights + bias, labels[held]
+    features = Shares([r.buckets for r in sample], [r.shares for r in sample])
+    labels, places = np.searchsorted(languages, [r.lang for r in sample]), np.arange(len(sample))
+    held = places[places % 5 == 0] if len(sample) >= 50 else places
+    weights, bias = train(features, np.setdiff1d(places, held) if len(held) < len(places) else places, labels, len(languages))
+    logits = np.vstack([features[x] @ weights + bias for x in np.split(held, range(256, len(held), 256))])
+    truth = labels[held]
     scales = np.geomspace(0.1, 10, 41)
     loss = [-np.log(_softmax(logits * s)[np.arange(len(truth)), truth] + 1e-9).mean() for s in scales]
     scale = scales[int(np.argmin(loss))]
