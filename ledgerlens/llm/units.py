@@ -49,7 +49,7 @@ class UnitEncoder:
         return out
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in slices of about ``most`` bytes of text, one row at least."""
     for batch in batches:
         start, held = 0, 0
