@@ -175,9 +175,10 @@ def round_half_away(c, places: int = 0) -> Column:
     return F.round(_col(c), places).cast("double")
 
 
-def exact_pct(part, whole) -> Column:
-    """100 × part / whole in decimal arithmetic, for percentages that get rounded."""
-    return F.try_divide(_col(part).cast("decimal(38,0)") * 100, _col(whole).cast("decimal(38,0)"))
+def ratio_half_away(part, whole, places: int = 0) -> Column:
+    """part / whole for integers from 0 on, rounded once, half away from zero; NULL when whole is 0."""
+    part, whole = _col(part).cast("decimal(30,0)"), F.nullif(_col(whole).cast("decimal(30,0)"), F.lit(0))
+    return F.call_function("div", part * (2 * 10 ** places) + whole, whole * 2).cast("double") / 10 ** places
 
 
 def pct(part, whole) -> Column:

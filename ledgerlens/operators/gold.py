@@ -85,14 +85,14 @@ def owner_accounts(silver_disp: DataFrame, silver_account: DataFrame) -> DataFra
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.001, fraction: float = 0.01, seed: int = 17) -> list:
     """Keys holding more than ``share`` of the rows, estimated from a ``fraction`` sample of
-    the key column. At most 1 / ``share`` keys come back, so the list has a fixed bound.
+    the key column. There are fewer than 1 / ``share`` such keys, which bounds the list.
     The sample only decides how work is split; no result is computed from it."""
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     n = sample.count()
     if n == 0:
         return []
     rows = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("k"))
-            .where(F.col("k") > share * n).orderBy(F.col("k").desc()).limit(int(1 / share)).collect())
+            .where(F.col("k") > share * n).collect())
     return [r[key] for r in rows]
 
 
@@ -229,7 +229,7 @@ def fact_account_monthly(days: DataFrame, silver_disp: DataFrame,
     next. The account-by-month grid is never joined or shuffled.
     """
     last = F.lit(config.last_month)
-    accounts = (silver_account
+    accounts = (silver_account.where("opened_date is not null")
                 .select("account_id", F.greatest(F.trunc("opened_date", "month"),
                                                  F.lit(config.first_month)).alias("grid_start"))
                 .where(F.col("grid_start") <= last))

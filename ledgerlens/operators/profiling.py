@@ -96,13 +96,13 @@ def ledger_span(trans: DataFrame) -> DataFrame:
 
 def loan_status_mix(loan: DataFrame) -> DataFrame:
     """Loans per status: count, mean amount, share; A/B finished, C/D running."""
-    per = loan.groupBy("status").agg(F.count(F.lit(1)).alias("n_loans"), F.avg("amount").alias("avg_amount"))
+    per = loan.groupBy("status").agg(F.count(F.lit(1)).alias("n_loans"), F.sum("amount").alias("amount"), F.count("amount").alias("n_amounts"))
     group = (F.when(F.col("status").isin("A", "B"), "finished")
              .when(F.col("status").isin("C", "D"), "running"))
     total = F.sum("n_loans").over(Window.partitionBy())
     return per.select("status", group.alias("status_group"), "n_loans",
-                      C.round_half_away("avg_amount", 0).alias("avg_amount"),
-                      C.round_half_away(C.exact_pct("n_loans", total), 2).alias("pct_loans"))
+                      C.ratio_half_away(F.col("amount") * 100, F.col("n_amounts") * 100).alias("avg_amount"),
+                      C.ratio_half_away(F.col("n_loans") * 100, total, 2).alias("pct_loans"))
 
 
 def value_counts(df: DataFrame, column: str, table_name: str) -> DataFrame:
@@ -239,7 +239,7 @@ def share_of_total(trans: DataFrame, keys=("type", "operation")) -> DataFrame:
     """Count and percentage (2 places, half away from zero) of rows per key combination."""
     per = trans.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
     total = F.sum("n_rows").over(Window.partitionBy())
-    return (per.select(*keys, "n_rows", C.round_half_away(C.exact_pct("n_rows", total), 2).alias("pct"))
+    return (per.select(*keys, "n_rows", C.ratio_half_away(F.col("n_rows") * 100, total, 2).alias("pct"))
             .orderBy(F.col("n_rows").desc(), *[F.col(k).asc_nulls_last() for k in keys]))
 
 

@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` states what the query of that name returns, written independently
 of the Spark code, so tests can compare the two. A first line ``-- needs: a b`` names the
-other statements it reads; :func:`reference_sql` inlines them as common table expressions.
+other statements it reads; :func:`reference_sql` inlines them as common table expressions. Names
+without a statement here (:func:`given`) are results that must be at hand as views as well.
 """
 
 from __future__ import annotations
@@ -25,12 +26,17 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
+def given(name: str) -> list[str]:
+    """What the statement for ``name`` reads besides the raw tables and other statements."""
+    return [dep for dep in _needs(_text(name)) if dep not in available()]
+
+
 def reference_sql(name: str) -> str:
-    """A standalone statement for ``name`` with every statement it needs inlined."""
+    """The statement for ``name`` with every statement it needs inlined."""
     text = _text(name)
-    needs = _needs(text)
+    needs = [dep for dep in _needs(text) if dep in available()]
     if not needs:
-        return text.strip()
+        return _body(name)
     ctes = ",\n".join(f"{dep} AS (\n{_body(dep)}\n)" for dep in needs)
     body = "\n".join(line for line in text.splitlines() if not line.startswith("-- needs:")).strip()
     if body.upper().startswith("WITH "):

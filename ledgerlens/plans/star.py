@@ -70,11 +70,6 @@ def dim_account(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _model(spark, raw_dir).dim_account
 
 
-def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Calendar dimension of the model's period."""
-    return _model(spark, raw_dir).dim_date
-
-
 def dim_district(spark: SparkSession, raw_dir: str) -> DataFrame:
     """District dimension."""
     return _model(spark, raw_dir).dim_district

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlens.operators.sql import available, reference_sql
+from ledgerlens.operators.sql import available, given, reference_sql
 from ledgerlens.plans import registry
 from tests.conftest import duck, same_rows, scale_dir, spark_rows
 
@@ -18,6 +18,9 @@ CASES = [name for name in available() if name in registry.QUERIES] + sorted(SAME
 def test_matches_reference_sql(spark, name, sf):
     raw = scale_dir(sf)
     df = registry.QUERIES[name](spark, raw)
-    expected = duck(raw).execute(reference_sql(SAME_AS.get(name, name))).fetchall()
+    statement, con = SAME_AS.get(name, name), duck(raw)
+    for result in given(statement):
+        con.register(result, registry.QUERIES[result](spark, raw).toArrow())
+    expected = con.execute(reference_sql(statement)).fetchall()
     ok, msg = same_rows(spark_rows(df), expected)
     assert ok, f"{name}: {msg}"

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import columns as C
 from ledgerlens.operators import gold, silver
 from ledgerlens.plans.model import LedgerModel
 from ledgerlens.schemas import RAW_SCHEMAS
@@ -243,3 +244,10 @@ def test_public_column_functions(spark):
     assert (r.m, r.y) == (2, 0)
     with pytest.raises(ValueError):
         C.calendar_diff("day", "s", "e")
+
+
+def test_shares_are_rounded_once(spark):
+    # Rounding to six places first would turn the first share into 12.345 and then 12.35.
+    df = spark.createDataFrame([(123_449_996, 1_000_000_000), (1, 800), (0, 5), (1, 0)], "part long, whole long")
+    got = [r[0] for r in df.select(C.ratio_half_away(F.col("part") * 100, "whole", 2)).collect()]
+    assert got == [12.34, 0.13, 0.0, None]
