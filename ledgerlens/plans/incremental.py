@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.operators import gold, ledger_days, silver
+from ledgerlens.sources.layers import replace_partitions
 
 SNAPSHOT_BUCKETS = 64
 
@@ -53,13 +53,15 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def refresh_snapshot(spark: SparkSession, snapshot_dir: str, known_postings: DataFrame,
                      delivery: DataFrame, silver_disp: DataFrame, silver_account: DataFrame,
-                     config: LedgerConfig = DEFAULT_CONFIG, buckets: int = SNAPSHOT_BUCKETS) -> DataFrame:
+                     config: LedgerConfig = DEFAULT_CONFIG, buckets: int = SNAPSHOT_BUCKETS,
+                     delivery_id: str | None = None) -> DataFrame:
     """Bring the stored snapshot up to date after a delivery of raw postings.
 
     ``known_postings`` is the clean ledger the snapshot was built from. Accounts that
     receive a trans_id not in it are recomputed from their whole ledger; only the
     storage buckets holding such accounts are rewritten (dynamic partition overwrite),
-    and rows of other accounts in those buckets are carried over unchanged.
+    and rows of other accounts in those buckets are carried over unchanged. Deliveries with
+    a ``delivery_id`` of their own can be repeated after a stop at any point.
     """
     fresh = silver.silver_trans(delivery, config).join(known_postings.select("trans_id"), "trans_id", "left_anti")
     affected = fresh.select("account_id").distinct()
@@ -70,16 +72,11 @@ def refresh_snapshot(spark: SparkSession, snapshot_dir: str, known_postings: Dat
     rebuilt = gold.fact_account_monthly(days, silver_disp, accounts, config).withColumn(
         "bucket", _bucket(buckets=buckets))
     touched = affected.select(_bucket(buckets=buckets).alias("bucket")).distinct()
-    current = spark.read.parquet(snapshot_dir)
-    kept = (current.join(touched, "bucket", "left_semi")
-            .join(affected, "account_id", "left_anti"))
-    replacement = kept.unionByName(rebuilt.select(*current.columns))
-    staged = f"{snapshot_dir.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    replacement.write.partitionBy("bucket").parquet(staged)
-    try:
-        staged_df = spark.read.parquet(staged)
-    except AnalysisException:
-        return read_snapshot(spark, snapshot_dir)
-    (staged_df.select(*current.columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(snapshot_dir))
+
+    def replacement() -> DataFrame:
+        current = spark.read.parquet(snapshot_dir)
+        kept = current.join(touched, "bucket", "left_semi").join(affected, "account_id", "left_anti")
+        return kept.unionByName(rebuilt.select(*current.columns))
+
+    replace_partitions(spark, replacement, snapshot_dir, "bucket", delivery_id or uuid.uuid4().hex)
     return read_snapshot(spark, snapshot_dir)

@@ -3,11 +3,13 @@
 Each table is written with ``mode('overwrite')`` into its own folder, so a table only
 ever holds rows of one run. After a table is written and counted back, a one-row entry
 (table, rows, input fingerprint) is written to ``<layer>/manifest/<table>``; a resumed
-run skips tables whose entry matches its fingerprint and rewrites all others.
+run skips tables whose entry matches its fingerprint and rewrites all others. The entry is
+emptied before a rewrite starts, so a table whose rewrite was stopped never counts as finished.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -40,16 +42,34 @@ def completed(spark: SparkSession, layer_dir: str, name: str, fingerprint: str)
     return None
 
 
+def _log(spark: SparkSession, layer_dir: str, name: str, entries: list[tuple[str, int, str]]) -> None:
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(_manifest_path(layer_dir, name))
+
+
 def write_table(spark: SparkSession, df: DataFrame, layer_dir: str, name: str, fingerprint: str) -> int:
     """Overwrite one table, count it back from storage and log its completion."""
     path = table_path(layer_dir, name)
+    _log(spark, layer_dir, name, [])
     df.write.mode("overwrite").parquet(path)
     n_rows = spark.read.parquet(path).count()
-    spark.createDataFrame([(name, n_rows, fingerprint)], MANIFEST_SCHEMA).coalesce(1).write.mode(
-        "overwrite").parquet(_manifest_path(layer_dir, name))
+    _log(spark, layer_dir, name, [(name, n_rows, fingerprint)])
     return n_rows
 
 
+def replace_partitions(spark: SparkSession, rows: Callable[[], DataFrame], table_dir: str, by: str, step: str) -> None:
+    """Replace those partitions of a table that ``rows`` has values of ``by`` for.
+
+    ``rows`` may read the table, so they are staged beside it first. A run stopped while it
+    replaces partitions leaves a table that lacks some; repeated with the same ``step``, it
+    takes the staged rows and doesn't call ``rows`` again.
+    """
+    staging = f"{table_dir.rstrip('/')}_staging"
+    if completed(spark, staging, step, step) is None:
+        write_table(spark, rows(), staging, step, step)
+    (read_table(spark, staging, step).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).parquet(table_dir))
+
+
 def write_layer(spark: SparkSession, tables: dict, layer_dir: str, fingerprint: str,
                 resume: bool = False, parallel: int = 8) -> list[tuple[str, int]]:
     """Write tables (name -> DataFrame, or a function giving one); they do not depend on

@@ -14,13 +14,12 @@ Two patterns are used:
 * ``monthly_activity`` and ``closing_balance`` deduplicate trans_id in the stream's
   state store and keep the aggregates there (no watermark: a posting of any age still
   counts). Each micro-batch's changed rows are upserted into a table partitioned by a
-  hash bucket of the account; only touched buckets are rewritten.
+  hash bucket of the account; only touched buckets are rewritten, and a replayed
+  micro-batch finishes a replacement that was stopped.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.functions import columns as C
 from ledgerlens.operators import gold, reports, silver
 from ledgerlens.schemas import RAW_SCHEMAS
+from ledgerlens.sources.layers import replace_partitions
 
 UPSERT_BUCKETS = 64
 
@@ -56,7 +56,6 @@ def _run(query_writer, checkpoint_dir: str) -> None:
 
 # exactly-once append of new postings ----------------------------------------
 ID_RANGE = 1_000_000
-MAX_PRUNED_RANGES = 10_000
 
 
 def _id_range():
@@ -67,16 +66,13 @@ def new_postings(spark: SparkSession, first: DataFrame, sink_dir: str, batch_id:
     """Rows of ``first`` (one per trans_id) whose trans_id no other batch has written.
 
     The sink is partitioned by trans_id range; posting ids rise with time, so a batch
-    touches few ranges and only those are read. Their list (one value per range) is
-    the only thing brought to the driver; beyond MAX_PRUNED_RANGES the whole sink is read.
+    touches neighbouring ranges, and only those from its lowest to its highest are read.
     """
     written = _read_or_none(spark, sink_dir)
     if written is None:
         return first
-    ranges = [r[0] for r in first.select(_id_range().alias("r")).distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
-    seen = written.where(F.col("batch") != batch_id)
-    if len(ranges) <= MAX_PRUNED_RANGES:
-        seen = seen.where(F.col("id_range").isin(ranges))
+    lowest, highest = first.agg(F.min(_id_range()), F.max(_id_range())).first()
+    seen = written.where((F.col("batch") != batch_id) & F.col("id_range").between(lowest, highest))
     return first.join(seen.select("trans_id"), "trans_id", "left_anti")
 
 
@@ -161,28 +157,30 @@ def _bucket(col: str = "account_id", buckets: int = UPSERT_BUCKETS):
 
 
 def upsert_by_key(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[str],
-                  buckets: int = UPSERT_BUCKETS) -> None:
+                  step: str, buckets: int = UPSERT_BUCKETS) -> None:
     """Replace rows of ``updates``' keys in a table partitioned by account bucket.
 
     Only buckets that hold an updated key are rewritten; their other rows are carried
-    over. Applying the same updates twice leaves the same table.
+    over. ``step`` names these updates: applying them twice leaves the same table, also if
+    the first time was stopped between removing a bucket and writing it anew.
     """
     updates = updates.withColumn("bucket", _bucket(buckets=buckets))
-    current = _read_or_none(spark, table_dir)
-    if current is None:
-        merged = updates
-    else:
+
+    def merged() -> DataFrame:
+        current = _read_or_none(spark, table_dir)
+        if current is None:
+            return updates
         touched = updates.select("bucket").distinct()
         kept = (current.join(F.broadcast(touched), "bucket", "left_semi")
                 .join(updates.select(*keys), keys, "left_anti"))
-        merged = kept.unionByName(updates.select(*current.columns))
-    staged = f"{table_dir.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.partitionBy("bucket").parquet(staged)
-    staged_df = _read_or_none(spark, staged)
-    if staged_df is None:
-        return
-    (staged_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_dir))
+        return kept.unionByName(updates.select(*current.columns))
+
+    replace_partitions(spark, merged, table_dir, "bucket", step)
+
+
+def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that the stream's checkpoint keeps over restarts."""
+    return spark.read.json(f"{checkpoint_dir}/metadata").first().id
 
 
 def _deduplicated_postings(spark, source_dir, pattern, max_files_per_trigger, config):
@@ -198,7 +196,7 @@ def monthly_activity(spark: SparkSession, source_dir: str, table_dir: str, check
     activity = gold.monthly_activity_single_pass(postings)
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, table_dir, changed, ["account_id", "month_start"])
+        upsert_by_key(spark, table_dir, changed, ["account_id", "month_start"], f"{_stream_id(spark, checkpoint_dir)}-{batch_id}")
 
     _run(activity.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint_dir)
     table = _read_or_none(spark, table_dir)
@@ -215,7 +213,7 @@ def closing_balance(spark: SparkSession, source_dir: str, table_dir: str, checkp
     latest = reports.last_posting(postings)
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, table_dir, changed, ["account_id"])
+        upsert_by_key(spark, table_dir, changed, ["account_id"], f"{_stream_id(spark, checkpoint_dir)}-{batch_id}")
 
     _run(latest.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint_dir)
     table = _read_or_none(spark, table_dir)
