@@ -6,6 +6,8 @@ inside whole-stage code generation and runs wherever the table is partitioned.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,14 @@ def parse_yymmdd(c, config: LedgerConfig = DEFAULT_CONFIG) -> Column:
     return F.make_date(year.cast("int"), mm.cast("int"), dd.cast("int"))
 
 
+def packed_between(c, first: dt.date, last: dt.date) -> Column:
+    """True for packed dates from ``first`` to ``last``, less than a century apart. They are
+    compared as stored, so a scan can skip files and row groups outside."""
+    low, high = (int(d.strftime("%y%m%d")) for d in (first, last))
+    n = _col(c)
+    return n.between(low, high) if low <= high else (n >= low) | (n <= high)
+
+
 def decode_frequency(c) -> Column:
     return decode(c, codes.FREQUENCY_LABELS)
 

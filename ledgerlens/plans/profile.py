@@ -14,7 +14,7 @@ from ledgerlens.operators import graph as G
 from ledgerlens.operators import profiling as P
 from ledgerlens.operators import ledger_days, silver
 from ledgerlens.schemas import RAW_TABLES
-from ledgerlens.sources.raw import load_raw, read_raw
+from ledgerlens.sources.raw import load_raw, read_as_stored, read_raw
 
 
 def _all(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -30,7 +30,7 @@ def _union(frames):
 
 def column_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each raw table's columns in stored order."""
-    return P.column_catalog(_all(spark, raw_dir))
+    return P.column_catalog(load_raw(spark, raw_dir, read=read_as_stored))
 
 
 def table_profile(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ Each job takes ``(spark, raw_dir)`` and returns a lazy DataFrame over the whole
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,11 +185,18 @@ def cross_sell_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.cross_sell_targets(m.dim_account, m.raw["disp"], m.raw["card"], m.raw["loan"])
 
 
+def _recent_postings(m: LedgerModel, columns: list[str], months: int) -> DataFrame:
+    """Distinct postings with their date, from the start of the month ``months`` before the as-of
+    month up to the as-of day. Copies of a posting agree on its date, so others are never read."""
+    year, month = divmod(m.config.as_of.year * 12 + m.config.as_of.month - 1 - months, 12)
+    recent = m.raw["trans"].where(C.packed_between("date", dt.date(year, month + 1, 1), m.config.as_of))
+    return silver.distinct_postings(recent, columns).withColumn("trans_date", C.parse_yymmdd("date", m.config))
+
+
 def outflow_by_counterparty_bank(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Where declining accounts send their money in the last four months, per bank."""
     m = _model(spark, raw_dir)
-    postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "amount", "bank"])
-                .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
+    postings = _recent_postings(m, ["account_id", "date", "operation", "amount", "bank"], m.config.declining_months)
     return reports.outflow_by_counterparty_bank(m.dim_account, postings, m.config)
 
 
@@ -238,22 +247,19 @@ def age_band_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
 def standing_order_lapse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Standing-order destinations paid in the prior year but not in the last three months."""
     m = _model(spark, raw_dir)
-    postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "bank", "account"])
-                .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
+    postings = _recent_postings(m, ["account_id", "date", "operation", "bank", "account"], m.config.declining_months + 11)
     return reports.standing_order_lapse(postings, m.raw["standing_order"], m.config)
 
 
 def counterparty_bank_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Transfers out per receiving bank in the as-of year against the year before."""
     m = _model(spark, raw_dir)
-    postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "amount", "bank"])
-                .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
+    postings = _recent_postings(m, ["account_id", "date", "operation", "amount", "bank"], m.config.as_of.month + 11)
     return reports.counterparty_bank_shift(postings, m.config)
 
 
 def account_bank_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Accounts whose main receiving bank changed between the year before and the as-of year."""
     m = _model(spark, raw_dir)
-    postings = (silver.distinct_postings(m.raw["trans"], ["account_id", "date", "operation", "amount", "bank"])
-                .withColumn("trans_date", C.parse_yymmdd("date", m.config)))
+    postings = _recent_postings(m, ["account_id", "date", "operation", "amount", "bank"], m.config.as_of.month + 11)
     return reports.account_bank_shift(postings, m.config)

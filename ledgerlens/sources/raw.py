@@ -7,7 +7,7 @@ When there is none, a delimited delivery is used instead, the first found of
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -51,13 +51,24 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
         raise
 
 
-def load_raw(spark: SparkSession, raw_dir: str,
-             tables: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
+def read_as_stored(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """One raw table with the columns that its Parquet files hold, in their order; a delimited
+    delivery has its declared ones."""
+    try:
+        return spark.read.parquet(raw_path(raw_dir, name))
+    except AnalysisException as exc:
+        if not _missing(exc):
+            raise
+        return read_raw(spark, raw_dir, name)
+
+
+def load_raw(spark: SparkSession, raw_dir: str, tables: Iterable[str] = RAW_TABLES,
+             read: Callable[[SparkSession, str, str], DataFrame] = read_raw) -> dict[str, DataFrame]:
     """Load the named raw tables, failing once with every missing table named."""
     frames, missing = {}, []
     for name in tables:
         try:
-            frames[name] = read_raw(spark, raw_dir, name)
+            frames[name] = read(spark, raw_dir, name)
         except AnalysisException as exc:
             if _missing(exc):
                 missing.append(name)

@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import build, star
+from ledgerlens.plans import build, profile, star
 from ledgerlens.schemas import RAW_SCHEMAS
 from ledgerlens.sources import layers
 from ledgerlens.sources.delimited import detect_separator, scan_delimited, write_delimited
@@ -63,6 +63,40 @@ def test_refresh_resumes_after_stop(spark, tmp_path):
     assert written.count() == written.select("account_id").distinct().count()
 
 
+def test_stopped_rewrite_of_a_finished_table_is_repeated(spark, tmp_path):
+    layer, numbers = str(tmp_path / "layer"), spark.range(5)
+    layers.write_layer(spark, {"numbers": numbers}, layer, "a")
+    stopped = numbers.select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        layers.write_layer(spark, {"numbers": stopped}, layer, "a")
+    assert layers.write_layer(spark, {"numbers": numbers}, layer, "a", resume=True) == [("numbers", 5)]
+    assert layers.read_table(spark, layer, "numbers").count() == 5
+
+
+def test_stopped_replacement_of_partitions_is_finished(spark, tmp_path):
+    table = tmp_path / "table"
+    spark.range(8).selectExpr("id", "id % 2 AS half", "'old' AS state").write.partitionBy("half").parquet(str(table))
+
+    def renewed():
+        old = spark.read.parquet(str(table)).where("half = 1 and id > 1")
+        return old.unionByName(spark.createDataFrame([(1, 1, "new")], "id long, half long, state string"))
+
+    layers.replace_partitions(spark, renewed, str(table), "half", "first")
+    expected = sorted(spark_rows(spark.read.parquet(str(table)).select("id", "half", "state")))
+    assert len(expected) == 8 and (1, 1, "new") in expected
+    # As if the run had stopped after it removed the old partition and before it wrote the new one.
+    shutil.rmtree(table / "half=1")
+    layers.replace_partitions(spark, renewed, str(table), "half", "first")
+    assert sorted(spark_rows(spark.read.parquet(str(table)).select("id", "half", "state"))) == expected
+
+
+def test_catalog_lists_columns_as_stored(spark, tmp_path):
+    folder = _copy_raw(tmp_path, [n for n in RAW_SCHEMAS if n != "card"])
+    # A made-up card file with columns in another order and one more.
+    spark.sql("SELECT '981107' AS issued, 'gold' AS type, 1L AS card_id, 2L AS disp_id, 3 AS extra").write.parquet(f"{folder}/card.parquet")
+    assert dict(spark_rows(profile.column_catalog(spark, folder)))["card"] == "issued, type, card_id, disp_id, extra"
+
+
 def test_load_check_reports_mismatch(spark):
     rows = {r.table_name: r for r in build.raw_load_check(spark, scale_dir(SF), {"district": 77, "trans": 1}).collect()}
     assert rows["district"].matches is True
