@@ -116,13 +116,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def fit(labelled: DataFrame, per_language: int = 1_000, most: int = 8_000, rejected: float = 0.001, id_col: str = "doc_id",
         text_col: str = "text", lang_col: str = "lang") -> Model:
-    """Train on about ``per_language`` texts of each language, chosen by a hash of their ids, and
-    at most ``most`` in all."""
+    """Train on about ``per_language`` texts of each language, chosen by a hash, or on fewer of each
+    if all languages together would exceed ``most``."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count()
-    chosen = (rows.join(F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(most)), "lang")
-              .where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.lit(per_language * (1 << 30)) / F.col("count")).limit(most))
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()
+    each = min(per_language, most / max(1, len(sizes)))
+    shares = labelled.sparkSession.createDataFrame([(r["lang"], each / r["count"]) for r in sizes], "lang string, share double")
+    # The text is hashed as well, as rows without an id would all be chosen together.
+    chosen = rows.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)).select("id", "text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):

@@ -214,6 +214,19 @@ def test_languages_of_texts_not_learned_from(spark):
     assert {r.lang_pred for r in language_id.identify(docs.limit(3), nothing).collect()} == {"und"}
 
 
+def test_every_one_of_many_languages_is_learned(spark):
+    rng = random.Random(6)
+    names = [f"l{i:02}" for i in range(12)]
+    # Invented languages with letters of their own, in a table sorted by language.
+    words = {name: [chr(0x4E00 + 40 * i + k) * 2 for k in range(20)] for i, name in enumerate(names)}
+    langs = [name for name in names for _ in range(60)]
+    docs = documents(spark, [prose(rng, words[lang], 20) for lang in langs], langs)
+    model = language_id.fit(docs, per_language=50, most=240)
+    assert model.languages == names
+    found = language_id.identify(docs, model).collect()
+    assert sum(r.lang_pred == langs[r.doc_id] for r in found) > 0.95 * len(langs)
+
+
 def brute_surprise(good, order=5):
     """Interpolated modified Kneser-Ney, straight from its definition."""
     levels = [Counter() for _ in range(order)]
