@@ -150,8 +150,7 @@ def fit(labelled: DataFrame, per_language: int = 1_000, most: int = 8_000, rejec
     loss = [-np.log(_softmax(logits * s)[np.arange(len(truth)), truth] + 1e-9).mean() for s in scales]
     scale = scales[int(np.argmin(loss))]
     least = np.quantile(_softmax(logits * scale).max(axis=1), rejected, method="lower")
-    # No score can be under one in the number of languages; just above it the model knows nothing.
-    return Model(languages, (weights * scale).astype(np.float32), bias * scale, float(min(least, 0.5)))
+    return Model(languages, (weights * scale).astype(np.float32), bias * scale, float(least) * (1 - 1e-6))  # scores are rounded differently
 
 
 def scores(texts: list[str | None], model: Model) -> np.ndarray:

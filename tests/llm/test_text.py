@@ -227,6 +227,17 @@ def test_every_one_of_many_languages_is_learned(spark):
     assert sum(r.lang_pred == langs[r.doc_id] for r in found) > 0.95 * len(langs)
 
 
+def test_texts_of_a_language_never_learned_are_rejected(spark):
+    rng = random.Random(7)
+    langs = [rng.choice([*WORDS]) for _ in range(600)]
+    docs = documents(spark, [prose(rng, WORDS[lang].split(), 40) for lang in langs], langs)
+    model = language_id.fit(docs)
+    other = "jest nie się że przez które może także gdzie książka wszystko czy".split()
+    unknown = language_id.identify(documents(spark, [prose(rng, other, 40) for _ in range(100)]), model).collect()
+    assert sum(r.score >= 0.5 for r in unknown) > 50 and sum(r.accepted for r in unknown) < 5
+    assert language_id.identify(docs, model).where("accepted").count() > 0.97 * len(langs)
+
+
 def brute_surprise(good, order=5):
     """Interpolated modified Kneser-Ney, straight from its definition."""
     levels = [Counter() for _ in range(order)]
