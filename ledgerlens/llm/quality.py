@@ -1,8 +1,9 @@
 """Quality classifier: perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of byte 5-grams, counted over all trusted
-documents. Bytes keep the set of n-grams of a block of text far smaller than the text, in any
-language, so the counts can be joined to the documents by n-gram:
+The model is an interpolated modified Kneser-Ney model of word 3-grams, counted over all trusted
+documents. Words end at white space; a punctuation mark or symbol is a word of its own. Words are
+known by 32-bit hashes. The model grows with the trusted text, so no task holds it: counts and
+probabilities are joined to the documents by n-gram:
 
 1. each part of the corpus lists the distinct n-grams of its documents, with how often its
    trusted documents hold them;
@@ -11,9 +12,11 @@ language, so the counts can be joined to the documents by n-gram:
 3. each part gets the probabilities of its own n-grams back and scores its documents.
 
 A document is rejected if its perplexity exceeds a high quantile of the perplexities that trusted
-documents of its language have; these are held out from the counts.
+documents of its language have; these are held out from the counts. One word or phrase said over
+and over can have a low perplexity, so a document is also rejected if most of its n-grams repeat
+earlier ones of its own, and more of them than in nearly all trusted documents.
 
-Defined cases: a null or empty text has no perplexity and is rejected; a language without
+Defined cases: a null text, or one without words, has no perplexity and is rejected; a language without
 held-out documents takes the quantile of all languages; without trusted text nothing else is
 rejected; a null language is one of its own; rows with equal ids are each scored.
 """
@@ -25,78 +28,78 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.store import Parts, read_part, stored
 from ledgerlens.llm.units import text_slices
 
-ORDER = 5
+ORDER = 3
+#: An n-gram's words, the newest first.
+WORDS = [f"w{i}" for i in range(ORDER)]
 #: One trusted document in so many sets the thresholds instead of being counted.
 HELD_OUT = 5
 
 
-def _joined(left: tuple, right: tuple, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of symbols as new symbols. Symbols come as (codes of the distinct ones, their places
-    in the text); ``bits`` is the width of the right codes. A table over all pairs numbers those
-    that occur without sorting the text."""
-    (a, at), (b, bt) = left, right
-    pairs = at.astype(np.int64) * len(b) + bt
-    if len(a) * len(b) > 1 << 27:
-        found, places = np.unique(pairs, return_inverse=True)
-    else:
-        number = np.zeros(len(a) * len(b), np.int32)
-        number[pairs] = 1
-        found = np.flatnonzero(number)
-        number[found] = np.arange(len(found), dtype=np.int32)
-        places = number[pairs]
-    return a[found // len(b)] << bits | b[found % len(b)], places
-
-
-def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of the texts (newest byte lowest), which of them ends at each byte,
-    and the texts' lengths. Zero bytes stand before a text's start."""
-    coded = [(t or "").encode() for t in texts]
-    sizes = np.array([len(c) for c in coded], np.int64)
-    pad = bytes(ORDER - 1)
-    line = np.frombuffer(b"".join([x for c in coded for x in (pad, c)]), np.uint8)
-    present = np.flatnonzero(np.bincount(line, minlength=256))
-    number = np.zeros(256, np.uint8)
-    number[present] = np.arange(len(present))
-    one = (present, number[line])
-    two = _joined((one[0], one[1][:-1]), (one[0], one[1][1:]), 8)
-    four = _joined((two[0], two[1][:-2]), (two[0], two[1][2:]), 16)
-    grams, places = _joined((one[0], one[1][:1 - ORDER]), (four[0], four[1][1:]), 32)
-    real = np.ones(len(line), bool)
-    starts = np.cumsum(sizes + ORDER - 1) - sizes
-    real[(starts[:, None] - np.arange(1, ORDER)).ravel()] = False
-    return grams, places[real[ORDER - 1:]], sizes
+def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each word, as a row of hashes, and the number of words in each text.
+    Zeros stand before a text's start."""
+    apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([\pP\pS])", r" \1 ")
+    split = pc.utf8_split_whitespace(apart)
+    coded = pc.list_flatten(split).dictionary_encode()
+    hashes = np.array([(xxhash.xxh32_intdigest(w) or 1) if w else 0 for w in coded.dictionary.to_pylist()], np.uint32)
+    line, text = hashes[coded.indices.to_numpy()], pc.list_parent_indices(split).to_numpy()
+    line, text = line[line > 0], text[line > 0]
+    padded = np.zeros(len(line) + (ORDER - 1) * len(texts), np.uint32)
+    places = np.arange(len(line)) + (ORDER - 1) * (text + 1)
+    padded[places] = line
+    return np.stack([padded[places - i] for i in range(ORDER)], 1).view(np.int32), np.bincount(text, minlength=len(texts))
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each n-gram, to look it up within a part."""
+    key = np.zeros(len(grams), np.uint64)
+    for words in grams.view(np.uint32).T:
+        key = (key ^ words) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(32)
+    return key
 
 
 def count_part(rows: pa.Table, trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of all texts, and how often those of trusted ids hold each."""
-    seen, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    seen, held = [np.zeros((0, ORDER), np.int32)], [np.zeros(0, np.int64)]
     for part in text_slices(rows.to_batches(), "text"):
-        grams, places, sizes = text_grams(part.column("text").to_pylist())
+        grams, sizes = text_grams(part.column("text"))
         good = np.repeat(np.isin(part.column("id").to_numpy(zero_copy_only=False), trusted), sizes)
-        used = np.flatnonzero(np.bincount(places, minlength=len(grams)))
-        seen.append(grams[used])
-        held.append(np.bincount(places[good], minlength=len(grams))[used])
-    grams, places = np.unique(np.concatenate(seen), return_inverse=True)
-    return grams, np.bincount(places, np.concatenate(held), len(grams)).astype(np.int64)
+        _, first, places = np.unique(_keys(grams), return_index=True, return_inverse=True)
+        seen.append(grams[first])
+        held.append(np.bincount(places[good], minlength=len(first)))
+    grams = np.concatenate(seen)
+    _, first, places = np.unique(_keys(grams), return_index=True, return_inverse=True)
+    return grams[first], np.bincount(places, np.concatenate(held), len(first)).astype(np.int64)
 
 
 def score_part(rows: pa.Table, grams: np.ndarray, surprise: np.ndarray) -> Iterator[pa.Table]:
-    """Perplexity of each document; ``grams`` is sorted, ``surprise`` has minus the logarithms."""
-    for part in text_slices(rows.to_batches(), "text") if len(rows) else [rows]:
-        found, places, sizes = text_grams(part.column("text").to_pylist())
-        own = surprise[np.searchsorted(grams, found).clip(max=len(grams) - 1)] if len(grams) else np.zeros(len(found))
-        total = np.concatenate([[0], np.cumsum(own[places], dtype=np.float64)])
-        ends = np.cumsum(sizes)
-        with np.errstate(invalid="ignore"):
-            mean = (total[ends] - total[ends - sizes]) / sizes
-        yield pa.table({"id": part.column("id"), "lang": part.column("lang"), "n_bytes": sizes,
-                        "perplexity": pa.array(np.exp(mean), mask=sizes == 0)})
+    """Perplexity of each document; ``surprise`` has minus the logarithms of all its n-grams."""
+    keys = _keys(grams)
+    order = np.argsort(keys)
+    keys, surprise = keys[order], surprise[order]
+    for part in text_slices(rows.to_batches(), "text") if len(rows) else [rows.combine_chunks()]:
+        texts = part.column("text")
+        found, sizes = text_grams(texts) if len(part) else (grams[:0], np.zeros(0, np.int64))
+        wanted = _keys(found)
+        own = surprise[np.searchsorted(keys, wanted)] if len(found) else np.zeros(0)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((wanted, text))
+        again = (np.diff(wanted[order]) == 0) & (np.diff(text[order]) == 0)
+        repeats = np.bincount(text[order][1:][again], minlength=len(sizes)) / np.maximum(sizes, 1)
+        total, ends = np.concatenate([[0], np.cumsum(own, dtype=np.float64)]), np.cumsum(sizes)
+        mean = (total[ends] - total[ends - sizes]) / np.maximum(sizes, 1)
+        yield pa.table({"id": part.column("id"), "lang": part.column("lang"),
+                        "n_bytes": pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()),
+                        "perplexity": pa.array(np.exp(mean), mask=sizes == 0), "repeated": repeats})
 
 
 def _discounts(levels: list[DataFrame]) -> list[list[float]]:
@@ -115,28 +118,24 @@ def _discounts(levels: list[DataFrame]) -> list[list[float]]:
     return out
 
 
-def _shorter(order: int) -> Column:
-    """The n-gram's newest ``order`` bytes."""
-    return F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
-
-
 def gram_surprise(counts: DataFrame) -> DataFrame:
-    """(gram, surprise): minus the log probability of each n-gram's last byte after the others.
-    ``counts`` (gram, n) lists every n-gram wanted, with n = 0 for one that was never counted."""
-    levels = [counts]  # shorter n-grams count the different bytes that they follow
+    """(w0, w1, ..., surprise): minus the log probability of each n-gram's newest word after the
+    others. ``counts`` has every n-gram wanted, with n = 0 for one that was never counted."""
+    levels = [counts]  # shorter n-grams count the different words that they follow
     for order in range(ORDER - 1, 0, -1):
-        levels.insert(0, levels[0].groupBy(_shorter(order).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")))
+        levels.insert(0, levels[0].groupBy(WORDS[:order]).agg(F.count_if(F.col("n") > 0).alias("n")))
     known = None
     for order, (level, taken) in enumerate(zip(levels, _discounts(levels)), 1):
-        context = Window.partitionBy(F.shiftright("gram", 8))
         off = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
-        level = level.select("gram", (F.col("n") - off).alias("own"), F.sum("n").over(context).alias("total"),
-                             F.sum(off).over(context).alias("off"))
-        level = (level.withColumn("p", F.lit(1 / 256)) if known is None else
-                 level.join(known.withColumnRenamed("gram", "short"), _shorter(order - 1) == F.col("short")))
-        p = F.when(F.col("total") > 0, (F.col("own") + F.col("off") * F.col("p")) / F.col("total")).otherwise(F.col("p"))
-        known = level.select("gram", p.alias("p"))
-    return known.select("gram", (-F.log("p")).cast("float").alias("surprise"))
+        context = WORDS[1:order]
+        totals = level.where("n > 0").groupBy(context).agg(F.sum("n").alias("total"), F.sum(off).alias("off"), F.count(F.lit(1)).alias("words"))
+        if known is None:  # all unknown words share the chance of one more word
+            level = level.crossJoin(F.broadcast(totals)).withColumn("p", 1 / (F.col("words") + 1))
+        else:
+            level = level.join(known, WORDS[:order - 1]).join(totals, context, "left")
+        p = F.when(F.col("total") > 0, (F.col("n") - off + F.col("off") * F.col("p")) / F.col("total")).otherwise(F.col("p"))
+        known = level.select(*WORDS[:order], p.alias("p"))
+    return known.select(*WORDS, (-F.log("p")).cast("float").alias("surprise"))
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, id_col: str = "doc_id",
@@ -148,30 +147,34 @@ def score_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
     paths, kind = parts.paths, docs.schema[id_col].dataType.simpleString()
     good = trusted.select(F.col(id_col).alias("id")).dropna().distinct()
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
+    words = ", ".join(f"{w} int" for w in WORDS)
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         grams, n = count_part(read_part(paths[key[0]]), rows["id"].dropna().to_numpy())
-        return pd.DataFrame({"part": key[0], "gram": grams, "n": n})
+        return pd.DataFrame({"part": key[0], **dict(zip(WORDS, grams.T)), "n": n})
 
     counted = parts.located("id").join(good.where(~held_out), "id")
     every = parts.numbers().select("part", F.lit(None).cast(kind).alias("id"))
     asked = stored(parts.spread(counted.select("part", "id").unionByName(every)).groupBy("part")
-                   .applyInPandas(count, "part int, gram long, n long"), "quality-grams")
-    counts = stored(asked.groupBy("gram").agg(F.sum("n").alias("n")), "quality-counts")
+                   .applyInPandas(count, f"part int, {words}, n long"), "quality-grams")
+    counts = stored(asked.groupBy(WORDS).agg(F.sum("n").alias("n")), "quality-counts")
 
     def score(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.filter(rows["gram"].is_valid()).sort_by("gram")
-        return pa.concat_tables(score_part(read_part(paths[key[0].as_py()]), rows["gram"].to_numpy(), rows["surprise"].to_numpy()))
+        rows = rows.filter(rows["surprise"].is_valid())
+        grams = np.stack([rows[w].to_numpy() for w in WORDS], 1)
+        return pa.concat_tables(score_part(read_part(paths[key[0].as_py()]), grams, rows["surprise"].to_numpy()))
 
-    told = asked.select("part", "gram").join(gram_surprise(counts), "gram").select("part", "gram", "surprise")
-    none = parts.numbers().select("part", F.lit(None).cast("long").alias("gram"), F.lit(None).cast("float").alias("surprise"))
+    told = asked.select("part", *WORDS).join(gram_surprise(counts), WORDS).select("part", *WORDS, "surprise")
+    none = parts.numbers().select("part", *(F.lit(None).cast("int").alias(w) for w in WORDS), F.lit(None).cast("float").alias("surprise"))
     scored = stored(parts.spread(told.unionByName(none)).groupBy("part").applyInArrow(
-        score, f"id {kind}, lang string, n_bytes long, perplexity double"), "quality-scores")
+        score, f"id {kind}, lang string, n_bytes long, perplexity double, repeated double"), "quality-scores")
     high = F.percentile_approx("perplexity", quantile, 10_000)
     sample = scored.join(good.where(held_out), "id").where("perplexity is not null")
     limits = sample.groupBy("lang").agg(high.alias("own"))
     overall = sample.agg(high).first()[0]
+    usual = scored.join(good, "id").agg(F.percentile_approx("repeated", quantile, 10_000)).first()[0]
+    most_repeated = 1.0 if usual is None else max(0.5, usual)
     return (scored.join(limits, "lang", "left")
             .withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double"), F.lit(float("inf"))))
             .select(F.col("id").alias(id_col), "lang", "n_bytes", "perplexity", "threshold",
-                    F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("accepted")))
+                    F.coalesce((F.col("perplexity") <= F.col("threshold")) & (F.col("repeated") <= most_repeated), F.lit(False)).alias("accepted")))

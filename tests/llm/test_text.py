@@ -4,6 +4,7 @@ import base64
 import itertools
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -238,11 +239,12 @@ def test_texts_of_a_language_never_learned_are_rejected(spark):
     assert language_id.identify(docs, model).where("accepted").count() > 0.97 * len(langs)
 
 
-def brute_surprise(good, order=5):
+def brute_surprise(good, order=3):
     """Interpolated modified Kneser-Ney, straight from its definition."""
+    split = lambda text: ("",) * (order - 1) + tuple(re.findall(r"\w+|[^\w\s]", text))
     levels = [Counter() for _ in range(order)]
     for t in good:
-        line = bytes(order - 1) + t.encode()
+        line = split(t)
         levels[-1].update(line[i:i + order] for i in range(len(line) - order + 1))
     for k in range(order - 2, -1, -1):
         levels[k].update(g[1:] for g in levels[k + 1])
@@ -255,13 +257,13 @@ def brute_surprise(good, order=5):
 
     def p(gram):
         if not gram:
-            return 1 / 256
+            return 1 / (len(levels[0]) + 1)
         level, d = levels[len(gram) - 1], taken[len(gram) - 1]
-        after = [level[gram[:-1] + bytes([b])] for b in range(256)]
+        after = [level[gram[:-1] + word] for word in levels[0]]
         if not sum(after):
             return p(gram[1:])
         return (level[gram] - d[min(level[gram], 3)] + sum(d[min(c, 3)] for c in after) * p(gram[1:])) / sum(after)
-    return lambda text: np.exp(-np.mean([np.log(p((bytes(order - 1) + text.encode())[i:i + order])) for i in range(len(text.encode()))]))
+    return lambda text: np.exp(-np.mean([np.log(p(split(text)[i:i + order])) for i in range(len(split(text)) - order + 1)]))
 
 
 def test_perplexity_matches_the_definition_and_rejects_noise(spark):
@@ -281,6 +283,14 @@ def test_perplexity_matches_the_definition_and_rejects_noise(spark):
     assert quality.score_documents(docs.limit(0), trusted).count() == 0
 
 
+def test_ordinary_words_said_over_and_over_are_rejected(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, WORDS["en"].split(), 30) for _ in range(60)] + ["the " * 50, "strong weather " * 30]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r for r in quality.score_documents(docs, docs.where("doc_id < 50").select("doc_id"), quantile=1.0).collect()}
+    assert [i for i in range(50, 62) if not found[i].accepted][-2:] == [60, 61] and sum(found[i].accepted for i in range(60)) > 55
+
+
 def test_crc_of_ids_is_that_of_the_stored_integers(spark):
     ids = np.array([5, 70_000, 2], "<u4").tobytes()
     assert spark.createDataFrame([(bytearray(ids),)], "b binary").select(F.crc32("b")).first()[0] == zlib.crc32(ids)
