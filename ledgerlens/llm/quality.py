@@ -16,8 +16,8 @@ documents of its language have; these are held out from the counts. One word or
 and over can have a low perplexity, so a document is also rejected if most of its n-grams repeat
 earlier ones of its own, and more of them than in nearly all trusted documents.
 
-Defined cases: a null text, or one without words, has no perplexity and is rejected; a language without
-held-out documents takes the quantile of all languages; without trusted text nothing else is
+Defined cases: a null text, or one without words, has no perplexity and is rejected; a language with
+few or no held-out documents borrows from all languages (see ``perplexity_limits``); without trusted text nothing else is
 rejected; a null language is one of its own; rows with equal ids are each scored.
 """
 
@@ -138,6 +138,21 @@ def gram_surprise(counts: DataFrame) -> DataFrame:
     return known.select(*WORDS, (-F.log("p")).cast("float").alias("surprise"))
 
 
+def perplexity_limits(sample: DataFrame, quantile: float) -> DataFrame:
+    """(lang, own): the highest perplexity accepted in each language of ``sample`` (lang, perplexity).
+
+    A quantile needs several documents above it. A language with fewer takes its median, raised as
+    far as the quantile of all languages' documents lies above the medians of their languages; with
+    under ten documents the median says little either, and the limit is at least that of all."""
+    high = lambda column: F.percentile_approx(column, quantile, 10_000)
+    each = sample.groupBy("lang").agg(F.count("perplexity").alias("n"), high("perplexity").alias("own"),
+                                      F.percentile_approx("perplexity", 0.5, 10_000).alias("median"))
+    above = sample.join(each, "lang").agg(high(F.col("perplexity") / F.col("median")).alias("above"), high("perplexity").alias("all"))
+    borrowed = F.greatest("own", F.col("median") * F.col("above"), F.when(F.col("n") < 10, F.col("all")))
+    return each.crossJoin(F.broadcast(above)).select(
+        "lang", F.when(F.col("n") * (1 - quantile) >= 5, F.col("own")).otherwise(borrowed).alias("own"))
+
+
 def score_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, id_col: str = "doc_id",
                     text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(id, lang, n_bytes, perplexity, threshold, accepted) for every document. ``trusted`` has the
@@ -170,7 +185,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
         score, f"id {kind}, lang string, n_bytes long, perplexity double, repeated double"), "quality-scores")
     high = F.percentile_approx("perplexity", quantile, 10_000)
     sample = scored.join(good.where(held_out), "id").where("perplexity is not null")
-    limits = sample.groupBy("lang").agg(high.alias("own"))
+    limits = perplexity_limits(sample, quantile)
     overall = sample.agg(high).first()[0]
     usual = scored.join(good, "id").agg(F.percentile_approx("repeated", quantile, 10_000)).first()[0]
     most_repeated = 1.0 if usual is None else max(0.5, usual)

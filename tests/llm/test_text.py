@@ -2,6 +2,7 @@
 
 import base64
 import itertools
+import math
 import os
 import random
 import re
@@ -291,6 +292,16 @@ def test_ordinary_words_said_over_and_over_are_rejected(spark):
     assert [i for i in range(50, 62) if not found[i].accepted][-2:] == [60, 61] and sum(found[i].accepted for i in range(60)) > 55
 
 
+def test_languages_with_few_trusted_documents_keep_their_clean_ones(spark):
+    rng = random.Random(12)
+    sizes = {"en": 3000, **{f"few{i}": 1 + i % 3 for i in range(30)}, **{f"some{i}": 12 for i in range(30)}}
+    draw = lambda lang: math.exp(rng.gauss(5.5 if lang[:4] == "some" else 5, 0.3))
+    sample = spark.createDataFrame([(lang, draw(lang)) for lang, n in sizes.items() for _ in range(n)], "lang string, perplexity double")
+    limits = {r.lang: r.own for r in quality.perplexity_limits(sample, 0.99).collect()}
+    rejected = lambda kind: np.mean([draw(lang) > limits[lang] for lang in sizes if lang.startswith(kind) for _ in range(200)])
+    assert limits.keys() == sizes.keys() and max(map(rejected, ("en", "few", "some"))) < 0.03
+
+
 def test_crc_of_ids_is_that_of_the_stored_integers(spark):
     ids = np.array([5, 70_000, 2], "<u4").tobytes()
     assert spark.createDataFrame([(bytearray(ids),)], "b binary").select(F.crc32("b")).first()[0] == zlib.crc32(ids)
