@@ -178,6 +178,19 @@ def encode_texts(df: DataFrame, ranks_file: str, id_col: str = "doc_id", text_co
         run, f"`{id_col}` {kind}, token_ids array<int>")
 
 
+def token_counts(df: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id_col, n_tokens) for every row: how many ids ``encode_texts`` gives; the ids stay in the tasks."""
+    ranks = _broadcast(df, ranks_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, "text"):
+            coded = _encoder(ranks.value)[1](rows.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([len(x) // 4 for x in coded], pa.int64())], names=[id_col, "n_tokens"])
+
+    kind = df.schema[id_col].dataType.simpleString()
+    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"`{id_col}` {kind}, n_tokens long")
+
+
 def decode_ids(df: DataFrame, ranks_file: str, ids_col: str = "token_ids") -> DataFrame:
     """``df`` with column ``decoded``: the bytes that the ids stand for (null ids: null)."""
     ranks = _broadcast(df, ranks_file)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (bpe, language_id, packing, passages, quality, simhash, token_files, url_filter, vector_dedup,
                             vector_search)
+from ledgerlens.llm.store import stored
 from ledgerlens.sources.workspace import shared_dir
 
 #: Ends a document in the token files.
@@ -93,6 +94,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("component").alias("component_id"))
 
 
+def token_batches(docs: DataFrame) -> DataFrame:
+    """Every document's place in padded training batches, measured in byte-pair tokens."""
+    counts = stored(bpe.token_counts(docs, _tokenizer("byte_bpe_multi_50k.tiktoken")), "token-counts")
+    return packing.pack(counts, F.col("n_tokens"))
+
+
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in padded training batches, for a model that reads bytes."""
-    return packing.pack(_table(spark, folder, "documents"), F.octet_length("text"))
+    """Training batches of all documents."""
+    return token_batches(_table(spark, folder, "documents"))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import bpe, language_id, packing, passages, quality, simhash, token_files, url_filter
+from ledgerlens.llm import bpe, language_id, packing, passages, quality, queries, simhash, token_files, url_filter
 
 DOCS = "doc_id long, text string, lang string, source string"
 #: Invented texts with unusual white space, scripts and strings of special tokens.
@@ -170,6 +170,14 @@ def test_packing_places_every_token_once_within_the_budget(spark):
     assert packing.pack(df.limit(0), F.col("n")).count() == 0
 
 
+def test_batches_are_measured_in_tokens(spark):
+    path = tokenizer("byte_bpe_multi_50k.tiktoken")
+    texts = [*ODD, "the weather " * 2000]  # the last has more bytes than a piece has tokens
+    expected = {r.doc_id: len(r.token_ids) for r in bpe.encode_texts(documents(spark, texts), path).collect()}
+    rows = queries.token_batches(documents(spark, texts)).collect()
+    assert len(rows) == len(texts) and {r.doc_id: r.length for r in rows} == expected
+
+
 def test_bucket_boundaries_are_optimal():
     rng = np.random.default_rng(0)
     lengths, n = np.array([1, 3, 4, 9, 10, 17, 30]), rng.integers(1, 50, 7)
