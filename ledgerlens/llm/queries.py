@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (bpe, language_id, packing, passages, quality, simhash, token_files, url_filter, vector_dedup,
-                            vector_search)
+from ledgerlens.llm import (bpe, language_id, packing, passages, pieces, quality, simhash, token_files, url_filter, vector_dedup,
+                            vector_search, whitening)
 from ledgerlens.llm.store import stored
 from ledgerlens.sources.workspace import shared_dir
 
@@ -87,6 +87,21 @@ def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = _tokenizer("piece_bpe_32k.model")
+    coded = pieces.decode_pieces(pieces.encode_pieces(_table(spark, folder, "documents"), model), model)
+    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 components of largest variance of every vector, in standard deviations."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"), components=16, scale=64, shift=1_000_000)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
