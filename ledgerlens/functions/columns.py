@@ -61,6 +61,14 @@ def parse_yymmdd(c, config: LedgerConfig = DEFAULT_CONFIG) -> Column:
     return F.make_date(year.cast("int"), mm.cast("int"), dd.cast("int"))
 
 
+def is_yymmdd(c, config: LedgerConfig = DEFAULT_CONFIG) -> Column:
+    """True when ``parse_yymmdd`` gives a day of the calendar for the value, up to the year 9999."""
+    yy, mm, dd = yymmdd_parts(c)
+    month = F.when(mm.between(1, 12) & yy.between(0, 7999), F.make_date(
+        (yy + F.when(yy >= config.century_pivot, 1900).otherwise(2000)).cast("int"), mm.cast("int"), F.lit(1)))
+    return F.coalesce(dd.between(1, F.dayofmonth(F.last_day(month))), F.lit(False))
+
+
 def packed_between(c, first: dt.date, last: dt.date) -> Column:
     """True for packed dates from ``first`` to ``last``, less than a century apart. They are
     compared as stored, so a scan can skip files and row groups outside."""

@@ -14,6 +14,7 @@ from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.functions import codes
 from ledgerlens.functions import columns as C
 from ledgerlens.operators import gold, ledger_days
+from ledgerlens.operators.risk_history import monthly_risk
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -411,27 +412,13 @@ def opening_cohort_retention(dim_account: DataFrame, monthly: DataFrame,
 
 
 def risk_segment_trend(monthly: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Risk segments recomputed at each month-end of the as-of year.
-
-    A window over each account's snapshot (one row per month) carries the last active
-    month and the three previous balances, so every row is the account's state as of
-    its own month; the as-of year's rows are then counted per segment.
-    """
-    by_month = Window.partitionBy("account_id").orderBy("month_start")
-    upto = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Accounts and balance per risk segment at each month-end of the as-of year."""
     m = F.col("month_start")
-    state = monthly.select(
-        "account_id", "month_start", F.col("end_balance").alias("t0"),
-        *[F.lag("end_balance", i).over(by_month).alias(f"t{i}") for i in range(1, config.declining_months + 1)],
-        F.max(F.when(F.col("n_transactions") > 0, m)).over(upto).alias("last_active"))
     year_start = F.lit(config.as_of_month.replace(month=1))
-    state = state.where((m >= year_start) & (m <= F.lit(config.as_of_month)))
-    declining = gold.declining_streak(config.declining_months)
-    inactive = C.months_between_calendar("last_active", "month_start")
-    seg = C.risk_segment_code(inactive, declining, config)
-    return state.groupBy(m.alias("as_of_month"), seg.alias("risk_segment_code")).agg(
+    state = monthly_risk(monthly, config).where((m >= year_start) & (m <= F.lit(config.as_of_month)))
+    return state.groupBy(m.alias("as_of_month"), "risk_segment_code").agg(
         F.count(F.lit(1)).alias("n_accounts"),
-        F.coalesce(F.sum("t0"), F.lit(0)).cast(MONEY_SUM).alias("balance"))
+        F.coalesce(F.sum("end_balance"), F.lit(0)).cast(MONEY_SUM).alias("balance"))
 
 
 # Attributes a star slice can filter or group on, by the dimension that carries them.

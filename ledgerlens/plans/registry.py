@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans import adhoc, build, profile, star
+from ledgerlens.plans import adhoc, build, outlook, profile, quarantine, star
 from ledgerlens.streaming import jobs as streams
 
 QUERIES = {
@@ -38,6 +38,10 @@ QUERIES = {
     "opening_cohort_retention": star.opening_cohort_retention,
     "risk_segment_trend": star.risk_segment_trend,
     "star_slice": star.star_slice,
+    "account_risk_history": outlook.account_risk_history,
+    "churn_signal_backtest": outlook.churn_signal_backtest,
+    "liquidity_forecast": outlook.liquidity_forecast,
+    "ledger_quarantine": quarantine.ledger_quarantine,
     "column_catalog": profile.column_catalog,
     "table_profile": profile.table_profile,
     "approx_table_profile": profile.approx_table_profile,

@@ -9,7 +9,7 @@ from ledgerlens.functions.columns import packed_between
 from ledgerlens.plans import registry, star
 from tests.conftest import scale_dir
 
-WRITES_OR_STREAMS = {"build_silver", "build_gold", "ledger_refresh", "trans_stream_ingest",
+WRITES_OR_STREAMS = {"build_silver", "build_gold", "ledger_refresh", "ledger_quarantine", "trans_stream_ingest",
                      "overdraft_alert_stream", "monthly_activity_stream", "closing_balance_stream"}
 PYTHON_EXECS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
