@@ -126,77 +126,6 @@ def fact_transaction(silver_trans: DataFrame, silver_disp: DataFrame,
         "balance")
 
 
-def daily_activity(postings: DataFrame) -> DataFrame:
-    """Per account and posting day: the measures of ``monthly_activity`` and the day's last balance.
-
-    Every aggregate has a fixed-width buffer (the last balance is ``max_by`` over the
-    posting id, ignoring postings without a balance), so the aggregation hashes and
-    combines map-side; no sort is needed.
-    """
-    b, d = F.col("balance"), F.col("direction")
-    return (postings
-            .groupBy("account_id", "trans_date")
-            .agg(F.count(F.lit(1)).alias("n_transactions"),
-                 F.sum(F.when(d == codes.CREDIT, F.col("amount")).otherwise(0)).alias("money_in"),
-                 F.sum(F.when(d == codes.DEBIT, F.col("amount")).otherwise(0)).alias("money_out"),
-                 F.sum(C.signed_amount("direction", "amount")).alias("net_flow"),
-                 F.count_if(F.col("purpose") == codes.PENALTY_PURPOSE).alias("n_penalty"),
-                 F.max(F.when(b < 0, 1).otherwise(0)).alias("had_negative_balance"),
-                 F.max_by(b, F.when(b.isNotNull(), F.col("trans_id"))).alias("day_balance")))
-
-
-def monthly_activity(postings: DataFrame) -> DataFrame:
-    """Per account and month: counts, flows, penalties, overdraft flag and month-end balance.
-
-    ``postings`` needs trans_id, account_id, trans_date, direction, amount, balance, purpose.
-    The month-end balance is that of the last posting in (date, id) order with a balance:
-    the last balance of each day, then of the month's last day that has one.
-    """
-    days = daily_activity(postings)
-    day_b = F.col("day_balance")
-    return (days
-            .groupBy("account_id", F.trunc("trans_date", "month").alias("month_start"))
-            .agg(F.sum("n_transactions").alias("n_transactions"),
-                 F.sum("money_in").cast(MONEY_SUM).alias("money_in"),
-                 F.sum("money_out").cast(MONEY_SUM).alias("money_out"),
-                 F.sum("net_flow").cast(MONEY_SUM).alias("net_flow"),
-                 F.sum("n_penalty").alias("n_penalty"),
-                 F.max("had_negative_balance").cast("int").alias("had_negative_balance"),
-                 F.max_by(day_b, F.when(day_b.isNotNull(), F.col("trans_date"))).alias("end_balance")))
-
-
-def monthly_activity_single_pass(postings: DataFrame) -> DataFrame:
-    """``monthly_activity`` as one aggregation, for streaming queries (which allow one).
-
-    The month-end balance takes ``max_by`` over (date, id), whose struct buffer makes
-    the batch planner sort; streams keep it in the state store instead.
-    """
-    b, d = F.col("balance"), F.col("direction")
-    return (postings
-            .groupBy("account_id", F.trunc("trans_date", "month").alias("month_start"))
-            .agg(F.count(F.lit(1)).alias("n_transactions"),
-                 F.sum(F.when(d == codes.CREDIT, F.col("amount")).otherwise(0)).cast(MONEY_SUM).alias("money_in"),
-                 F.sum(F.when(d == codes.DEBIT, F.col("amount")).otherwise(0)).cast(MONEY_SUM).alias("money_out"),
-                 F.sum(C.signed_amount("direction", "amount")).cast(MONEY_SUM).alias("net_flow"),
-                 F.count_if(F.col("purpose") == codes.PENALTY_PURPOSE).alias("n_penalty"),
-                 F.max(F.when(b < 0, 1).otherwise(0)).cast("int").alias("had_negative_balance"),
-                 F.max_by(b, F.when(b.isNotNull(), F.struct("trans_date", "trans_id"))).alias("end_balance")))
-
-
-def account_month_grid(silver_account: DataFrame, config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every month from the account's opening month (not before the calendar) to its end.
-
-    Months are generated per account, never by a cross join. Accounts that open after
-    the calendar, or have no opening date, get no months.
-    """
-    opened = F.trunc("opened_date", "month")
-    first = F.greatest(opened, F.lit(config.first_month))
-    return (silver_account
-            .where(opened <= F.lit(config.last_month))
-            .select("account_id", F.explode(F.sequence(
-                first, F.lit(config.last_month), F.expr("INTERVAL 1 MONTH"))).alias("month_start")))
-
-
 def link_multiplicity(silver_disp: DataFrame, silver_account: DataFrame) -> DataFrame:
     """Fact rows each posting of an account becomes: owner rows × account rows (0: dropped)."""
     owners = silver_disp.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_owner_rows"))
@@ -287,34 +216,6 @@ def fact_account_monthly(days: DataFrame, silver_disp: DataFrame,
         (~active).alias("is_inactive_month"))
 
 
-def forward_fill(df: DataFrame, key: str, order: str, column: str, default=0) -> DataFrame:
-    """Replace NULLs of ``column`` by the latest non-NULL value so far within ``key``
-    (``default`` before the first one). The window spans one key's rows."""
-    so_far = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(column, F.coalesce(F.last(column, ignorenulls=True).over(so_far), F.lit(default)))
-
-
-def last_active_month(monthly: DataFrame) -> DataFrame:
-    """Latest month with a posting, per account that has one."""
-    return (monthly.where(F.col("n_transactions") > 0).groupBy("account_id")
-            .agg(F.max("month_start").alias("last_transaction_month")))
-
-
-def penalty_totals(monthly: DataFrame) -> DataFrame:
-    """Lifetime penalty-interest postings per account."""
-    return monthly.groupBy("account_id").agg(F.sum("n_penalty").alias("penalty_count"))
-
-
-def recent_balances(monthly: DataFrame, n: int = 4) -> DataFrame:
-    """Each account's latest ``n`` month-end balances as columns t0 (newest) to t{n-1};
-    NULL where the history is shorter. A per-account top-n (Spark plans it as a
-    window group limit), then one conditional aggregation."""
-    ranked = monthly.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("account_id").orderBy(F.col("month_start").desc())))
-    return (ranked.where(F.col("_rn") <= n).groupBy("account_id")
-            .agg(*[F.max(F.when(F.col("_rn") == i + 1, F.col("end_balance"))).alias(f"t{i}") for i in range(n)]))
-
-
 def declining_streak(months: int = 3) -> Column:
     """t0 < t1 < ... < t{months}: strict drops over the latest balances, under SQL
     three-valued logic (NULL or false with a short history)."""

@@ -273,16 +273,6 @@ def district_correlation(dim_account: DataFrame, dim_district: DataFrame,
     return out.select("indicator", n.cast("bigint").alias("n_districts"), "r", t.alias("t_stat"))
 
 
-def last_posting(postings: DataFrame) -> DataFrame:
-    """Per account, its last posting with a balance in (date, id) order."""
-    key = F.when(F.col("balance").isNotNull(), F.struct("trans_date", "trans_id"))
-    last = F.max_by(F.struct("trans_id", "trans_date", "balance"), key)
-    return (postings.where(F.col("balance").isNotNull())
-            .groupBy("account_id").agg(last.alias("p"))
-            .select("account_id", F.col("p.trans_id").alias("last_trans_id"),
-                    F.col("p.trans_date").alias("last_date"), F.col("p.balance").alias("closing_balance")))
-
-
 def balance_reconciliation(fact_days: DataFrame, monthly: DataFrame,
                            config: LedgerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Closing balances against summed signed flows and against the last snapshot month.

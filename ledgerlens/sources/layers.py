@@ -13,7 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 MANIFEST_SCHEMA = "table_name string, n_rows bigint, fingerprint string"
 
@@ -30,18 +30,24 @@ def read_table(spark: SparkSession, layer_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(layer_dir, name))
 
 
-def completed(spark: SparkSession, layer_dir: str, name: str, fingerprint: str) -> int | None:
-    """Row count recorded for ``name`` by a finished write with this fingerprint, else None."""
+def _finished(spark: SparkSession, layer_dir: str, name: str, fingerprint: str) -> Row | None:
+    """The log entry of a finished write of ``name`` with this fingerprint."""
     try:
         rows = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest_path(layer_dir, name)).collect()
     except AnalysisException:
         return None
     for r in rows:
         if r["fingerprint"] == fingerprint:
-            return r["n_rows"]
+            return r
     return None
 
 
+def completed(spark: SparkSession, layer_dir: str, name: str, fingerprint: str) -> int | None:
+    """Row count recorded for ``name`` by a finished write with this fingerprint, else None."""
+    entry = _finished(spark, layer_dir, name, fingerprint)
+    return entry and entry["n_rows"]
+
+
 def _log(spark: SparkSession, layer_dir: str, name: str, entries: list[tuple[str, int, str]]) -> None:
     spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(_manifest_path(layer_dir, name))
 
@@ -56,18 +62,24 @@ def write_table(spark: SparkSession, df: DataFrame, layer_dir: str, name: str, f
     return n_rows
 
 
-def replace_partitions(spark: SparkSession, rows: Callable[[], DataFrame], table_dir: str, by: str, step: str) -> None:
+def staged(spark: SparkSession, rows: Callable[[], DataFrame], staging_dir: str, step: str) -> DataFrame:
+    """``rows()``, written under the name ``step`` and read back; repeated with the same name, a
+    finished write is read again and ``rows`` isn't called, so what it reads may have changed since."""
+    if _finished(spark, staging_dir, step, step) is None:
+        rows().write.mode("overwrite").parquet(table_path(staging_dir, step))
+        _log(spark, staging_dir, step, [(step, None, step)])
+    return read_table(spark, staging_dir, step)
+
+
+def replace_partitions(spark: SparkSession, rows: Callable[[], DataFrame], table_dir: str, by: str | list[str], step: str) -> None:
     """Replace those partitions of a table that ``rows`` has values of ``by`` for.
 
     ``rows`` may read the table, so they are staged beside it first. A run stopped while it
     replaces partitions leaves a table that lacks some; repeated with the same ``step``, it
     takes the staged rows and doesn't call ``rows`` again.
     """
-    staging = f"{table_dir.rstrip('/')}_staging"
-    if completed(spark, staging, step, step) is None:
-        write_table(spark, rows(), staging, step, step)
-    (read_table(spark, staging, step).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by).parquet(table_dir))
+    (staged(spark, rows, f"{table_dir.rstrip('/')}_staging", step).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(table_dir))
 
 
 def write_layer(spark: SparkSession, tables: dict, layer_dir: str, fingerprint: str,

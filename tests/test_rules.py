@@ -162,25 +162,19 @@ def test_calendar(spark):
     assert d.day_name == "Saturday" and d.is_weekend and d.month_name == "January" and d.year_month == 199301
 
 
-def test_building_blocks_agree_with_risk_features(spark):
+def test_risk_features_follow_from_the_snapshot(spark):
+    """Each account's features against the rows of its months, oldest first."""
     m = LedgerModel.from_raw_dir(spark, scale_dir("odd"))
-    monthly = m.fact_account_monthly
-    recent = gold.recent_balances(monthly).select("account_id", gold.declining_streak().alias("d"))
-    blocks = (gold.last_active_month(monthly).withColumnRenamed("last_transaction_month", "l")
-              .join(gold.penalty_totals(monthly), "account_id", "full")
-              .withColumnRenamed("penalty_count", "p").join(recent, "account_id", "full"))
-    feats = m.account_risk_features.join(blocks, "account_id", "left")
-    mismatched = feats.where(
-        ~F.col("last_transaction_month").eqNullSafe(F.col("l"))
-        | (F.col("penalty_count") != F.coalesce(F.col("p"), F.lit(0)))
-        | ~F.col("balance_declining_3m").eqNullSafe(F.col("d")))
-    assert mismatched.count() == 0
-
-
-def test_forward_fill(spark):
-    df = spark.createDataFrame([(1, 1, None), (1, 2, 5), (1, 3, None), (2, 1, 7)], "k int, o int, v int")
-    got = sorted(tuple(r) for r in gold.forward_fill(df, "k", "o", "v").collect())
-    assert got == [(1, 1, 0), (1, 2, 5), (1, 3, 5), (2, 1, 7)]
+    months = {}
+    for r in sorted(m.fact_account_monthly.collect(), key=lambda r: r.month_start):
+        months.setdefault(r.account_id, []).append(r)
+    for f in m.account_risk_features.collect():
+        rows = months.get(f.account_id, [])
+        last = [r.end_balance for r in rows[-4:]]
+        falling = len(last) == 4 and all(x > y for x, y in zip(last, last[1:]))
+        assert f.last_transaction_month == max((r.month_start for r in rows if r.n_transactions), default=None)
+        assert f.penalty_count == sum(r.n_penalty for r in rows) and bool(f.balance_declining_3m) == falling
+        assert f.current_balance == (last[-1] if last else None)
 
 
 def test_delimited_raw_fallback(spark, tmp_path):
@@ -207,7 +201,8 @@ def test_previous_balance_across_chunks(spark):
 def test_snapshot_covers_exactly_the_grid(spark):
     m = LedgerModel.from_raw_dir(spark, scale_dir("odd"))
     cells = m.fact_account_monthly.select("account_id", "month_start")
-    grid = gold.account_month_grid(m.silver_account)
+    grid = m.silver_account.where("opened_date < '1999-01-01'").select("account_id", F.explode(F.expr(
+        "sequence(greatest(trunc(opened_date, 'month'), date'1993-01-01'), date'1998-12-01', interval 1 month)")).alias("month_start"))
     assert cells.exceptAll(grid).count() == 0 and grid.exceptAll(cells).count() == 0
 
 

@@ -1,11 +1,14 @@
-"""Delivery streams: split into files, stopped and restarted, equal to the batch results."""
+"""Delivery streams: split into files, arriving in any order, stopped and restarted, equal to the batch results."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import gold, reports, silver
+from ledgerlens.operators import ledger_days, silver
+from ledgerlens.schemas import RAW_SCHEMAS
 from ledgerlens.sources.raw import read_raw
 from ledgerlens.streaming import ledger_stream as S
 from tests.conftest import scale_dir
@@ -39,33 +42,68 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("kind", ["ingest", "alerts", "monthly", "closing"])
-def test_stream_with_restart_equals_batch(spark, deliveries, tmp_path, kind):
+KINDS = {"ingest": S.ingest, "alerts": S.overdraft_alerts, "monthly": S.monthly_activity, "closing": S.closing_balance}
+
+
+def _expected(trans, kind):
+    """What the batch jobs make of all deliveries together."""
+    clean = silver.clean_postings(silver.first_deliveries(trans), keep=["first_ingested_at"])
+    days = ledger_days.account_days(ledger_days.posting_facts(trans))
+    return {"ingest": clean, "alerts": clean.where("balance < 0").select(*S.ALERT_COLUMNS), "monthly": ledger_days.monthly_from_days(days),
+            "closing": ledger_days.last_postings(days)}[kind]
+
+
+@pytest.mark.parametrize("kind,newest_first", [("ingest", False), ("monthly", False), *((kind, True) for kind in sorted(KINDS))])
+def test_stream_with_restart_equals_batch(spark, deliveries, tmp_path, kind, newest_first):
+    """Copies of a posting that disagree are in the deliveries, so newest first needs corrections."""
     trans, folder, files = deliveries
+    files = files[::-1] if newest_first else files
     landing = tmp_path / "landing"
     landing.mkdir()
-    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    run = {"ingest": S.ingest, "alerts": S.overdraft_alerts, "monthly": S.monthly_activity,
-           "closing": S.closing_balance}[kind]
+    sink, ckpt, run = str(tmp_path / "sink"), str(tmp_path / "ckpt"), KINDS[kind]
     half = len(files) // 2
     _land(landing, files[:half])
-    run(spark, str(landing), sink, ckpt, max_files_per_trigger=1)
-    _land(landing, files[half:])
+    run(spark, str(landing), sink, ckpt, max_files_per_trigger=2)
+    _land(landing, files)
     got = run(spark, str(landing), sink, ckpt, max_files_per_trigger=2)
-    again = run(spark, str(landing), sink, ckpt)
-    clean = silver.clean_postings(silver.first_deliveries(trans), keep=["first_ingested_at"])
-    expected = {
-        "ingest": clean,
-        "alerts": clean.where("balance < 0").select(*S.ALERT_COLUMNS),
-        "monthly": gold.monthly_activity(silver.silver_trans(trans)),
-        "closing": reports.last_posting(silver.silver_trans(trans)),
-    }[kind]
-    cols = expected.columns
-    assert _same(again.select(*cols), got.select(*cols))
-    if kind in ("monthly", "closing"):
-        # Copies that disagree are resolved by arrival in a stream; compare accounts without them.
-        disagree = (trans.drop("ingested_at").distinct().groupBy("trans_id").count().where("count > 1")
-                    .join(trans, "trans_id").select("account_id").distinct())
-        got = got.join(disagree, "account_id", "left_anti")
-        expected = expected.join(disagree, "account_id", "left_anti")
-    assert _same(got.select(*cols), expected)
+    expected = _expected(trans, kind)
+    assert _same(got.select(*expected.columns), expected)
+    assert _same(run(spark, str(landing), sink, ckpt).select(*expected.columns), expected)
+
+
+def _posting(trans_id, account, day, balance, hour, kind="PRIJEM"):
+    return trans_id, account, day, kind, "VKLAD", Decimal(5), None if balance is None else Decimal(balance), None, None, None, dt.datetime(1998, 6, 1, hour)
+
+
+@pytest.mark.parametrize("kind", sorted(KINDS))
+def test_earlier_copies_that_arrive_last_correct_everything(spark, tmp_path, kind):
+    """Invented deliveries: the earlier copy moves a posting to another day, account, direction or sign."""
+    late = [_posting(1, 1, 980110, 10, 9), _posting(2, 1, 980120, -7, 9), _posting(3, 2, 980105, 3, 9), _posting(4, 3, 980105, 4, 9), _posting(5, 4, 980105, -1, 9)]
+    early = [_posting(2, 1, 971230, 8, 1, "VYDAJ"), _posting(3, 1, 980131, None, 1), _posting(4, 3, 980105, -4, 1), _posting(5, 4, 980105, -1, 1), _posting(4, 3, 980105, 9, 5)]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for i, rows in enumerate([late, early, late]):
+        spark.createDataFrame(rows, RAW_SCHEMAS["trans"]).coalesce(1).write.parquet(str(tmp_path / f"part_{i}"))
+        (landing / f"trans_{i}.parquet").write_bytes(next((tmp_path / f"part_{i}").glob("*.parquet")).read_bytes())
+        got = KINDS[kind](spark, str(landing), sink, ckpt)
+        expected = _expected(spark.read.schema(RAW_SCHEMAS["trans"]).parquet(str(landing)), kind)
+        assert _same(got.select(*expected.columns), expected), i
+
+
+def test_repeated_batch_after_a_stop(spark, tmp_path, monkeypatch):
+    """The first run stops after its ledger is written; the next repeats the batch and counts nothing twice."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    spark.createDataFrame([_posting(i, i % 2, 980110, 10, 9) for i in range(6)], RAW_SCHEMAS["trans"]).coalesce(1).write.parquet(str(tmp_path / "part"))
+    (landing / "trans_0.parquet").write_bytes(next((tmp_path / "part").glob("*.parquet")).read_bytes())
+    run = lambda: S.monthly_activity(spark, str(landing), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(S, "update_totals", stop)
+        with pytest.raises(Exception):
+            run()
+    assert {(r.account_id, r.n_transactions) for r in run().collect()} == {(0, 3), (1, 3)}
