@@ -14,15 +14,17 @@ from __future__ import annotations
 
 import base64
 import heapq
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.units import UnitEncoder, text_slices
+from ledgerlens.llm.units import UnitEncoder, joined, text_slices
 
 #: Splits text into the pieces that are encoded separately (the pattern published with GPT-2).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,11 +140,11 @@ def encode_pieces(v: Vocabulary, pieces: list[bytes]) -> list[bytes]:
 def text_encoder(v: Vocabulary) -> UnitEncoder:
     split = regex.compile(PATTERN).findall
 
-    def encode(units: list[str]) -> list[bytes]:
+    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         cut = [[p.encode() for p in split(u)] for u in units]
         pieces = list(set().union(*cut))
         known = dict(zip(pieces, encode_pieces(v, pieces), strict=True))
-        return [b"".join([known[p] for p in x]) for x in cut]
+        return joined([b"".join([known[p] for p in x]) for x in cut])
 
     return UnitEncoder(encode)
 
@@ -168,24 +170,39 @@ def encode_texts(df: DataFrame, ranks_file: str, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text"):
-            coded = _encoder(ranks.value)[1](rows.column("text").to_pylist())
-            ends = np.cumsum([0, *(len(x) // 4 for x in coded)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
-            yield pa.RecordBatch.from_arrays([rows.column("id"), ids], names=[id_col, "token_ids"])
+            ids, ends = _encoder(ranks.value)[1](rows.column("text"))
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.ListArray.from_arrays(ends.astype(np.int32), ids)], names=[id_col, "token_ids"])
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         run, f"`{id_col}` {kind}, token_ids array<int>")
 
 
+_counters: dict[int, UnitEncoder] = {}
+
+
+def _counter(content: bytes) -> UnitEncoder:
+    """The tiktoken library over distinct units: it gives the same ids in less time."""
+    if (key := hash(content)) not in _counters:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
+        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+        def encoded(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            found = list(map(encode, units))
+            return np.fromiter(itertools.chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+        _counters[key] = UnitEncoder(encoded)
+    return _counters[key]
+
+
 def token_counts(df: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, n_tokens) for every row: how many ids ``encode_texts`` gives; the ids stay in the tasks."""
     ranks = _broadcast(df, ranks_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text"):
-            coded = _encoder(ranks.value)[1](rows.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([len(x) // 4 for x in coded], pa.int64())], names=[id_col, "n_tokens"])
+            counts = _counter(ranks.value).counts(rows.column("text"))
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(counts, pa.int64())], names=[id_col, "n_tokens"])
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"`{id_col}` {kind}, n_tokens long")

@@ -24,10 +24,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.units import text_slices
+from ledgerlens.llm.units import SPACE, UnitEncoder, strings, text_bytes, text_slices
 
 MARKER = "▁"
-SPACE = ord(" ")
 
 
 def marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -35,76 +34,43 @@ def marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     The model sets a marker before a text, so a text's first word keeps all spaces it starts with.
     A later word starts at a space that follows another character; that space is its marker."""
-    texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), MARKER, " ")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(texts) or offsets[0] == offsets[-1]:
-        return pa.array([], pa.large_string()), np.zeros(len(texts), np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+    data, offsets = text_bytes(pc.replace_substring(texts, MARKER, " "))
     cut = data == SPACE
     cut[1:] &= data[:-1] != SPACE
-    starts = np.unique(offsets[:-1][np.diff(offsets) > 0])
-    # A space right after a text's start may follow the last character of the text before.
-    cut[starts] = False
+    starts = offsets[:-1][np.diff(offsets) > 0]
+    cut[starts] = False  # a space at a text's start may follow the last character of the text before
     begins = cut.copy()
     begins[starts] = True
-    places = np.flatnonzero(begins)
-    kept = data[~cut]
-    bounds = np.append(places - np.cumsum(cut)[places] + cut[places], len(kept))
-    words = pa.Array.from_buffers(pa.large_string(), len(places), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(kept)])
-    return words, np.diff(np.searchsorted(places, offsets))
-
-
-class WordTable:
-    """Ids of the distinct marked words seen so far; about ``most`` words and four ids a word are kept."""
-
-    def __init__(self, model: bytes, most: int = 600_000):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._most, self._marker = most, self.library.piece_to_id(MARKER)
-        pieces = (self.library.id_to_piece(i) for i in range(self.library.get_piece_size()))
-        if any(MARKER in p.lstrip(MARKER) for p in pieces) or self.library.normalize(" ﬁ  a ") != "▁▁ﬁ▁▁a▁":
-            raise ValueError("the model has pieces across words or rewrites text; words can't be segmented on their own")
-        self._clear()
-
-    def _clear(self) -> None:
-        self._rows: dict[str, int] = {}
-        self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def _add(self, words: list[str]) -> None:
-        found = self.library.encode(words, num_threads=1)
+    places, kept = np.flatnonzero(begins), data[~cut]
+    before = np.cumsum(cut)[places] - cut[places]
+    return strings(kept, np.append(places - before, len(kept))), np.diff(np.searchsorted(places, offsets))
+
+
+def word_encoder(library: sentencepiece.SentencePieceProcessor, most: int = 600_000) -> UnitEncoder:
+    """Encodes texts by their distinct marked words. Fails for a model that this doesn't hold for."""
+    pieces = (library.id_to_piece(i) for i in range(library.get_piece_size()))
+    if any(MARKER in p.lstrip(MARKER) for p in pieces) or library.normalize(" ﬁ  a ") != "▁▁ﬁ▁▁a▁":
+        raise ValueError("the model has pieces across words or rewrites text; words can't be segmented on their own")
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = library.encode(words, num_threads=1)
         if "" in words:  # a marker alone: the library gives an empty text no ids
-            found[words.index("")] = [self._marker]
-        self._rows.update(zip(words, range(len(self._rows), len(self._rows) + len(words))))
+            found[words.index("")] = [library.piece_to_id(MARKER)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum()))
-        self._ids = np.concatenate([self._ids, ids])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        words, counts = marked_words(texts)
-        coded = words.dictionary_encode()
-        distinct, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self._rows) + len(distinct) > self._most or len(self._ids) > 4 * self._most:
-            self._clear()
-        if new := [w for w in distinct if w not in self._rows]:
-            self._add(new)
-        rows = np.fromiter(map(self._rows.__getitem__, distinct), np.int64, len(distinct))[places]
-        begins, sizes = self._ends[rows], self._ends[rows + 1] - self._ends[rows]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self._ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)]
-        text_ends = ends[np.concatenate([[0], np.cumsum(counts)])]
-        return pa.ListArray.from_arrays(pa.array(text_ends.astype(np.int32)), pa.array(ids))
-
-
-_tables: dict[int, WordTable] = {}
-
-
-def _table(model: bytes) -> WordTable:
+        return np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum())), sizes
+
+    return UnitEncoder(encode, marked_words, most)
+
+
+_known: dict[int, tuple[sentencepiece.SentencePieceProcessor, UnitEncoder]] = {}
+
+
+def _model(content: bytes) -> tuple[sentencepiece.SentencePieceProcessor, UnitEncoder]:
     """One for each worker process, so that later tasks find known words."""
-    if (key := hash(model)) not in _tables:
-        _tables[key] = WordTable(model)
-    return _tables[key]
+    if (key := hash(content)) not in _known:
+        library = sentencepiece.SentencePieceProcessor(model_proto=content)
+        _known[key] = library, word_encoder(library)
+    return _known[key]
 
 
 def _broadcast(df: DataFrame, model_file: str):
@@ -118,7 +84,8 @@ def encode_pieces(df: DataFrame, model_file: str, id_col: str = "doc_id", text_c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([rows.column("id"), _table(model.value).encode(rows.column("text"))], names=[id_col, "token_ids"])
+            ids, ends = _model(model.value)[1](rows.column("text"))
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.ListArray.from_arrays(ends.astype(np.int32), ids)], names=[id_col, "token_ids"])
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"`{id_col}` {kind}, token_ids array<int>")
@@ -132,7 +99,7 @@ def decode_pieces(df: DataFrame, model_file: str, ids_col: str = "token_ids", de
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
                 rows = batch.slice(a, 500)
-                decode = _table(model.value).library.decode
+                decode = _model(model.value)[0].decode
                 texts = [None if x is None else decode(x) if x else "" for x in rows.column(ids_col).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*rows.schema.names, decoded_col])
 

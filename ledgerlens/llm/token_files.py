@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.store import file_system
-from ledgerlens.llm.units import UnitEncoder, text_slices
+from ledgerlens.llm.units import UnitEncoder, joined, text_slices
 
 MAGIC, HEADER = b"TOKF1", 1024
 SAMPLE = 256
@@ -117,7 +117,7 @@ def library_encoder(tokenizer_json: str) -> UnitEncoder:
     tokenizer.encode_special_tokens = True
     size = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
 
-    def encode(units: list[str]) -> list[bytes]:
+    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         together = [i for i, u in enumerate(units) if u[:1] == " " and not u[1:2].isspace() and len(u) > 1]
         alone = sorted(set(range(len(units))).difference(together))
         out: list[bytes] = [b""] * len(units)
@@ -132,7 +132,7 @@ def library_encoder(tokenizer_json: str) -> UnitEncoder:
             raw = ids.tobytes()
             for i, a, b in zip(line, [0, *cuts], cuts):
                 out[i] = raw[4 * a:4 * b]
-        return out
+        return joined(out)
 
     return UnitEncoder(encode)
 
@@ -180,13 +180,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         held = 0
         for rows in text_slices(batches, "text"):
-            for doc_id, coded in zip(rows.column("id").to_pylist(), encode(rows.column("text").to_pylist())):
-                if ids and held + len(coded) // 4 + 1 > file_tokens:
+            coded, bounds = encode(rows.column("text"))
+            raw, bounds = coded.tobytes(), (4 * bounds).tolist()
+            for doc_id, a, b in zip(rows.column("id").to_pylist(), bounds, bounds[1:]):
+                if ids and held + (b - a) // 4 + 1 > file_tokens:
                     yield flush()
                     held = 0
                 ids.append(doc_id)
-                tokens.append(coded + end)
-                held += len(coded) // 4 + 1
+                tokens.append(raw[a:b] + end)
+                held += (b - a) // 4 + 1
         if ids:
             yield flush()
 
@@ -226,4 +228,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         "token_ids": pa.array([flat[x:y] for x, y in zip(cuts, cuts[1:])], pa.binary())})
 
     files = read_manifest(spark, folder).select("path", "start")
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
+    # A file is much to read but a short row: the number keeps adaptive execution from merging tasks.
+    return files.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")

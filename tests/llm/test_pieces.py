@@ -36,9 +36,10 @@ def test_ids_and_texts_match_the_library(spark, model_file, library):
 def test_random_texts_through_a_table_that_starts_afresh(model_file, library):
     rng = random.Random(5)
     texts = ["".join(rng.choice(["a", "b", " ", "▁", "é", "\0", "\n", "日", "ab", "the"]) for _ in range(rng.randrange(14))) for _ in range(2000)]
-    table = pieces.WordTable(library.serialized_model_proto(), most=300)
+    encode = pieces.word_encoder(library, most=300)
     for a in range(0, len(texts), 100):
-        assert table.encode(pa.array(texts).slice(a, 100)).to_pylist() == library.encode(texts[a:a + 100])
+        ids, ends = encode(pa.array(texts).slice(a, 100))
+        assert [ids[x:y].tolist() for x, y in zip(ends, ends[1:])] == library.encode(texts[a:a + 100])
 
 
 def test_null_ids_and_empty_tables(spark, model_file):
