@@ -54,7 +54,7 @@ class UnitEncoder:
     """Encodes texts by their distinct units.
 
     ``encode`` turns distinct units into all their ids in a row and the number of ids of each. About
-    ``most`` units, four ids and forty characters a unit are remembered."""
+    ``most`` units, eight ids and forty characters a unit are remembered."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
                  cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]] = spaced_units, most: int = 600_000):
@@ -70,7 +70,7 @@ class UnitEncoder:
         units, counts = self._cut(texts)
         coded = units.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self._rows) + len(distinct) > self._most or max(len(self._ids) / 4, self._characters / 40) > self._most:
+        if len(self._rows) + len(distinct) > self._most or max(len(self._ids) / 8, self._characters / 40) > self._most:
             self._clear()
         known, row = len(self._rows), self._rows.setdefault
         rows = np.fromiter((row(u, len(self._rows)) for u in distinct), np.int64, len(distinct))
