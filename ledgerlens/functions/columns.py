@@ -36,8 +36,8 @@ def decode(c, mapping: dict, default: Column | None = None) -> Column:
 
 
 def coerce_numeric(c, dtype: str = "double") -> Column:
-    """A number, or NULL when the text is not one (such as '?')."""
-    return _col(c).try_cast(dtype)
+    """A number, or NULL when the text is not a decimal number (such as '?', 'NaN' or '1.5f')."""
+    return F.when(~is_non_numeric(c), _col(c).try_cast(dtype))
 
 
 def is_non_numeric(c) -> Column:

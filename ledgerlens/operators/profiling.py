@@ -35,57 +35,66 @@ def column_catalog(tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, columns string")
 
 
-def _cells(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every cell of every table as (table_name, column_name, position, value as text).
-
-    Text keeps values distinct exactly as stored (case, spaces, decimal scale).
-    """
-    frames = []
-    for name, df in tables.items():
-        cells = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                     F.col(c).cast("string").alias("value"))
-            for i, c in enumerate(df.columns)])).alias("cell")
-        frames.append(df.select(F.lit(name).alias("table_name"), cells).select("table_name", "cell.*"))
+def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def _schema_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    spark = next(iter(tables.values())).sparkSession
-    rows = [(name, c, i + 1, df.schema[c].dataType.simpleString(), len(df.columns))
-            for name, df in tables.items() for i, c in enumerate(df.columns)]
-    return spark.createDataFrame(rows, "table_name string, column_name string, position int, "
-                                       "data_type string, n_columns int")
+def _columns(tables: dict[str, DataFrame]) -> list[tuple[str, str]]:
+    """Every column of every table; its place in this list is its number."""
+    return [(name, c) for name, df in tables.items() for c in df.columns]
+
+
+def cell_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(column_no, value, k): how often each value of each column occurs, in one pass over all tables.
+
+    Values are text, which keeps them distinct exactly as stored (case, spaces, decimal scale).
+    Repeats are combined before the shuffle."""
+    number = {column: i for i, column in enumerate(_columns(tables))}
+    cells = [df.select(F.explode(F.array(*[
+        F.struct(F.lit(number[name, c]).cast("short").alias("column_no"), F.col(c).cast("string").alias("value")) for c in df.columns])).alias("cell"))
+        .select("cell.*") for name, df in tables.items()]
+    return _union(cells).groupBy("column_no", "value").agg(F.count(F.lit(1)).alias("k"))
+
+
+def _named(counts: DataFrame, tables: dict[str, DataFrame], stored: dict[str, list[str]] | None = None) -> DataFrame:
+    """One row for each column of the tables with its name, stored place and type, and ``counts`` by number."""
+    order = {name: (stored or {}).get(name, df.columns) for name, df in tables.items()}
+    rows = [(i, name, c, order[name].index(c) + 1 if c in order[name] else None, tables[name].schema[c].dataType.simpleString(), len(order[name]))
+            for i, (name, c) in enumerate(_columns(tables))]
+    names = counts.sparkSession.createDataFrame(
+        rows, "column_no short, table_name string, column_name string, position int, data_type string, n_columns int")
+    return F.broadcast(names).join(counts, "column_no", "left")
 
 
-def table_profile(tables: dict[str, DataFrame], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def table_profile(tables: dict[str, DataFrame], stored: dict[str, list[str]] | None = None) -> DataFrame:
     """Per table and column: position, type, table size, NULLs and distinct non-NULL values.
 
-    All tables are unpivoted into cells in one pass. Exact counting groups by
-    (column, value), combining repeats map-side, and then counts the groups;
-    ``approximate`` instead keeps one HyperLogLog++ sketch per column (relative standard
-    deviation ``rsd``), so its memory does not grow with the data.
-    """
-    cells = _cells(tables)
-    keys = ["table_name", "column_name"]
-    if approximate:
-        per_col = cells.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("value").isNull()).alias("n_null"),
-            F.approx_count_distinct("value", rsd).alias("n_distinct"))
-    else:
-        per_value = cells.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("k"))
-        per_col = per_value.groupBy(*keys).agg(
-            F.sum("k").alias("n_rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("k"))), F.lit(0)).alias("n_null"),
-            F.count("value").alias("n_distinct"))
-    name = "n_distinct_approx" if approximate else "n_distinct"
-    return F.broadcast(_schema_rows(tables)).join(per_col, keys, "left").select(
-        *keys, "position", "data_type", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        "n_columns", F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
-        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias(name))
+    ``stored`` may name each table's columns in stored order, where that differs from the tables'."""
+    per_column = cell_counts(tables).groupBy("column_no").agg(
+        F.sum("k").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("k"))).alias("n_null"), F.count("value").alias("n_distinct"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return _named(per_column, tables, stored).select("table_name", "column_name", "position", "data_type", count("n_rows"),
+                                                     "n_columns", count("n_null"), count("n_distinct"))
+
+
+def approx_table_profile(tables: dict[str, DataFrame], stored: dict[str, list[str]] | None = None, lg_size: int = 14) -> DataFrame:
+    """As :func:`table_profile`, with estimated distinct counts and no shuffle of values.
+
+    One aggregation a table keeps a mergeable sketch of 2^``lg_size`` small registers for each column
+    (an error of about 1% at 14), fed with hashes of the values; every task sends one row."""
+    numbers, frames = iter(range(len(_columns(tables)))), []
+    for df in tables.values():
+        sketch = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), F.lit(lg_size)))
+        one = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(c).alias(f"n_{i}") for i, c in enumerate(df.columns)],
+                     *[sketch(c).alias(f"d_{i}") for i, c in enumerate(df.columns)])
+        frames.append(_stack(one, [(F.lit(next(numbers)).cast("short"), F.col("n_rows"), F.col("n_rows") - F.col(f"n_{i}"),
+                                    F.coalesce(f"d_{i}", F.lit(0)).cast("bigint")) for i in range(len(df.columns))],
+                             "column_no short,n_rows bigint,n_null bigint,n_distinct_approx bigint"))
+    return _named(_union(frames), tables, stored).select("table_name", "column_name", "position", "data_type", "n_rows", "n_columns",
+                                                         "n_null", "n_distinct_approx")
 
 
 def ledger_span(trans: DataFrame) -> DataFrame:
@@ -190,18 +199,11 @@ def blank_kinds(df: DataFrame, column: str = "k_symbol") -> DataFrame:
 def low_cardinality_scan(tables: dict[str, DataFrame], max_distinct: int = 12) -> DataFrame:
     """Value counts of every column with 2 to ``max_distinct`` distinct non-NULL values.
 
-    The exact profile picks the columns; only its one row per column comes to the driver.
-    """
-    profile = table_profile(tables).where(F.col("n_distinct").between(2, max_distinct))
-    picked = [(r["table_name"], r["column_name"]) for r in profile.select("table_name", "column_name").collect()]
-    frames = [value_counts(tables[t], c, t) for t, c in picked]
-    if not frames:
-        spark = next(iter(tables.values())).sparkSession
-        return spark.createDataFrame([], "table_name string, column_name string, value string, n_rows bigint")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    One pass counts the values of all columns; columns with few of them are then picked."""
+    counts = cell_counts(tables)
+    few = counts.groupBy("column_no").agg(F.count("value").alias("n")).where(F.col("n").between(2, max_distinct)).select("column_no")
+    return _named(counts.join(F.broadcast(few), "column_no"), tables).where("k is not null").select(
+        "table_name", "column_name", "value", F.col("k").alias("n_rows"))
 
 
 def crosstab(df: DataFrame, row: str, col: str, values: dict, null_label: str = "rong",
@@ -247,7 +249,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 
 def ranged_value_counts(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
-    """Distinct non-NULL values of ``value`` per group with their counts (``_g``, ``_v``,
+    """Distinct values of ``value`` per group, NULL included, with their counts (``_g``, ``_v``,
     ``_c``), range-partitioned over (group, value) and tagged with the partition (``_pid``).
 
     Counting combines map-side; the result is written to the shared folder once, so every
@@ -255,8 +257,7 @@ def ranged_value_counts(df: DataFrame, keys: list[str], value: str, partitions:
     """
     spark = df.sparkSession
     v = F.col(value).cast("double")
-    counts = (df.where(v.isNotNull())
-              .groupBy(_group_key(keys), v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    counts = df.groupBy(_group_key(keys), v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fixed = f"{shared_dir(spark)}/quantile_ranges/{uuid.uuid4().hex}"
     (counts.repartitionByRange(n_parts, "_g", "_v").withColumn("_pid", F.spark_partition_id())
@@ -272,6 +273,7 @@ def quantiles_from_counts(tagged: DataFrame, probs=QUARTILES) -> DataFrame:
     wanted ranks are then picked from running counts within each partition, so no task
     ever holds a whole group.
     """
+    tagged = tagged.where("_v is not null")
     parts = tagged.groupBy("_g", "_pid").agg(F.sum("_c").alias("_pc"))
     in_group = Window.partitionBy("_g").orderBy("_pid")
     parts = (parts.withColumn("_offset", F.sum("_pc").over(in_group) - F.col("_pc"))
@@ -311,20 +313,22 @@ def _group_key(keys: list[str]):
     return F.struct(*[F.col(k) for k in keys] or [F.lit(0).alias("_")]).alias("_g")
 
 
-def _describe(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Count, mean, sample standard deviation, min, interpolated quartiles and max per group.
+def _describe(df: DataFrame, keys: list[str], value: str, groups: DataFrame | None = None) -> DataFrame:
+    """Count, mean, sample standard deviation, min, interpolated quartiles and max per group; of the
+    keys in ``groups`` if given, else of those in ``df``.
 
     The input is read once, into distinct values with counts; every statistic comes from
     that table (the variance in two passes over it: the mean, then squared deviations).
     """
-    tagged = ranged_value_counts(df, keys, value)
+    counted = ranged_value_counts(df, keys, value)
+    tagged = counted.where("_v is not null")
     first = tagged.groupBy("_g").agg(
         F.sum("_c").alias("n"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
         F.min("_v").alias("min"), F.max("_v").alias("max"))
     spread = tagged.join(first.select("_g", "mean"), "_g").groupBy("_g").agg(
         F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) * (F.col("_v") - F.col("mean"))).alias("ss"))
     stats = first.join(spread, "_g").join(quantiles_from_counts(tagged), "_g", "left")
-    groups = df.select(_group_key(keys)).distinct()
+    groups = counted.select("_g").distinct() if groups is None else groups.select(_group_key(keys))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return groups.join(stats, "_g", "left").select(
         *[F.col("_g")[k].alias(k) for k in keys], n.alias("n"), "mean",
@@ -343,10 +347,9 @@ def numeric_describe(tables: dict[str, DataFrame]) -> DataFrame:
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols
         ])).alias("cell")).select(F.lit(name).alias("table_name"), "cell.*")
         frames.append(cells)
-    cells = frames[0]
-    for f in frames[1:]:
-        cells = cells.unionByName(f)
-    return _describe(cells, ["table_name", "column_name"], "value")
+    numeric = [(name, f.name) for name, df in tables.items() for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
+    groups = frames[0].sparkSession.createDataFrame(numeric, "table_name string, column_name string")
+    return _describe(_union(frames), ["table_name", "column_name"], "value", groups)
 
 
 def grouped_describe(df: DataFrame, by: str, column: str) -> DataFrame:

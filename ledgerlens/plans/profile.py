@@ -28,6 +28,10 @@ def _union(frames):
     return out
 
 
+def _stored_order(spark: SparkSession, raw_dir: str) -> dict[str, list[str]]:
+    return {name: df.columns for name, df in load_raw(spark, raw_dir, read=read_as_stored).items()}
+
+
 def column_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each raw table's columns in stored order."""
     return P.column_catalog(load_raw(spark, raw_dir, read=read_as_stored))
@@ -35,12 +39,12 @@ def column_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Type, NULLs and exact distinct values of every raw column."""
-    return P.table_profile(_all(spark, raw_dir))
+    return P.table_profile(_all(spark, raw_dir), _stored_order(spark, raw_dir))
 
 
 def approx_table_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """As table_profile, with approximate distinct counts in one pass."""
-    return P.table_profile(_all(spark, raw_dir), approximate=True)
+    return P.approx_table_profile(_all(spark, raw_dir), _stored_order(spark, raw_dir))
 
 
 def ledger_span(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -187,10 +187,14 @@ def cross_sell_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _recent_postings(m: LedgerModel, columns: list[str], months: int) -> DataFrame:
     """Distinct postings with their date, from the start of the month ``months`` before the as-of
-    month up to the as-of day. Copies of a posting agree on its date, so others are never read."""
+    month up to the as-of day. Of all other deliveries only the id and time are read: a posting whose
+    earliest delivery has another date doesn't belong here."""
     year, month = divmod(m.config.as_of.year * 12 + m.config.as_of.month - 1 - months, 12)
-    recent = m.raw["trans"].where(C.packed_between("date", dt.date(year, month + 1, 1), m.config.as_of))
-    return silver.distinct_postings(recent, columns).withColumn("trans_date", C.parse_yymmdd("date", m.config))
+    within = C.packed_between("date", dt.date(year, month + 1, 1), m.config.as_of)
+    recent = silver.first_deliveries(m.raw["trans"].where(within), columns)
+    others = m.raw["trans"].where(~within).select(F.col("trans_id").alias("other_id"), F.col("ingested_at").alias("other_at"))
+    own = recent.join(others, (F.col("trans_id") == F.col("other_id")) & (F.col("other_at") < F.col("first_ingested_at")), "left_anti")
+    return own.drop("first_ingested_at").withColumn("trans_date", C.parse_yymmdd("date", m.config))
 
 
 def outflow_by_counterparty_bank(spark: SparkSession, raw_dir: str) -> DataFrame:
