@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import forecast, ledger_days, risk_history
+from ledgerlens.operators import credit, forecast, ledger_days, risk_history
 from ledgerlens.plans.model import LedgerModel
 
 
@@ -24,3 +24,9 @@ def liquidity_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Money in and out per month: the last year against its forecast, and the year to come."""
     m = LedgerModel.from_raw_dir(spark, raw_dir)
     return forecast.liquidity_forecast(ledger_days.posting_facts(m.raw["trans"], m.config), m.config)
+
+
+def loan_default_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Running loans with their probability of default, and the model's quality on unseen loans."""
+    m = LedgerModel.from_raw_dir(spark, raw_dir)
+    return credit.score_running_loans(credit.loan_features(m.raw["loan"], m.ledger_days, m.silver_account, m.silver_district, m.config))

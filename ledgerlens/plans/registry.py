@@ -41,6 +41,7 @@ QUERIES = {
     "account_risk_history": outlook.account_risk_history,
     "churn_signal_backtest": outlook.churn_signal_backtest,
     "liquidity_forecast": outlook.liquidity_forecast,
+    "loan_default_model": outlook.loan_default_model,
     "ledger_quarantine": quarantine.ledger_quarantine,
     "column_catalog": profile.column_catalog,
     "table_profile": profile.table_profile,
