@@ -464,17 +464,18 @@ def star_slice(days: DataFrame, owner_links: DataFrame, dim_client: DataFrame, d
         F.count_distinct("client_id").alias("n_clients"))
 
 
-def star_integrity_checks(silver_trans: DataFrame, silver_disp: DataFrame, silver_account: DataFrame,
+def star_integrity_checks(days: DataFrame, silver_disp: DataFrame, silver_account: DataFrame,
                           dim_account: DataFrame, monthly: DataFrame) -> DataFrame:
     """One pass/fail row per invariant of the star schema, with the size of any violation.
 
-    Fact rows are counted as postings per account times the account's fact rows per
-    posting, so the ledger is never joined to owners just to be counted.
+    ``days`` is the account-day summary of the ledger. Fact rows are counted as postings per
+    account times the account's fact rows per posting, so the ledger is never joined to owners
+    just to be counted.
     """
-    per_account = silver_trans.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+    per_account = days.groupBy("account_id").agg(F.sum("n").alias("n"))
     links = gold.link_multiplicity(silver_disp, silver_account)
     fact_rows = per_account.join(links, "account_id").agg(F.sum(F.col("n") * F.col("links")).alias("v"))
-    trans_rows = silver_trans.agg(F.count(F.lit(1)).alias("v"))
+    trans_rows = per_account.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
     owners = silver_disp.groupBy("account_id").agg(F.count(F.lit(1)).alias("k"))
     one_owner = (silver_account.select("account_id").join(owners, "account_id", "left")
                  .agg(F.count_if(F.coalesce("k", F.lit(0)) != 1).alias("v")))
@@ -512,18 +513,19 @@ def standing_order_coverage(postings: DataFrame, standing_order: DataFrame) -> D
     its account has a standing order to the same destination: the same bank (both trimmed
     of spaces) and counterparty account; amounts of such payments vary from month to month.
     Orders are reduced to distinct destinations first, so a repeated order never counts a
-    transfer twice.
+    transfer twice; transfers are summed per account and destination before they meet them.
     """
     bank = F.nullif(C.trim_spaces("bank"), F.lit(""))
     transfers = postings.where(F.col("operation") == "PREVOD NA UCET").select(
-        "account_id", bank.alias("bank"), F.col("account").alias("account_to"), "amount")
+        "account_id", bank.alias("bank"), F.col("account").alias("account_to"), "amount").groupBy("account_id", "bank", "account_to").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     orders = standing_order.select(
         "account_id", F.nullif(C.trim_spaces("bank_to"), F.lit("")).alias("bank"), "account_to",
         F.lit(True).alias("covered")).distinct()
     flagged = transfers.join(orders, ["account_id", "bank", "account_to"], "left")
     is_covered = F.col("covered").isNotNull()
     per_bank = flagged.groupBy("bank").agg(
-        F.count(F.lit(1)).alias("n_transfers"), F.count_if(is_covered).alias("n_covered"),
+        F.sum("n").alias("n_transfers"), F.coalesce(F.sum(F.when(is_covered, F.col("n"))), F.lit(0)).alias("n_covered"),
         F.sum("amount").cast(MONEY_SUM).alias("amount_out"),
         F.coalesce(F.sum(F.when(is_covered, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("amount_covered"))
     return per_bank.select("bank", "n_transfers", "n_covered", C.pct("n_covered", "n_transfers").alias("pct_covered"),

@@ -10,6 +10,7 @@ on the input folder, so a rerun after a stop finds and finishes the earlier work
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +41,14 @@ PUBLISHED_ROW_COUNTS = {
 def input_signature(frames: dict[str, DataFrame]) -> str:
     """A digest of every input file's path, size and modification time.
 
-    Read from the scan's ``_metadata`` column, so no data column is decoded; changed,
-    added or removed files change the digest. One job for all tables.
-    """
-    sigs = None
-    for name, df in sorted(frames.items()):
-        files = df.select(F.lit(name).alias("t"), "_metadata.file_path", "_metadata.file_size",
-                          "_metadata.file_modification_time").distinct()
-        sigs = files if sigs is None else sigs.unionByName(files)
-    h = F.xxhash64("t", "file_path", "file_size", "file_modification_time")
-    row = sigs.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
+    Files are listed, not read: the binary source leaves out the content unless it is asked for.
+    Changed, added or removed files change the digest. One job for all tables."""
+    spark = next(iter(frames.values())).sparkSession
+    paths = sorted({unquote(path) for df in frames.values() for path in df.inputFiles()})
+    if not paths:
+        return "0:None"
+    h = F.xxhash64("path", "length", "modificationTime")
+    row = spark.read.format("binaryFile").load(paths).agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
     return f"{row['n']}:{row['s']}"
 
 

@@ -89,6 +89,8 @@ QUERIES = {
     "approx_amount_quantiles": profile.approx_amount_quantiles,
     "shared_account_groups": profile.shared_account_groups,
     "star_integrity_checks": star.star_integrity_checks,
+    "client_overview": star.client_overview,
+    "deposit_funding_cost": star.deposit_funding_cost,
     "dim_district": star.dim_district,
     "standing_order_coverage": star.standing_order_coverage,
     "age_band_flows": star.age_band_flows,

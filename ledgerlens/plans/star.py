@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, LedgerConfig
 from ledgerlens.functions import columns as C
-from ledgerlens.operators import gold, reports, silver
+from ledgerlens.operators import clients, gold, reports, silver
 from ledgerlens.plans.model import LedgerModel
 
 
@@ -229,7 +229,7 @@ def star_slice(spark: SparkSession, raw_dir: str, by=("year", "region", "risk_se
 def star_integrity_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One pass/fail row per invariant of the star schema."""
     m = _model(spark, raw_dir)
-    return reports.star_integrity_checks(m.silver_trans, m.silver_disp, m.silver_account,
+    return reports.star_integrity_checks(m.ledger_days, m.silver_disp, m.silver_account,
                                          m.dim_account, m.fact_account_monthly)
 
 
@@ -267,3 +267,16 @@ def account_bank_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _model(spark, raw_dir)
     postings = _recent_postings(m, ["account_id", "date", "operation", "amount", "bank"], m.config.as_of.month + 11)
     return reports.account_bank_shift(postings, m.config)
+
+
+def client_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every person with accounts, balance, risk, cards, running loans and standing orders."""
+    m = _model(spark, raw_dir)
+    return clients.client_overview(m.silver_client, m.raw["disp"], m.dim_account, m.raw["card"], m.raw["loan"], m.raw["standing_order"])
+
+
+def deposit_funding_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each account's deposit cost the bank in each year, after fees and penalties."""
+    m = _model(spark, raw_dir)
+    postings = silver.clean_postings(silver.distinct_postings(m.raw["trans"], silver.SILVER_SOURCE_COLUMNS), m.config)
+    return clients.deposit_funding_cost(postings, m.fact_account_monthly)
