@@ -136,7 +136,8 @@ def fit(labelled: DataFrame, per_language: int = 1_000, most: int = 8_000, rejec
                 "buckets": [h.astype("<u2").tobytes() for h in held],
                 "shares": [(c[h] / c.sum()).astype("<f4").tobytes() for c, h in zip(counts, held)]})
 
-    sample = sorted(chosen.mapInArrow(count, "id string, lang string, buckets binary, shares binary").collect())
+    found = chosen.mapInArrow(count, "id string, lang string, buckets binary, shares binary").collect()
+    sample = sorted(found, key=lambda r: (r.id or "", *r[1:]))  # the same order in every run, without an id too
     languages = sorted({r.lang for r in sample})
     if not languages:
         return Model([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0, np.float32), 1.0)

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.store import Parts, read_part, stored
+from ledgerlens.llm.store import Parts, read_part, stored, unused
 from ledgerlens.llm.units import text_slices
 
 PREFIX = 25
@@ -253,13 +253,14 @@ def without_ranges(text: str, ranges: list) -> str:
 
 def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the passages that occur earlier; documents of which nothing is left go."""
+    cut_id, cut_ranges = unused("cut_id", docs.columns), unused("cut_ranges", docs.columns)
     later = repeated_passages(docs, length, id_col, text_col).where(F.size("later") > 0).select(
-        F.col(id_col).alias("cut_id"), F.col("later").alias("cut_ranges"))
+        F.col(id_col).alias(cut_id), F.col("later").alias(cut_ranges))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([t if r is None else without_ranges(t, r) for t, r in zip(texts, ranges)], dtype=object)
 
-    joined = docs.join(later, F.col(id_col) == F.col("cut_id"), "left")
-    shorter = joined.where("cut_id is not null").withColumn(text_col, cut(text_col, "cut_ranges")).where(F.trim(text_col) != "")
-    return joined.where("cut_id is null").unionByName(shorter).select(*docs.columns)
+    joined = docs.join(later, F.col(id_col) == F.col(cut_id), "left")
+    shorter = joined.where(F.col(cut_id).isNotNull()).withColumn(text_col, cut(text_col, cut_ranges)).where(F.trim(text_col) != "")
+    return joined.where(F.col(cut_id).isNull()).unionByName(shorter).select(*docs.columns)

@@ -23,6 +23,14 @@ def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, or a longer one if ``columns`` has it (in whatever case)."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
     """The store that holds ``path`` and the path inside it; tasks use it for files of their own."""
     if ":" not in path.split("/")[0]:
