@@ -134,7 +134,7 @@ def library_encoder(tokenizer_json: str) -> UnitEncoder:
                 out[i] = raw[4 * a:4 * b]
         return joined(out)
 
-    return UnitEncoder(encode, most=1_500_000)
+    return UnitEncoder(encode, most=1_000_000)
 
 
 _encoders: dict[int, UnitEncoder] = {}
