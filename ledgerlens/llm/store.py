@@ -9,7 +9,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.workspace import shared_dir
@@ -23,6 +23,13 @@ def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the store that Spark takes it to be in. Tasks that open files themselves
+    would otherwise look for a path without a scheme on their own disk."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def unused(name: str, columns: list[str]) -> str:
     """``name``, or a longer one if ``columns`` has it (in whatever case)."""
     taken = {c.lower() for c in columns}

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.store import file_system
+from ledgerlens.llm.store import file_system, qualified
 from ledgerlens.llm.units import UnitEncoder, joined, text_slices
 
 MAGIC, HEADER = b"TOKF1", 1024
@@ -155,6 +155,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     most ``file_tokens`` ids unless one document has more. Returns the manifest: part, file,
     path, n_documents, n_tokens, and start, the number of ids in all files before."""
     spark = docs.sparkSession
+    folder = qualified(spark, folder)
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = spark.sparkContext.broadcast(f.read())
     end = np.array([end_id], "<u4").tobytes()

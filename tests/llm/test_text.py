@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import bpe, language_id, packing, passages, quality, queries, simhash, token_files, url_filter
+from ledgerlens.llm import bpe, language_id, packing, passages, quality, queries, simhash, store, token_files, url_filter
 
 DOCS = "doc_id long, text string, lang string, source string"
 #: Invented texts with unusual white space, scripts and strings of special tokens.
@@ -70,11 +70,23 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path):
         assert (r.doc_id, r.start, r.n_tokens) == (doc_id, start, len(ids))
         assert np.frombuffer(r.token_ids, "<u4").tolist() == ids
         start += len(ids)
-    with open(manifest.orderBy("part", "file").first().path, "rb") as f:
+    place, path = store.file_system(manifest.orderBy("part", "file").first().path)
+    with place.open_input_stream(path) as f:
         content = token_files.TokenFile(f.read())
     assert content.document(1).tolist() == np.frombuffer(got[1].token_ids, "<u4").tolist()
 
 
+def test_paths_get_the_scheme_of_their_store(spark):
+    assert store.qualified(spark, "/some where/x") == "file:/some where/x"
+    assert store.qualified(spark, "file:///a/b") == "file:///a/b"
+
+
+def test_counts_are_those_of_the_ids(spark):
+    path = tokenizer("byte_bpe_multi_50k.tiktoken")
+    counted = {r.doc_id: r.n_tokens for r in bpe.token_counts(documents(spark, ODD), path).collect()}
+    assert counted == {r.doc_id: len(r.token_ids) for r in bpe.encode_texts(documents(spark, ODD), path).collect()}
+
+
 def test_token_files_of_an_empty_table(spark, tmp_path):
     token_files.write_token_files(documents(spark, []), str(tmp_path / "t"), tokenizer("byte_bpe_50k.json"), 2)
     assert token_files.read_token_files(spark, str(tmp_path / "t")).count() == 0
