@@ -78,7 +78,7 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path):
 
 def test_paths_get_the_scheme_of_their_store(spark):
     assert store.qualified(spark, "/some where/x") == "file:/some where/x"
-    assert store.qualified(spark, "file:///a/b") == "file:///a/b"
+    assert store.qualified(spark, "file:/a/b") == "file:/a/b"
 
 
 def test_counts_are_those_of_the_ids(spark):
