@@ -1,15 +1,10 @@
 """Quality classifier: perplexity under an n-gram model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model of word 3-grams, counted over all trusted
-documents. Words end at white space; a punctuation mark or symbol is a word of its own. Words are
-known by 32-bit hashes. The model grows with the trusted text, so no task holds it: counts and
-probabilities are joined to the documents by n-gram:
-
-1. each part of the corpus lists the distinct n-grams of its documents, with how often its
-   trusted documents hold them;
-2. the counts of all parts are summed per n-gram, and each n-gram's probability follows from joins
-   of its count with those of its context and of its shorter forms;
-3. each part gets the probabilities of its own n-grams back and scores its documents.
+documents. Words end at white space; a punctuation mark or symbol is a word of its own. The model
+grows with the trusted text, so no task holds it: each part of the corpus asks shards of the hash
+space for the counts of its own n-grams, in packed blocks (see ``gram_blocks``), and then scores its
+documents.
 
 A document is rejected if its perplexity exceeds a high quantile of the perplexities that trusted
 documents of its language have; these are held out from the counts. One word or phrase said over
@@ -26,25 +21,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgerlens.llm.gram_blocks import MESSAGE, PartGrams, answers, count_pairs, count_words, hash_bits
 from ledgerlens.llm.store import Parts, read_part, stored
 from ledgerlens.llm.units import text_slices
 
 ORDER = 3
-#: An n-gram's words, the newest first.
-WORDS = [f"w{i}" for i in range(ORDER)]
 #: One trusted document in so many sets the thresholds instead of being counted.
 HELD_OUT = 5
+SCORES = "lang string, n_bytes long, perplexity double, repeated double"
 
 
 def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each word, as a row of hashes, and the number of words in each text.
+    """The n-gram that ends at each word, as a column of hashes, newest first, and the number of words in each text.
     Zeros stand before a text's start."""
     apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([\pP\pS])", r" \1 ")
     split = pc.utf8_split_whitespace(apart)
@@ -55,89 +50,52 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(len(line) + (ORDER - 1) * len(texts), np.uint32)
     places = np.arange(len(line)) + (ORDER - 1) * (text + 1)
     padded[places] = line
-    return np.stack([padded[places - i] for i in range(ORDER)], 1).view(np.int32), np.bincount(text, minlength=len(texts))
-
-
-def _keys(grams: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each n-gram, to look it up within a part."""
-    key = np.zeros(len(grams), np.uint64)
-    for words in grams.view(np.uint32).T:
-        key = (key ^ words) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(32)
-    return key
-
-
-def count_part(rows: pa.Table, trusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of all texts, and how often those of trusted ids hold each."""
-    seen, held = [np.zeros((0, ORDER), np.int32)], [np.zeros(0, np.int64)]
-    for part in text_slices(rows.to_batches(), "text"):
-        grams, sizes = text_grams(part.column("text"))
-        good = np.repeat(np.isin(part.column("id").to_numpy(zero_copy_only=False), trusted), sizes)
-        _, first, places = np.unique(_keys(grams), return_index=True, return_inverse=True)
-        seen.append(grams[first])
-        held.append(np.bincount(places[good], minlength=len(first)))
-    grams = np.concatenate(seen)
-    _, first, places = np.unique(_keys(grams), return_index=True, return_inverse=True)
-    return grams[first], np.bincount(places, np.concatenate(held), len(first)).astype(np.int64)
-
-
-def score_part(rows: pa.Table, grams: np.ndarray, surprise: np.ndarray) -> Iterator[pa.Table]:
-    """Perplexity of each document; ``surprise`` has minus the logarithms of all its n-grams."""
-    keys = _keys(grams)
-    order = np.argsort(keys)
-    keys, surprise = keys[order], surprise[order]
-    for part in text_slices(rows.to_batches(), "text") if len(rows) else [rows.combine_chunks()]:
-        texts = part.column("text")
-        found, sizes = text_grams(texts) if len(part) else (grams[:0], np.zeros(0, np.int64))
-        wanted = _keys(found)
-        own = surprise[np.searchsorted(keys, wanted)] if len(found) else np.zeros(0)
+    return np.stack([padded[places - i] for i in range(ORDER)]), np.bincount(text, minlength=len(texts))
+
+
+def _slices(rows: pa.Table) -> list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The texts in slices, each with its n-grams and their number in each text."""
+    return [(part, *text_grams(part.column("text"))) for part in text_slices(rows.to_batches(), "text") if len(part)]
+
+
+def discounts(times: list[int]) -> np.ndarray:
+    """What is taken from counts of zero, one, two, and three or more, given how many n-grams occur
+    once to four times."""
+    once = times[0] / (times[0] + 2 * times[1]) if times[0] else 0.5
+    raw = [i - (i + 1) * once * times[i] / times[i - 1] if times[i - 1] else i / 2 for i in (1, 2, 3)]
+    return np.array([0, *(min(max(d, 0.05), i - 0.05) for i, d in enumerate(raw, 1))])
+
+
+def _interpolated(n: np.ndarray, total: np.ndarray, sizes: np.ndarray, taken: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
+    """Probability of words counted ``n`` times after contexts counted ``total`` times, of which ``sizes``
+    words once, twice and more; what is taken from counts goes to the ``shorter`` n-gram's probability."""
+    own = n - taken[np.minimum(n, 3)] + np.tensordot(taken[1:], sizes, 1) * shorter
+    return np.where(total > 0, own / np.maximum(total, 1), shorter)
+
+
+def score_part(rows: pa.Table, told: pa.Table, bits: int, taken: list[np.ndarray], overall: list[int]) -> Iterator[pa.Table]:
+    """Perplexity of each document of a part. ``told`` has the counts of its n-grams, ``taken`` the discounts
+    for one, two and three words; ``overall``: of all known words, how many end one pair, two, and more;
+    the sum of these pairs; and the number of words."""
+    slices = _slices(rows)
+    part_grams = PartGrams(((grams, np.zeros(grams.shape[1], bool)) for _, grams, _ in slices), bits)
+    *words, ending = answers(told, 4)
+    grams_n, *pairs, preceded = answers(told, 3) or [np.zeros(0, np.int64)] * 6
+    for part, grams, sizes in slices:
+        gram, first, last, newest, middle = part_grams.places(*grams)
+        p = _interpolated(ending[newest], np.int64(overall[3]), np.array(overall[:3]), taken[0], 1 / (overall[4] + 1))
+        p = _interpolated(preceded[last], words[0][middle], np.stack([w[middle] for w in words[1:]]), taken[1], p)
+        p = _interpolated(grams_n[gram], pairs[0][first], np.stack([x[first] for x in pairs[1:]]), taken[2], p)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.lexsort((wanted, text))
-        again = (np.diff(wanted[order]) == 0) & (np.diff(text[order]) == 0)
+        order = np.lexsort((gram, text))
+        again = (np.diff(gram[order]) == 0) & (np.diff(text[order]) == 0)
         repeats = np.bincount(text[order][1:][again], minlength=len(sizes)) / np.maximum(sizes, 1)
-        total, ends = np.concatenate([[0], np.cumsum(own, dtype=np.float64)]), np.cumsum(sizes)
-        mean = (total[ends] - total[ends - sizes]) / np.maximum(sizes, 1)
-        yield pa.table({"id": part.column("id"), "lang": part.column("lang"),
-                        "n_bytes": pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()),
+        mean = np.bincount(text, -np.log(p), len(sizes)) / np.maximum(sizes, 1)
+        yield pa.table({"id": part.column("id"), "lang": pc.fill_null(part.column("lang"), ""),
+                        "n_bytes": pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64()),
                         "perplexity": pa.array(np.exp(mean), mask=sizes == 0), "repeated": repeats})
 
 
-def _discounts(levels: list[DataFrame]) -> list[list[float]]:
-    """For each order, what is taken from counts of one, two, and three or more: from the numbers
-    of n-grams that occur once to four times."""
-    times = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)]
-    stats = [level.agg(F.lit(k).alias("order"), *times) for k, level in enumerate(levels)]
-    union = stats[0]
-    for s in stats[1:]:
-        union = union.unionByName(s)
-    out = []
-    for r in sorted(union.collect()):
-        once = r.n1 / (r.n1 + 2 * r.n2) if r.n1 else 0.5
-        raw = [i - (i + 1) * once * r[f"n{i + 1}"] / r[f"n{i}"] if r[f"n{i}"] else i / 2 for i in (1, 2, 3)]
-        out.append([min(max(d, 0.05), i - 0.05) for i, d in enumerate(raw, 1)])
-    return out
-
-
-def gram_surprise(counts: DataFrame) -> DataFrame:
-    """(w0, w1, ..., surprise): minus the log probability of each n-gram's newest word after the
-    others. ``counts`` has every n-gram wanted, with n = 0 for one that was never counted."""
-    levels = [counts]  # shorter n-grams count the different words that they follow
-    for order in range(ORDER - 1, 0, -1):
-        levels.insert(0, levels[0].groupBy(WORDS[:order]).agg(F.count_if(F.col("n") > 0).alias("n")))
-    known = None
-    for order, (level, taken) in enumerate(zip(levels, _discounts(levels)), 1):
-        off = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
-        context = WORDS[1:order]
-        totals = level.where("n > 0").groupBy(context).agg(F.sum("n").alias("total"), F.sum(off).alias("off"), F.count(F.lit(1)).alias("words"))
-        if known is None:  # all unknown words share the chance of one more word
-            level = level.crossJoin(F.broadcast(totals)).withColumn("p", 1 / (F.col("words") + 1))
-        else:
-            level = level.join(known, WORDS[:order - 1]).join(totals, context, "left")
-        p = F.when(F.col("total") > 0, (F.col("n") - off + F.col("off") * F.col("p")) / F.col("total")).otherwise(F.col("p"))
-        known = level.select(*WORDS[:order], p.alias("p"))
-    return known.select(*WORDS, (-F.log("p")).cast("float").alias("surprise"))
-
-
 def perplexity_limits(sample: DataFrame, quantile: float) -> DataFrame:
     """(lang, own): the highest perplexity accepted in each language of ``sample`` (lang, perplexity).
 
@@ -157,32 +115,42 @@ def score_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
                     text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(id, lang, n_bytes, perplexity, threshold, accepted) for every document. ``trusted`` has the
     ids of the documents whose text is known to be good."""
-    parts = Parts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                              F.coalesce(lang_col, F.lit("")).alias("lang")), "quality-parts")
-    paths, kind = parts.paths, docs.schema[id_col].dataType.simpleString()
+    parts = Parts(docs.select(id_col, text_col, lang_col), "quality-parts")
+    return score_parts(parts, trusted, quantile, id_col, text_col, lang_col)
+
+
+def score_parts(parts: Parts, trusted: DataFrame, quantile: float = 0.99, id_col: str = "doc_id",
+                text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``score_documents`` for documents that are stored as parts already."""
+    paths, kind = parts.paths, parts.table.schema[id_col].dataType.simpleString()
+    shards = max(1, len(paths))
+    bits = hash_bits(parts.table.agg(F.sum(F.length(text_col))).first()[0] or 0)
     good = trusted.select(F.col(id_col).alias("id")).dropna().distinct()
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
-    words = ", ".join(f"{w} int" for w in WORDS)
+    read = lambda part: read_part(paths[part], [id_col, text_col, lang_col]).rename_columns(["id", "text", "lang"])
 
-    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        grams, n = count_part(read_part(paths[key[0]]), rows["id"].dropna().to_numpy())
-        return pd.DataFrame({"part": key[0], **dict(zip(WORDS, grams.T)), "n": n})
-
-    counted = parts.located("id").join(good.where(~held_out), "id")
-    every = parts.numbers().select("part", F.lit(None).cast(kind).alias("id"))
-    asked = stored(parts.spread(counted.select("part", "id").unionByName(every)).groupBy("part")
-                   .applyInPandas(count, f"part int, {words}, n long"), "quality-grams")
-    counts = stored(asked.groupBy(WORDS).agg(F.sum("n").alias("n")), "quality-counts")
+    def ask(key: tuple, rows: pa.Table) -> pa.Table:
+        part, ids = key[0].as_py(), rows["id"].drop_null().to_numpy()
+        trusted_words = lambda batch, sizes: np.repeat(np.isin(batch.column("id").to_numpy(zero_copy_only=False), ids), sizes)
+        return PartGrams(((grams, trusted_words(batch, sizes)) for batch, grams, sizes in _slices(read(part))), bits).asked(part, shards)
 
     def score(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.filter(rows["surprise"].is_valid())
-        grams = np.stack([rows[w].to_numpy() for w in WORDS], 1)
-        return pa.concat_tables(score_part(read_part(paths[key[0].as_py()]), grams, rows["surprise"].to_numpy()))
-
-    told = asked.select("part", *WORDS).join(gram_surprise(counts), WORDS).select("part", *WORDS, "surprise")
-    none = parts.numbers().select("part", *(F.lit(None).cast("int").alias(w) for w in WORDS), F.lit(None).cast("float").alias("surprise"))
-    scored = stored(parts.spread(told.unionByName(none)).groupBy("part").applyInArrow(
-        score, f"id {kind}, lang string, n_bytes long, perplexity double, repeated double"), "quality-scores")
+        found = list(score_part(read(key[0].as_py()), rows, bits, taken, overall))
+        return pa.concat_tables(found) if found else empty
+
+    counted = parts.located(id_col).withColumnRenamed(id_col, "id").join(good.where(~held_out), "id")
+    every = parts.numbers().select("part", F.lit(None).cast(kind).alias("id"))
+    asked = parts.spread(counted.select("part", "id").unionByName(every)).groupBy("part").applyInArrow(ask, MESSAGE)
+    pairs = stored(asked.repartition(shards, "shard").groupBy("shard").applyInArrow(lambda rows: count_pairs(rows, shards, bits), MESSAGE), "quality-pairs")
+    words = stored(pairs.where("step = 2").repartition(shards, "shard").groupBy("shard").applyInArrow(count_words, MESSAGE), "quality-words")
+    total = lambda df, n: [v or 0 for v in df.where("step = 0").agg(*(F.sum(F.col("tally")[i]) for i in range(n))).first()]
+    (*ending, more, pairs_known, words_known), of_pairs = total(words, 7), total(pairs, 8)
+    taken = [discounts(ending), discounts(of_pairs[4:]), discounts(of_pairs[:4])]
+    overall = [ending[0], ending[1], more, pairs_known, words_known]
+    empty = pa.table({"id": [], "lang": [], "n_bytes": [], "perplexity": [], "repeated": []}).cast(to_arrow_schema(
+        parts.spark.createDataFrame([], f"id {kind}, {SCORES}").schema))
+    told = pairs.where("step = 3").unionByName(words.where("step = 4"))
+    scored = stored(parts.spread(told).groupBy("part").applyInArrow(score, f"id {kind}, {SCORES}"), "quality-scores")
     high = F.percentile_approx("perplexity", quantile, 10_000)
     sample = scored.join(good.where(held_out), "id").where("perplexity is not null")
     limits = perplexity_limits(sample, quantile)

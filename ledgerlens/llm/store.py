@@ -74,6 +74,7 @@ class Parts:
         return self.table.select(*columns, F.input_file_name().alias("path")).join(names, "path").drop("path")
 
 
-def read_part(path: str) -> pa.Table:
+def read_part(path: str, columns: list[str] | None = None) -> pa.Table:
     store, inside = file_system(path)
-    return pq.read_table(inside, filesystem=store)
+    table = pq.read_table(inside, filesystem=store, columns=columns)
+    return table.select(columns) if columns else table
