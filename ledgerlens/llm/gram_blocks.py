@@ -26,7 +26,7 @@ import zstandard
 ODD = 0x9E3779B97F4A7C15
 _MIX, _UNMIX, _HALF = np.uint64(ODD), np.uint64(pow(ODD, -1, 1 << 64)), np.uint64(32)
 #: Bits that tell apart the words beside a pair.
-BESIDE = np.uint64(24)
+BESIDE, LOW, ONE = np.uint64(24), np.uint64((1 << 24) - 1), np.uint64(1)
 #: A row between a part and a shard. ``step`` says who reads it: 1 and 2 are shards, 3 and 4 the part.
 MESSAGE = "step int, shard int, part int, blocks array<binary>, tally array<long>"
 _ROW = pa.schema([("step", pa.int32()), ("shard", pa.int32()), ("part", pa.int32()), ("blocks", pa.list_(pa.binary())), ("tally", pa.list_(pa.int64()))])
@@ -80,16 +80,19 @@ def _cuts(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(values, limits), [len(values)]])
 
 
-def _summed(major: np.ndarray, minor: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of numbers in order, with their sums of ``n``."""
-    order = np.lexsort((minor, major))
-    major, minor = major[order], minor[order]
-    first = np.flatnonzero(np.concatenate([[True], (major[1:] != major[:-1]) | (minor[1:] != minor[:-1])])[:len(major)])
-    return major[first], minor[first], np.add.reduceat(n[order], first) if len(first) else n
+def _joined(arrays: Iterable[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *arrays])
 
 
-def _joined(arrays: Iterable[np.ndarray], kind: type = np.uint64) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *arrays])
+def _distinct(arrays: Iterable[np.ndarray]) -> np.ndarray:
+    """All different numbers, in order."""
+    numbers = np.sort(_joined(arrays))
+    return numbers[np.concatenate([[True], numbers[1:] != numbers[:-1]])[:len(numbers)]]
+
+
+def _beside(known: np.ndarray, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for a pair, by its place among the known ones, and a word beside it."""
+    return np.searchsorted(known, pairs).astype(np.uint64) << BESIDE | words >> np.uint32(8)
 
 
 def _sizes_of(places: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
@@ -116,22 +119,21 @@ class PartGrams:
     ``slices`` has the 3-gram that ends at each word, newest word first, and which of them count as
     trusted text."""
 
-    def __init__(self, slices: Iterable[tuple[np.ndarray, np.ndarray]], bits: int):
+    def __init__(self, slices: list[tuple[np.ndarray, np.ndarray]], bits: int):
         self.shift = np.uint64(64 - bits)
-        grams, ends, pairs, words = [], [], [], [np.zeros(1, np.uint32)]
-        for (newest, middle, oldest), trusted in slices:
-            end = pair_keys(middle, newest)
-            grams.append(_summed(pair_keys(oldest, middle) >> self.shift, newest >> 8, trusted.astype(np.int64)))
-            ends.append(_summed(end[trusted], oldest[trusted] >> 8, np.ones(trusted.sum(), np.int64)))
-            pairs.append(np.unique(end >> self.shift))
-            words.append(np.unique(newest))
-        joined = lambda found: _summed(*(_joined(x, k) for x, k in zip(zip(*found) if found else [[]] * 3, (np.uint64, np.uint32, np.int64))))
-        before, self.after, self.held = joined(grams)
-        self.ends, self.before, _ = joined(ends)
-        self.pairs, self.words = np.unique(_joined([before, *pairs])), np.unique(np.concatenate(words))
-        place = np.searchsorted(self.pairs, before)
-        self.sizes = np.bincount(place, minlength=len(self.pairs))
-        self.grams = place.astype(np.uint64) << BESIDE | self.after
+        last = [pair_keys(middle, newest) for (newest, middle, _), _ in slices]
+        first = [pair_keys(oldest, middle) >> self.shift for (_, middle, oldest), _ in slices]
+        self.pairs = _distinct(_distinct([a, b >> self.shift]) for a, b in zip(first, last))
+        self.ends = _distinct(_distinct([end[trusted]]) for end, (_, trusted) in zip(last, slices))
+        self.words = _distinct([np.zeros(1, np.uint64), *(_distinct([newest]) for (newest, *_), _ in slices)]).astype(np.uint32)
+        # The lowest bit tells whether trusted text has it.
+        grams = np.sort(_joined(_beside(self.pairs, pair, newest) << ONE | trusted for pair, ((newest, *_), trusted) in zip(first, slices)))
+        starts = np.flatnonzero(np.concatenate([[True], grams[1:] >> ONE != grams[:-1] >> ONE])[:len(grams)])
+        self.held = np.add.reduceat(grams & ONE, starts) if len(starts) else grams
+        self.grams = grams[starts] >> ONE
+        self.sizes = np.bincount((self.grams >> BESIDE).astype(np.int64), minlength=len(self.pairs))
+        before = _distinct(_beside(self.ends, end[trusted], oldest[trusted]) for end, ((*_, oldest), trusted) in zip(last, slices))
+        self.ends, self.before = self.ends[(before >> BESIDE).astype(np.int64)], before & LOW
 
     def asked(self, part: int, shards: int) -> pa.Table:
         """What each shard is told and asked."""
@@ -142,14 +144,14 @@ class PartGrams:
         for s in range(shards):
             p, g, e, w = (slice(c[s], c[s + 1]) for c in (pairs, grams, ends, words))
             if p.start < p.stop or w.start < w.stop:
-                rows.append((1, s, part, [packed(self.pairs[p], True), packed(self.sizes[p]), packed(self.after[g]), packed(self.held[g]),
+                rows.append((1, s, part, [packed(self.pairs[p], True), packed(self.sizes[p]), packed(self.grams[g] & LOW), packed(self.held[g]),
                                           packed(self.ends[e], True), packed(self.before[e]), packed(self.words[w], True)], None))
         return _messages(rows)
 
     def places(self, newest: np.ndarray, middle: np.ndarray, oldest: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where each 3-gram, its first pair, its last pair, its newest and its middle word stand."""
         first = np.searchsorted(self.pairs, pair_keys(oldest, middle) >> self.shift)
-        return (np.searchsorted(self.grams, first.astype(np.uint64) << BESIDE | newest >> 8), first,
+        return (np.searchsorted(self.grams, first.astype(np.uint64) << BESIDE | newest >> np.uint32(8)), first,
                 np.searchsorted(self.pairs, pair_keys(middle, newest) >> self.shift),
                 np.searchsorted(self.words, newest), np.searchsorted(self.words, middle))
 
@@ -158,13 +160,17 @@ def count_pairs(rows: pa.Table, shards: int, bits: int) -> pa.Table:
     """Answers to the parts that ask one shard: how often trusted text has each 3-gram; for each pair, how
     many 3-grams it begins (in all, and with a count of one, two, and more) and how many different words precede it."""
     shard, parts, blocks = rows["shard"][0].as_py(), rows["part"].to_pylist(), _blocks(rows, (0, 4, 6))
-    pairs = np.unique(_joined(b[0] for b in blocks))
+    pairs = _distinct(b[0] for b in blocks)
     grams = [np.repeat(np.searchsorted(pairs, b[0]).astype(np.uint64), b[1].astype(np.int64)) << BESIDE | b[2] for b in blocks]
-    known, place = np.unique(_joined(g[b[3] > 0] for g, b in zip(grams, blocks)), return_inverse=True)
-    n = np.bincount(place, _joined(b[3][b[3] > 0] for b in blocks), len(known)).astype(np.int64)
+    held = [(g[b[3] > 0], b[3][b[3] > 0]) for g, b in zip(grams, blocks)]
+    known = _distinct(g for g, _ in held)
+    n = np.zeros(len(known), np.int64)
+    for gram, times in held:
+        n[np.searchsorted(known, gram)] += times.astype(np.int64)
     begun = _sizes_of((known >> BESIDE).astype(np.int64), n, len(pairs))
-    ends, before = _joined(b[4] for b in blocks), _joined(b[5] for b in blocks)
-    ends, preceded = np.unique(_summed(ends, before, np.ones(len(ends), np.int64))[0], return_counts=True)
+    ends = _distinct(b[4] for b in blocks)
+    before = _distinct(np.searchsorted(ends, b[4]).astype(np.uint64) << BESIDE | b[5] for b in blocks)
+    preceded = np.bincount((before >> BESIDE).astype(np.int64), minlength=len(ends))
     ended = np.bincount(np.searchsorted(pairs, ends >> np.uint64(64 - bits)), preceded, len(pairs)).astype(np.int64)
     out = [(0, shard, None, None, _tally(n) + _tally(preceded))]
     for part, gram, b in zip(parts, grams, blocks):

@@ -78,7 +78,7 @@ def score_part(rows: pa.Table, told: pa.Table, bits: int, taken: list[np.ndarray
     for one, two and three words; ``overall``: of all known words, how many end one pair, two, and more;
     the sum of these pairs; and the number of words."""
     slices = _slices(rows)
-    part_grams = PartGrams(((grams, np.zeros(grams.shape[1], bool)) for _, grams, _ in slices), bits)
+    part_grams = PartGrams([(grams, np.zeros(grams.shape[1], bool)) for _, grams, _ in slices], bits)
     *words, ending = answers(told, 4)
     grams_n, *pairs, preceded = answers(told, 3) or [np.zeros(0, np.int64)] * 6
     for part, grams, sizes in slices:
@@ -132,7 +132,7 @@ def score_parts(parts: Parts, trusted: DataFrame, quantile: float = 0.99, id_col
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
         part, ids = key[0].as_py(), rows["id"].drop_null().to_numpy()
         trusted_words = lambda batch, sizes: np.repeat(np.isin(batch.column("id").to_numpy(zero_copy_only=False), ids), sizes)
-        return PartGrams(((grams, trusted_words(batch, sizes)) for batch, grams, sizes in _slices(read(part))), bits).asked(part, shards)
+        return PartGrams([(grams, trusted_words(batch, sizes)) for batch, grams, sizes in _slices(read(part))], bits).asked(part, shards)
 
     def score(key: tuple, rows: pa.Table) -> pa.Table:
         found = list(score_part(read(key[0].as_py()), rows, bits, taken, overall))
