@@ -16,6 +16,8 @@ left out of the result's links as well and are their own component (null).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,9 +41,9 @@ def principal_axes(sample: np.ndarray) -> np.ndarray:
     return np.linalg.eigh(sample.T @ sample)[1][:, ::-1] if len(sample) else np.zeros((0, 0))
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``a`` and ``b`` (original vectors) whose cosine reaches the threshold; if both
-    are the same block, each pair once."""
+def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``a`` and ``b`` (original vectors) whose cosine reaches the threshold, a bounded
+    number at a time; if both are the same block, each pair once."""
     (ua, na), (ub, nb) = ((x / n, n) for x in (a, b) for n in [np.linalg.norm(x, axis=1, keepdims=True)])
     ra, rb = (ua @ axes).astype(np.float32), (ub @ axes).astype(np.float32)
     cuts = [*range(STEP, ra.shape[1], STEP)]
@@ -50,7 +52,6 @@ def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float
         """These dimensions, and as a last one the norm of all that follow."""
         return np.hstack([r[:, start:stop], np.linalg.norm(r[:, stop:], axis=1, keepdims=True)])
 
-    left, right = [], []
     first = cuts[0] if cuts else ra.shape[1]
     la, lb = leading(ra, 0, first), leading(rb, 0, first).T.copy()
     for start in range(0, len(ra), 512):
@@ -67,10 +68,8 @@ def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float
                 alive = total + rest >= threshold - SLACK
                 p, q, total = p[alive], q[alive], total[alive]
             cosine = (a[p] * b[q]).sum(axis=1) / (na[p, 0] * nb[q, 0])
-            left.append(p[cosine >= threshold])
-            right.append(q[cosine >= threshold])
-    none = np.zeros(0, np.int64)
-    return np.concatenate([*left, none]), np.concatenate([*right, none])
+            if (close := cosine >= threshold).any():
+                yield p[close], q[close]
 
 
 def compare_tile(rows: pd.DataFrame, axes: np.ndarray, threshold: float) -> pd.DataFrame:
@@ -80,12 +79,13 @@ def compare_tile(rows: pd.DataFrame, axes: np.ndarray, threshold: float) -> pd.D
     first = np.flatnonzero(rows["block"] == rows["low"])
     second = np.flatnonzero(rows["block"] == rows["high"])
     x, copies, node = np.stack(rows["vector"].to_numpy()).astype(np.float64), rows["copies"].to_numpy(), rows["node"].to_numpy()
-    i, j = close_pairs(x[first], x[second], axes, threshold, rows["low"][0] == rows["high"][0])
-    i, j = first[i], second[j]
     n = len(rows)
-    links = np.bincount(i, copies[j], n) + np.bincount(j, copies[i], n)
-    other = np.arange(n)
-    members, roots = spanning_stars(n, i, j)
+    links, other = np.zeros(n), np.arange(n)
+    members = roots = np.zeros(0, np.int64)
+    for i, j in close_pairs(x[first], x[second], axes, threshold, rows["low"][0] == rows["high"][0]):
+        i, j = first[i], second[j]
+        links += np.bincount(i, copies[j], n) + np.bincount(j, copies[i], n)
+        members, roots = spanning_stars(n, np.concatenate([members, i]), np.concatenate([roots, j]))
     other[members] = roots
     linked = np.flatnonzero(links)
     return pd.DataFrame({"node": node[linked], "links": links[linked].astype(np.int64), "other": node[other[linked]]})
