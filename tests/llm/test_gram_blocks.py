@@ -1,5 +1,7 @@
 """Packed n-gram counts on small invented numbers."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -38,3 +40,16 @@ def test_shards_give_the_counts_of_the_whole_corpus():
             assert begun[first] == sum(g[1:] == [mid, old] for g in trusted)
             assert preceded[last] == sum(g[:2] == (new, mid) for g in distinct)
             assert ended[newest] == len({g[1] for g in distinct if g[0] == new})
+
+
+def test_a_part_holds_few_numbers_for_each_word():
+    rng = np.random.default_rng(5)
+    words = (rng.zipf(1.3, 400_000) % 80_000 + 1).astype(np.uint32) * np.uint32(2654435761)
+    slices = [(np.stack([w[2:], w[1:-1], w[:-2]]), np.full(len(w) - 2, i % 2 == 0)) for i, w in enumerate(np.split(words, 20))]
+    tracemalloc.start()
+    try:
+        gram_blocks.PartGrams(slices, 40)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 40 * len(words)
