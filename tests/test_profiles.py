@@ -1,6 +1,7 @@
 """Profiles of small invented tables: empty ones, other stored orders, text that only looks like a number."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -53,3 +54,15 @@ def test_recent_reports_go_by_the_earliest_delivery(spark, tmp_path):
     recent = star._recent_postings(star._model(spark, str(tmp_path)), ["date", "bank"], 3)
     assert {r.bank for r in recent.collect()} == {"CD", "EF"}
     assert recent.where(F.col("trans_date") < "1998-09-01").isEmpty()
+
+
+def test_no_task_reads_all_values_of_a_column(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        described = profiling.numeric_describe({"t": spark.range(1000).select("id")})
+        plan = described._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_column = r"hashpartitioning\(_g#\d+, \d+\)[^\n]*\n(?:[^\n]*(?:Filter|Project|ColumnarToRow)[^\n]*\n)*[^\n]*FileScan"
+    assert "FileScan" in plan and not re.search(by_column, plan)
