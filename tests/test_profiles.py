@@ -56,6 +56,14 @@ def test_recent_reports_go_by_the_earliest_delivery(spark, tmp_path):
     assert recent.where(F.col("trans_date") < "1998-09-01").isEmpty()
 
 
+def test_columns_of_unique_values_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "TASK_VALUES", 500, raising=False)
+    tables = {"t": spark.range(4000).select("id", (F.col("id") % 3).alias("kind"))}
+    assert {r.column_name: (r.n_rows, r.n_distinct) for r in profiling.table_profile(tables).collect()} == {"id": (4000, 4000), "kind": (4000, 3)}
+    in_task = profiling.cell_counts(tables).groupBy(F.spark_partition_id()).count()
+    assert in_task.agg(F.max("count")).first()[0] < 1500
+
+
 def test_no_task_reads_all_values_of_a_column(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
