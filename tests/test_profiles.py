@@ -64,6 +64,13 @@ def test_columns_of_unique_values_are_dealt_over_tasks(spark, monkeypatch):
     assert in_task.agg(F.max("count")).first()[0] < 1500
 
 
+def test_columns_with_far_more_values_are_not_counted(spark):
+    tables = {"t": spark.range(4000).select("id", (F.col("id") % 12).alias("kind"), (F.col("id") % 13).alias("other"))}
+    counted = profiling.cell_counts(tables, max_distinct=12)
+    assert {r.column_no for r in counted.select("column_no").distinct().collect()} == {1, 2}
+    assert {r.column_name for r in profiling.low_cardinality_scan(tables).collect()} == {"kind"}
+
+
 def test_no_task_reads_all_values_of_a_column(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
