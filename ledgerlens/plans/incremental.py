@@ -63,17 +63,20 @@ def refresh_snapshot(spark: SparkSession, snapshot_dir: str, known_postings: Dat
     and rows of other accounts in those buckets are carried over unchanged. Deliveries with
     a ``delivery_id`` of their own can be repeated after a stop at any point.
     """
-    fresh = silver.silver_trans(delivery, config).join(known_postings.select("trans_id"), "trans_id", "left_anti")
-    affected = fresh.select("account_id").distinct()
-    ledger = (known_postings.join(affected, "account_id", "left_semi")
-              .unionByName(fresh.select(*known_postings.columns)))
-    accounts = silver_account.join(affected, "account_id", "left_semi")
-    days = ledger_days.account_days(ledger_days.posting_facts_from_silver(ledger))
-    rebuilt = gold.fact_account_monthly(days, silver_disp, accounts, config).withColumn(
-        "bucket", _bucket(buckets=buckets))
-    touched = affected.select(_bucket(buckets=buckets).alias("bucket")).distinct()
 
     def replacement() -> DataFrame:
+        # The new postings decide four times which rows are touched, so they are found once and stored.
+        staged = f"{snapshot_dir.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        (silver.silver_trans(delivery, config).join(known_postings.select("trans_id"), "trans_id", "left_anti")
+         .select(*known_postings.columns).write.parquet(staged))
+        fresh = spark.read.parquet(staged)
+        affected = fresh.select("account_id").distinct()
+        ledger = known_postings.join(affected, "account_id", "left_semi").unionByName(fresh)
+        accounts = silver_account.join(affected, "account_id", "left_semi")
+        days = ledger_days.account_days(ledger_days.posting_facts_from_silver(ledger))
+        rebuilt = gold.fact_account_monthly(days, silver_disp, accounts, config).withColumn(
+            "bucket", _bucket(buckets=buckets))
+        touched = affected.select(_bucket(buckets=buckets).alias("bucket")).distinct()
         current = spark.read.parquet(snapshot_dir)
         kept = current.join(touched, "bucket", "left_semi").join(affected, "account_id", "left_anti")
         return kept.unionByName(rebuilt.select(*current.columns))
