@@ -49,11 +49,13 @@ def loan_features(loan: DataFrame, days: DataFrame, silver_account: DataFrame, s
     months = F.greatest(F.lit(1.0), F.months_between("granted", "since"))
     monthly_in = F.col("money_in").cast("double") / months
     instalment = F.col("payments").cast("double")
+    # Without income the share has no bound; without any posting it is unknown, and counts as zero like the other features.
+    share_of_income = lambda share: F.when(F.col("n").isNotNull(), F.least(F.lit(5.0), share))
     features = {
         "log_amount": _log(F.col("amount")), "duration": F.col("duration"), "log_instalment": _log(instalment),
-        "burden": F.least(F.lit(5.0), F.try_divide(instalment, monthly_in)), "history_months": F.months_between("granted", "since"),
+        "burden": share_of_income(F.try_divide(instalment, monthly_in)), "history_months": F.months_between("granted", "since"),
         "postings_a_month": F.col("n") / months, "log_money_in": _log(monthly_in),
-        "spent_share": F.least(F.lit(5.0), F.try_divide(F.col("money_out").cast("double"), F.col("money_in").cast("double"))),
+        "spent_share": share_of_income(F.try_divide(F.col("money_out").cast("double"), F.col("money_in").cast("double"))),
         "log_balance": _log(F.col("balance")), "log_lowest": _log(F.col("lowest")), "overdrawn_days": F.col("overdrawn_days"),
         "penalties": F.col("penalties"), "unemployment_96": F.col("unemployment_96"), "avg_salary": F.col("avg_salary")}
     return loans.join(history, "loan_id", "left").join(home, "account_id", "left").select(
