@@ -53,3 +53,16 @@ def test_a_part_holds_few_numbers_for_each_word():
     finally:
         tracemalloc.stop()
     assert most < 40 * len(words)
+
+
+def test_a_shard_holds_few_numbers_for_each_word():
+    rng = np.random.default_rng(5)
+    words = (rng.zipf(1.3, 400_000) % 80_000 + 1).astype(np.uint32) * np.uint32(2654435761)
+    asked = gram_blocks.PartGrams([(np.stack([words[2:], words[1:-1], words[:-2]]), np.arange(len(words) - 2) % 4 == 0)], 40).asked(0, 1)
+    tracemalloc.start()
+    try:
+        gram_blocks.count_pairs(asked, 1, 40)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 60 * len(words)
