numeric_describe: tell columns apart by number while counting values

Symptom: counting each column's distinct values fills a task's memory, so the query spills when a task has less room or more rows.
Evidence: every counted value carried the names of its table and column as text; one scanning task held 218 MB and one merging task 117 MB.
Fix: number the numeric columns, count by number, and join the names to the finished statistics.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1301 -> 949 s, shuffle 1.90 -> 1.99 GB, spill 1.15 -> 0.06 GB, read 3.12 -> 3.12 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 1040 -> 906 MB; at 6 GB of input CPU 5744 -> 3528 s, shuffle 10.16 -> 10.81 GB, spill 6.37 -> 0.31 GB, read 16.40 -> 16.41 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 952 -> 906 MB; with hot keys, at 1 GB of input CPU 1345 -> 898 s, shuffle 1.86 -> 1.96 GB, spill 1.13 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 1007 -> 872 MB.

@@ -376,18 +376,20 @@ def _describe(df: DataFrame, keys: list[str], value: str, groups: DataFrame | No
 
 def numeric_describe(tables: dict[str, DataFrame]) -> DataFrame:
     """The eight summary statistics of every numeric column of every table."""
+    numeric = [(name, f.name) for name, df in tables.items() for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
+    number = {column: i for i, column in enumerate(numeric)}
     frames = []
     for name, df in tables.items():
-        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
+        cols = [c for table, c in numeric if table == name]
         if not cols:
             continue
-        cells = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols
-        ])).alias("cell")).select(F.lit(name).alias("table_name"), "cell.*")
-        frames.append(cells)
-    numeric = [(name, f.name) for name, df in tables.items() for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
-    groups = frames[0].sparkSession.createDataFrame(numeric, "table_name string, column_name string")
-    return _describe(_union(frames), ["table_name", "column_name"], "value", groups)
+        frames.append(df.select(F.explode(F.array(*[
+            F.struct(F.lit(number[name, c]).alias("column_no"), F.col(c).cast("double").alias("value")) for c in cols
+        ])).alias("cell")).select("cell.*"))
+    names = frames[0].sparkSession.createDataFrame([(i, *column) for column, i in number.items()],
+                                                   "column_no int, table_name string, column_name string")
+    described = _describe(_union(frames), ["column_no"], "value", names)
+    return described.join(F.broadcast(names), "column_no").select("table_name", "column_name", *described.columns[1:])
 
 
 def grouped_describe(df: DataFrame, by: str, column: str) -> DataFrame:

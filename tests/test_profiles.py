@@ -81,3 +81,13 @@ def test_no_task_reads_all_values_of_a_column(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     by_column = r"hashpartitioning\(_g#\d+, \d+\)[^\n]*\n(?:[^\n]*(?:Filter|Project|ColumnarToRow)[^\n]*\n)*[^\n]*FileScan"
     assert "FileScan" in plan and not re.search(by_column, plan)
+
+
+def test_values_are_counted_without_column_names(spark, monkeypatch):
+    counted, count = [], profiling.ranged_value_counts
+    monkeypatch.setattr(profiling, "ranged_value_counts", lambda df, *rest: counted.append(df) or count(df, *rest))
+    tables = {"a": spark.createDataFrame([(1, 2.5, "x"), (None, 4.5, None), (3, None, "y")], "n int, d double, s string"),
+              "b": spark.createDataFrame([], "n bigint"), "c": spark.createDataFrame([("z",)], "s string")}
+    got = {(r.table_name, r.column_name): (r.n, r.mean, r["min"], r["median"], r["max"]) for r in profiling.numeric_describe(tables).collect()}
+    assert got == {("a", "n"): (2, 2.0, 1.0, 2.0, 3.0), ("a", "d"): (2, 3.5, 2.5, 3.5, 4.5), ("b", "n"): (0, None, None, None, None)}
+    assert [kind for _, kind in counted[0].dtypes] == ["int", "double"]
