numeric_describe: sort only the ranges that hold a quartile

Symptom: the quartile step sorts every distinct value of every column, which is the largest sort of the query and spills first when memory is short.
Evidence: its running counts went over all ranges of values, though each column's quartiles lie in six of them at most, however many ranges there are.
Fix: find the ranges that hold a wanted rank first, from the counts per range, and sort only those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1301 -> 949 s, shuffle 1.90 -> 1.99 GB, spill 1.15 -> 0.06 GB, read 3.12 -> 3.12 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 1040 -> 906 MB; at 6 GB of input CPU 5744 -> 3528 s, shuffle 10.16 -> 10.81 GB, spill 6.37 -> 0.31 GB, read 16.40 -> 16.41 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 952 -> 906 MB; with hot keys, at 1 GB of input CPU 1345 -> 898 s, shuffle 1.86 -> 1.96 GB, spill 1.13 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 1007 -> 872 MB.

@@ -303,8 +303,8 @@ def quantiles_from_counts(tagged: DataFrame, probs=QUARTILES) -> DataFrame:
     ``probs`` order, interpolated linearly at rank p * (n - 1).
 
     Each range partition's share of its group gives it a rank offset; the values at the
-    wanted ranks are then picked from running counts within each partition, so no task
-    ever holds a whole group.
+    wanted ranks are then picked from running counts within the partitions that hold one,
+    so no task ever holds a whole group and most partitions are never sorted.
     """
     tagged = tagged.where("_v is not null")
     parts = tagged.groupBy("_g", "_pid").agg(F.sum("_c").alias("_pc"))
@@ -321,7 +321,8 @@ def quantiles_from_counts(tagged: DataFrame, probs=QUARTILES) -> DataFrame:
                .join(parts.select("_g", "_pid", "_offset", "_pc"), "_g")
                .where((F.col("r") >= F.col("_offset")) & (F.col("r") < F.col("_offset") + F.col("_pc"))))
     running = Window.partitionBy("_g", "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = tagged.withColumn("_cum", F.sum("_c").over(running))
+    near = tagged.join(targets.select("_g", "_pid").distinct(), ["_g", "_pid"], "left_semi")
+    ranked = near.withColumn("_cum", F.sum("_c").over(running))
     picked = (ranked.join(targets, ["_g", "_pid"])
               .where((F.col("r") >= F.col("_offset") + F.col("_cum") - F.col("_c"))
                      & (F.col("r") < F.col("_offset") + F.col("_cum"))))

@@ -91,3 +91,12 @@ def test_values_are_counted_without_column_names(spark, monkeypatch):
     got = {(r.table_name, r.column_name): (r.n, r.mean, r["min"], r["median"], r["max"]) for r in profiling.numeric_describe(tables).collect()}
     assert got == {("a", "n"): (2, 2.0, 1.0, 2.0, 3.0), ("a", "d"): (2, 3.5, 2.5, 3.5, 4.5), ("b", "n"): (0, None, None, None, None)}
     assert [kind for _, kind in counted[0].dtypes] == ["int", "double"]
+
+
+def test_only_ranges_with_a_quartile_are_sorted(spark):
+    rows = [(None if i % 2 else "a", float(i // 2)) for i in range(82)] + [("b", None), ("c", 5.0)]
+    counted = profiling.ranged_value_counts(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", 9)
+    picked = profiling.quantiles_from_counts(counted)
+    assert {r._g.g: r._q for r in picked.collect()} == {None: [10, 20, 30], "a": [10, 20, 30], "c": [5, 5, 5]}
+    plan = picked._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index(" AS _cum"):]
